@@ -17,14 +17,15 @@ from cubeflow.functions.validation import reject_reason, trip_values
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
-def distinct_records(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def distinct_records(messages: DataFrame, with_value: bool = True) -> DataFrame:
     """One row per (topic, partition, offset).
 
     Redelivered copies of a record are identical in every column, so a
     distinct over the needed columns removes them with a hash aggregate
     (partial aggregation on the map side) instead of a sort.
     """
-    return messages.select(*RECORD_COLUMNS, *extra).distinct()
+    cols = RECORD_COLUMNS if with_value else [c for c in RECORD_COLUMNS if c != "value"]
+    return messages.select(*cols).distinct()
 
 
 def explode_lines(records: DataFrame) -> DataFrame:
@@ -69,3 +70,8 @@ def valid_trips(classified: DataFrame) -> DataFrame:
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where((F.col("kind") == "data") & F.col("reason").isNotNull())
+
+
+def parse_feed(records: DataFrame) -> DataFrame:
+    """Records (with or without ``batch_id``) to classified lines."""
+    return classify_lines(explode_lines(records))

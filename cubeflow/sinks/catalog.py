@@ -1,0 +1,53 @@
+"""Catalog tables for cubes and keyed tables, with an explicit reset.
+
+Tables live in a *generation* folder.  ``ensure_table`` creates a table once
+if missing and keeps its rows.  ``reset_tables`` never deletes files: it
+drops the catalog entries, creates empty tables and a new checkpoint folder in
+a new generation, and points the table root's ``_CURRENT`` file at it, so a
+rebuild starts clean while the previous generation stays readable until an
+operator removes it.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+from cubeflow.sinks.tables import current_version, make_dirs, path_exists, write_text_file
+
+
+def ensure_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """CREATE TABLE IF NOT EXISTS over ``location``, keeping existing files."""
+    if not path_exists(spark, location):
+        spark.createDataFrame([], schema).write.parquet(location)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+
+
+def new_generation(spark: SparkSession, root: str) -> str:
+    gen = f"{root}/gen-{uuid.uuid4().hex[:12]}"
+    make_dirs(spark, gen)
+    return gen
+
+
+def publish_generation(spark: SparkSession, root: str, gen: str) -> None:
+    write_text_file(spark, f"{root}/_CURRENT", gen)
+
+
+def current_generation(spark: SparkSession, root: str) -> str | None:
+    return current_version(spark, root)
+
+
+def reset_tables(spark: SparkSession, root: str, tables: dict[str, T.StructType]) -> str:
+    """Drop ``tables`` and their checkpoint, recreate them empty; returns the
+    new generation folder."""
+    for name in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    gen = new_generation(spark, root)
+    for name, schema in tables.items():
+        ensure_table(spark, name, f"{gen}/{name}", schema)
+    make_dirs(spark, f"{gen}/_checkpoint")
+    publish_generation(spark, root, gen)
+    return gen
