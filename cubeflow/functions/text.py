@@ -45,21 +45,31 @@ def drop_trailing_empty(fields: Column) -> Column:
     return F.slice(fields, F.lit(1), keep)
 
 
-def comma_fields(line: Column | str) -> Column:
-    """Split on every comma, no quoting, trailing empty fields dropped."""
-    return drop_trailing_empty(F.split(_col(line), ",", -1))
+def comma_split(line: Column | str) -> Column:
+    """Split on every comma, no quoting (trailing empty fields kept)."""
+    return F.split(_col(line), ",", -1)
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Split on commas outside double quotes and unquote quoted fields."""
+def csv_split(line: Column | str) -> Column:
+    """Split on commas outside double quotes and unquote quoted fields
+    (trailing empty fields kept)."""
     raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
-    unquoted = F.transform(
+    return F.transform(
         raw,
         lambda x: F.when(
             x.rlike(_QUOTED), F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
         ).otherwise(x),
     )
-    return drop_trailing_empty(unquoted)
+
+
+def comma_fields(line: Column | str) -> Column:
+    """Split on every comma, no quoting, trailing empty fields dropped."""
+    return drop_trailing_empty(comma_split(line))
+
+
+def csv_fields(line: Column | str) -> Column:
+    """Quote-aware split with trailing empty fields dropped."""
+    return drop_trailing_empty(csv_split(line))
 
 
 def is_header(fields: Column) -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeflow.functions.text import comma_fields, is_header, payload_lines, strip_cr
+from cubeflow.functions.text import comma_split, drop_trailing_empty, is_header, payload_lines, strip_cr
 from cubeflow.functions.validation import reject_reason, trip_values
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
@@ -40,28 +40,40 @@ def explode_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(
-    lines: DataFrame, splitter: Callable[[Column], Column] = comma_fields
-) -> DataFrame:
+def computed_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns computed exactly once per row.
+
+    The expressions are evaluated inside a Generate node
+    (``inline(array(struct(...)))``).  Filter pushdown and project collapsing
+    do not see through it, so a costly expression (a regex split, the
+    validation rules) referenced by many later columns or by a later filter
+    is not copied into each of them.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
+
+
+def classify_lines(lines: DataFrame, splitter: Callable[[Column], Column] = comma_split) -> DataFrame:
     """Add ``kind`` (blank, header, data), ``field_count``, ``reason`` and the
     17 typed trip columns.  Only data lines carry a field count and a reason;
-    only valid lines carry typed values."""
+    typed values are meaningful for valid lines only."""
     base = lines.columns
+    staged = computed_once(lines, _raw=splitter(F.col("line")))
+    staged = computed_once(staged, _fields=drop_trailing_empty(F.col("_raw")))
     f = F.col("_fields")
     kind = (
         F.when(F.col("line") == "", F.lit("blank"))
         .when(is_header(f), F.lit("header"))
         .otherwise(F.lit("data"))
     )
-    staged = (
-        lines.withColumn("_fields", splitter(F.col("line")))
-        .withColumn("kind", kind)
-        .withColumn("field_count", F.when(F.col("kind") == "data", F.size(f)))
-        .withColumn("reason", F.when(F.col("kind") == "data", reject_reason(f)))
-    )
-    ok = (F.col("kind") == "data") & F.col("reason").isNull()
-    typed = [F.when(ok, expr).alias(name) for name, expr in trip_values(f)]
-    return staged.select(*base, "kind", "field_count", "reason", *typed)
+    is_data = F.col("line") != ""
+    derived = {
+        "kind": kind,
+        "field_count": F.when(is_data & ~is_header(f), F.size(f)),
+        "reason": F.when(is_data & ~is_header(f), reject_reason(f)),
+    }
+    derived.update({name: expr for name, expr in trip_values(f)})
+    out = computed_once(staged, **derived)
+    return out.select(*base, *derived.keys())
 
 
 def valid_trips(classified: DataFrame) -> DataFrame:
