@@ -1,0 +1,164 @@
+"""Stateful streaming aggregations over the topic feed.
+
+Both jobs keep their aggregates in Spark's state store and emit, per
+micro-batch, the groups that batch changed (``update`` mode).  The sink
+stores each batch's emitted groups under its ``batch_id``; a reader takes
+the newest version of each group, which is the group's current value.
+
+* ``start_window_counts``: trips and revenue per ten-minute pickup window and
+  zone.  Late rows always count, so without a watermark the state keeps every
+  window; give ``state_ttl_watermark`` to bound it when late rows older than
+  that may be dropped.
+* ``start_watermarked_cube``: the payment cube with an event-time watermark
+  one hour behind the largest pickup time of earlier batches.  Rows older
+  than the watermark are dropped and the state of a cell is released once
+  the watermark passes its time, so the state holds about one hour of cells.
+
+Input is a stream of topic records as Spark's Kafka source returns them,
+each offset once.  For large state use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from cubeflow.functions.money import cents, mean
+from cubeflow.functions.timeparse import parse_instant
+from cubeflow.operators.records import RECORD_COLUMNS, parse_feed, valid_trips
+from cubeflow.operators.upsert import latest_per_key
+from cubeflow.presets import PICKUP_TS
+from cubeflow.sinks.tables import write_batch_partition
+
+WINDOW = "10 minutes"
+# The watermark drops rows strictly older than (max seen - 1 hour).  Spark
+# drops rows at or below its watermark and keeps it in milliseconds, so the
+# delay is one millisecond longer.
+WATERMARK_DELAY = "1 hour 1 millisecond"
+
+
+def trips_stream(messages: DataFrame) -> DataFrame:
+    """Valid typed trips of a record stream, with their pickup instant."""
+    return valid_trips(parse_feed(messages.select(*RECORD_COLUMNS))).withColumn(
+        PICKUP_TS, parse_instant("tpep_pickup_datetime")
+    )
+
+
+def _upsert_sink(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+
+    return write
+
+
+def start_window_counts(
+    messages: DataFrame, path: str, checkpoint: str, available_now: bool = False, trigger: str = "5 seconds",
+    state_ttl_watermark: str | None = None,
+) -> StreamingQuery:
+    trips = trips_stream(messages)
+    if state_ttl_watermark:
+        trips = trips.withWatermark(PICKUP_TS, state_ttl_watermark)
+    agg = trips.groupBy(F.window(PICKUP_TS, WINDOW).alias("w"), "pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("total")
+    )
+    out = agg.select(F.col("w.start").alias("window_start"), "pulocationid", "trips", "total")
+    w = out.writeStream.outputMode("update").foreachBatch(_upsert_sink(path)).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
+    return w.start()
+
+
+def read_window_counts(spark, path: str) -> DataFrame:
+    latest = latest_per_key(spark.read.parquet(path), ["window_start", "pulocationid"], ["batch_id"])
+    return latest.select(
+        "window_start", "pulocationid", "trips", F.col("total").cast("double").alias("sum_total_amount")
+    )
+
+
+CELL_STATE = "total long, trips long, passengers long"
+CELL_OUTPUT = (
+    "pickup_ts timestamp, payment_type int, ratecodeid int, total long, trips long, passengers long"
+)
+
+
+def _watermarked_cell(key, batches, state):
+    """Per payment cell: add this batch's rows that are not behind the
+    watermark, emit the cell's running value, and release the cell's state
+    once the watermark passes its pickup time (event-time timeout)."""
+    import pandas as pd
+
+    if state.hasTimedOut:
+        state.remove()
+        return
+    wm = state.getCurrentWatermarkMs()
+    total = trips = passengers = 0
+    cell_ms = None
+    for pdf in batches:
+        kept = pdf[pdf["pickup_ms"] > wm] if wm > 0 else pdf
+        if len(kept):
+            cell_ms = int(kept["pickup_ms"].iloc[0])
+            total += int(kept["total_cents"].sum())
+            trips += len(kept)
+            passengers += int(kept["passenger_count"].sum())
+    if cell_ms is None:
+        return
+    if state.exists:
+        t0, n0, p0 = state.get
+        total, trips, passengers = total + t0, trips + n0, passengers + p0
+    state.update((total, trips, passengers))
+    state.setTimeoutTimestamp(cell_ms + 1)
+    yield pd.DataFrame(
+        {
+            "pickup_ts": [pd.Timestamp(cell_ms, unit="ms", tz="UTC")],
+            "payment_type": [key[1]],
+            "ratecodeid": [key[2]],
+            "total": [total],
+            "trips": [trips],
+            "passengers": [passengers],
+        }
+    )
+
+
+def start_watermarked_cube(
+    messages: DataFrame, path: str, checkpoint: str, available_now: bool = False, trigger: str = "5 seconds",
+    delay: str = WATERMARK_DELAY,
+) -> StreamingQuery:
+    """Cumulative payment cube that drops rows behind the watermark.
+
+    Spark's built-in streaming aggregation may still count a row behind the
+    watermark, so the cell state is kept by a custom stateful operator
+    (``applyInPandasWithState``, Arrow batches per cell) that compares each
+    row with the current watermark itself.
+    """
+    trips = (
+        trips_stream(messages)
+        .withWatermark(PICKUP_TS, delay)
+        .select(
+            PICKUP_TS,
+            "payment_type",
+            "ratecodeid",
+            F.unix_millis(PICKUP_TS).alias("pickup_ms"),
+            (cents("total_amount") * 100).cast("long").alias("total_cents"),
+            F.col("passenger_count").cast("long").alias("passenger_count"),
+        )
+    )
+    cells = trips.groupBy(PICKUP_TS, "payment_type", "ratecodeid").applyInPandasWithState(
+        _watermarked_cell, CELL_OUTPUT, CELL_STATE, "update", "EventTimeTimeout"
+    )
+    out = cells.withColumn("total", (F.col("total").cast("decimal(28,0)") / 100).cast("decimal(28,2)"))
+    w = out.writeStream.outputMode("update").foreachBatch(_upsert_sink(path)).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
+    return w.start()
+
+
+def read_watermarked_cube(spark, path: str) -> DataFrame:
+    latest = latest_per_key(spark.read.parquet(path), [PICKUP_TS, "payment_type", "ratecodeid"], ["batch_id"])
+    return latest.select(
+        F.col(PICKUP_TS).alias("tpep_pickup_datetime"),
+        "payment_type",
+        "ratecodeid",
+        mean(F.col("total"), F.col("trips")).alias("avg_total_amount"),
+        F.col("passengers").alias("sum_passenger_count"),
+        "trips",
+    )

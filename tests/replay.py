@@ -31,9 +31,12 @@ MESSAGE_ARROW = pa.schema(
 )
 
 
-def write_feed_batches(spark, source_dir: str, folder: str) -> list[int]:
-    """One file per batch id; returns the batch ids in file order."""
+def write_feed_batches(spark, source_dir: str, folder: str, distinct: bool = False) -> list[int]:
+    """One file per batch id; returns the batch ids in file order.  With
+    ``distinct`` each offset is written once, as a broker delivers it."""
     feed = read_feed(spark, source_dir)
+    if distinct:
+        feed = feed.dropDuplicates(["topic", "partition", "offset"])
     progress = read_progress(spark, source_dir)
     with_batch = assign_batches(feed, progress)
     pdf = with_batch.toPandas()

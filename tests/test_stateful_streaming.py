@@ -1,0 +1,37 @@
+"""Stateful streaming jobs end with the state the batch jobs compute."""
+
+import os
+import tempfile
+
+from cubeflow.plans import stream as stream_jobs
+from cubeflow.sources.feed import message_file_stream
+from cubeflow.streaming import stateful
+from tests.compare import assert_same_rows
+from tests.replay import write_feed_batches
+
+
+def _replay(spark, src):
+    work = tempfile.mkdtemp(prefix="cubeflow-stateful-")
+    msgs = os.path.join(work, "messages")
+    write_feed_batches(spark, src, msgs, distinct=True)
+    return work, msgs
+
+
+def test_window_counts_stream(spark, sf001):
+    work, msgs = _replay(spark, sf001)
+    out = os.path.join(work, "windows")
+    q = stateful.start_window_counts(message_file_stream(spark, msgs), out, os.path.join(work, "ck"), available_now=True)
+    q.awaitTermination(600)
+    assert q.exception() is None
+    want = stream_jobs.pickup_window_counts(spark, sf001)
+    assert_same_rows(stateful.read_window_counts(spark, out), ([tuple(r) for r in want.collect()], want.columns))
+
+
+def test_watermarked_cube_stream(spark, sf001):
+    work, msgs = _replay(spark, sf001)
+    out = os.path.join(work, "cube")
+    q = stateful.start_watermarked_cube(message_file_stream(spark, msgs), out, os.path.join(work, "ck"), available_now=True)
+    q.awaitTermination(600)
+    assert q.exception() is None
+    want = stream_jobs.watermarked_payment_cube(spark, sf001)
+    assert_same_rows(stateful.read_watermarked_cube(spark, out), ([tuple(r) for r in want.collect()], want.columns))
