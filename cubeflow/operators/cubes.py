@@ -120,19 +120,26 @@ def partials(df: DataFrame, spec: CubeSpec, batch_column: str | None = None) ->
     return df.groupBy(*keys).agg(*partial_aggs(df, spec))
 
 
-def merge_partials(parts: DataFrame, spec: CubeSpec, mode: str, batch_column: str = "batch_id") -> DataFrame:
+def merge_partials(
+    parts: DataFrame, spec: CubeSpec, mode: str, batch_column: str = "batch_id", keep_batch: bool = False
+) -> DataFrame:
     """Combine partials of the same cell.
 
     ``accumulate`` adds them; ``replace`` keeps the partials of the largest
     batch holding the cell, as a keyed upsert per batch would leave them.
+    With ``keep_batch`` the newest batch id of each cell is kept as well.
     """
     keys = cell_keys(spec)
     cols = spec.partial_columns()
+    extra = [F.max(batch_column).alias(batch_column)] if keep_batch else []
+    tail = [batch_column] if keep_batch else []
     if mode == "accumulate":
-        return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+        return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols], *extra)
     if mode == "replace":
         latest = F.max_by(F.struct(*cols), F.col(batch_column)).alias("_latest")
-        return parts.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols])
+        return parts.groupBy(*keys).agg(latest, *extra).select(
+            *keys, *[F.col(f"_latest.{c}").alias(c) for c in cols], *tail
+        )
     raise ValueError(f"unknown merge mode {mode!r}")
 
 

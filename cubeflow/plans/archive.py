@@ -401,3 +401,10 @@ def hourly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("days").cast("long").alias("days"),
         mean(F.col("_total"), F.col("trips")).alias("avg_total_amount"),
     )
+
+
+def zone_hourly_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly trips, revenue and distance per pickup zone, stored as partials;
+    the small cube that hourly demand questions are answered from."""
+    path = store_archive_cube(spark, read_archive(spark, source_dir), ZONE_HOURLY_CUBE, "zone_hourly_cube")
+    return cubes.finalize(cube_store.read_cube(spark, path), ZONE_HOURLY_CUBE)

@@ -268,6 +268,12 @@ SELECT pulocationid, CAST(hour(pickup_ts) AS INTEGER) AS hour_of_day, count(*) A
        {_mean('total_amount', 'count(*)')} AS avg_total_amount
 FROM rows GROUP BY 1, 2"""
 
+ZONE_HOURLY_CUBE = f"""{ARCHIVE_ROWS_CTE}
+SELECT date_trunc('hour', pickup_ts) AS pickup_hour, pulocationid, count(*) AS trips,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS sum_total_amount,
+       CAST(sum(CAST(trip_distance AS DECIMAL(18,2))) AS DOUBLE) AS sum_trip_distance
+FROM rows GROUP BY 1, 2"""
+
 # --- events stand-in trips ---------------------------------------------------
 
 EVENTS_TRIPS_CTE = """
@@ -593,6 +599,7 @@ def reference_sql() -> dict[str, str]:
         "cube_clustered_slice": CUBE_CLUSTERED_SLICE,
         "cube_preview": CUBE_PREVIEW,
         "hourly_demand_by_zone": HOURLY_DEMAND_BY_ZONE,
+        "zone_hourly_cube": ZONE_HOURLY_CUBE,
         "events_trip_payment_cube": EVENTS_TRIP_PAYMENT_CUBE,
         "events_trip_location_cube": EVENTS_TRIP_LOCATION_CUBE,
         "events_trip_payment_upsert": EVENTS_TRIP_PAYMENT_UPSERT,
@@ -618,6 +625,7 @@ def reference_sql() -> dict[str, str]:
         "reject_reason_daily": REJECT_REASON_DAILY,
         "pickup_window_counts": PICKUP_WINDOW_COUNTS,
         "watermarked_payment_cube": WATERMARKED_PAYMENT_CUBE,
+        "payment_cube_compacted": STREAM_PAYMENT_CUBE_REPLACE,
         "landing_files_to_trips": LANDING_FILES_TO_TRIPS,
         "landing_rejects": LANDING_REJECTS,
         "landing_file_summary": LANDING_FILE_SUMMARY,

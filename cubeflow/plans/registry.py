@@ -33,6 +33,7 @@ def jobs() -> dict[str, Job]:
         "cube_clustered_slice": archive.cube_clustered_slice,
         "cube_preview": archive.cube_preview,
         "hourly_demand_by_zone": archive.hourly_demand_by_zone,
+        "zone_hourly_cube": archive.zone_hourly_cube,
         "zone_hourly_demand_forecast": demand.zone_hourly_demand_forecast,
         "cube_tables_reset": maintenance.cube_tables_reset,
         "cube_specs_in_force": config.cube_specs_in_force,
@@ -63,6 +64,7 @@ def jobs() -> dict[str, Job]:
         "reject_reason_daily": stream.reject_reason_daily,
         "pickup_window_counts": stream.pickup_window_counts,
         "watermarked_payment_cube": stream.watermarked_payment_cube,
+        "payment_cube_compacted": stream.payment_cube_compacted,
         "landing_files_to_trips": landing.landing_files_to_trips,
         "landing_rejects": landing.landing_rejects,
         "landing_file_summary": landing.landing_file_summary,

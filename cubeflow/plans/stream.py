@@ -217,3 +217,17 @@ def watermarked_payment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     spec = PAYMENT_CUBE
     return cubes.finalize(cubes.partials(kept, spec), spec, keep_rows="trips")
+
+
+def payment_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The streamed payment cube stored per batch, then compacted to one
+    partial per cell (overwrite merge) and read back from the compacted table."""
+    from cubeflow.sinks import cube_store
+    from cubeflow.sinks.storage import run_folder
+
+    root = run_folder(spark, "payment_cube_compaction")
+    batches = f"{root}/batches"
+    parts = cubes.partials(streamed_trips(spark, source_dir), PAYMENT_CUBE, "batch_id")
+    cube_store.write_cube_batch(parts, batches, PAYMENT_CUBE)
+    version = cube_store.compact_cube(spark, batches, PAYMENT_CUBE, "replace", f"{root}/compacted")
+    return cubes.finalize(cube_store.read_cube(spark, version), PAYMENT_CUBE)

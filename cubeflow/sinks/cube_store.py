@@ -59,3 +59,19 @@ def read_cube_slice(spark: SparkSession, path: str, instant_micros: int) -> Data
         (F.col(DATE_PARTITION) == F.date_from_unix_date(F.lit(day).cast("int")))
         & (F.col(CELL_TIME) == F.timestamp_micros(F.lit(instant_micros)))
     )
+
+
+def compact_cube(spark: SparkSession, path: str, spec: CubeSpec, mode: str, table_root: str) -> str:
+    """Rewrite a cube table of per-batch partials as one partial per cell.
+
+    A five-second trigger leaves thousands of batch folders a day; readers
+    slow down with every folder they list.  Compaction merges them with the
+    cube's own merge rule and keeps, per cell, the id of the newest batch it
+    includes, so partials of later batches still merge correctly with it.
+    The new version is published only once complete.
+    """
+    from cubeflow.operators import cubes
+    from cubeflow.sinks.tables import publish_version
+
+    compacted = cubes.merge_partials(read_cube(spark, path), spec, mode, keep_batch=True)
+    return publish_version(spark, lambda p: write_cube(compacted, p, spec), table_root)
