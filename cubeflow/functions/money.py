@@ -18,13 +18,8 @@ def cents(c: Column | str) -> Column:
     return col.try_cast(CENTS)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum in cents; the result is DECIMAL and exact."""
-    return F.sum(cents(c))
 
 
-def to_double(c: Column) -> Column:
-    return c.cast("double")
 
 
 def mean(total: Column, count: Column) -> Column:

@@ -67,9 +67,6 @@ def comma_fields(line: Column | str) -> Column:
     return drop_trailing_empty(comma_split(line))
 
 
-def csv_fields(line: Column | str) -> Column:
-    """Quote-aware split with trailing empty fields dropped."""
-    return drop_trailing_empty(csv_split(line))
 
 
 def is_header(fields: Column) -> Column:

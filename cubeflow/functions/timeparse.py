@@ -48,9 +48,6 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(t.rlike(TIME_SHAPE) & (sec.try_cast("int") < 60), ts)
 
 
-def instant_from_wall_clock(ntz: Column | str) -> Column:
-    """Read a TIMESTAMP_NTZ wall-clock value as a UTC instant."""
-    return parse_instant(F.date_format(_col(ntz), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
 def floor_to(ts: Column | str, grain: str) -> Column:

@@ -20,8 +20,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of log ranges sent to every task as a broadcast.
-BROADCAST_RANGE_LIMIT = 2_000_000
+# Largest number of log rows whose exploded ranges (about three rows per log
+# row) are sent to every task as a broadcast: well under 100 MB.
+BROADCAST_RANGE_LIMIT = 500_000
 
 
 def distinct_ranges(progress: DataFrame) -> DataFrame:
@@ -44,6 +45,11 @@ def distinct_ranges(progress: DataFrame) -> DataFrame:
     )
 
 
+def _block_of(offset, block: int):
+    """Exact integer block number of an offset: ``offset div block``."""
+    return F.call_function("floor", (offset - F.pmod(offset, F.lit(block))).cast("decimal(38,0)") / F.lit(block)).cast("long")
+
+
 def log_stats(progress: DataFrame) -> tuple[int | None, int, int]:
     """(largest batch id, typical range length, number of log rows): one small
     aggregate over the log, which is metadata and far smaller than the feed."""
@@ -67,16 +73,13 @@ def assign_batches(records: DataFrame, progress: DataFrame) -> DataFrame:
         F.col("batch_id").alias("_r_batch"),
         F.col("start_offset").alias("_r_start"),
         F.col("end_offset").alias("_r_end"),
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_offset") / block).cast("long"),
-                F.floor((F.col("end_offset") - 1) / block).cast("long"),
-            )
-        ).alias("_r_block"),
+        F.explode(F.sequence(_block_of(F.col("start_offset"), block), _block_of(F.col("end_offset") - 1, block))).alias(
+            "_r_block"
+        ),
     )
     if n_rows <= BROADCAST_RANGE_LIMIT:
         ranges = F.broadcast(ranges)
-    keyed = records.withColumn("_block", F.floor(F.col("offset") / block).cast("long"))
+    keyed = records.withColumn("_block", _block_of(F.col("offset"), block))
     cond = (
         (keyed["topic"] == ranges["_r_topic"])
         & (keyed["partition"] == ranges["_r_partition"])

@@ -23,10 +23,6 @@ from pyspark.sql import types as T
 from cubeflow.functions.money import cents, mean
 from cubeflow.functions.timeparse import cut
 
-MEASURE_FUNCTIONS = ("sum", "avg", "count")
-MERGE_MODES = ("replace", "accumulate")
-GRAINS = (None, "minute", "hour", "day")
-
 ROWS = "cell_rows"
 CELL_TIME = "cell_time"
 

@@ -21,6 +21,7 @@ from cubeflow.functions.timeparse import parse_instant, utc_date, utc_hour
 from cubeflow.operators import cubes
 from cubeflow.operators.cubes import CELL_TIME, ROWS, CubeSpec, Measure
 from cubeflow.operators.ranking import number_rows, top_n_per_group
+from cubeflow.operators.records import computed_once
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS, ZONE_HOURLY_CUBE
 from cubeflow.schema import TRIP_COLUMNS
 from cubeflow.sinks import cube_store
@@ -44,7 +45,10 @@ def valid_pickup_rows(archive: DataFrame, columns: list[str]) -> DataFrame:
     """Deduplicated rows whose pickup string names a valid instant, with that
     instant as ``pickup_ts`` and only ``columns`` besides."""
     cols = [c for c in dict.fromkeys(columns) if c not in ("arrival_seq", PICKUP_TS)]
-    rows = archive.select("arrival_seq", parse_instant("tpep_pickup_datetime").alias(PICKUP_TS), *cols)
+    rows = computed_once(
+        archive.select("arrival_seq", "tpep_pickup_datetime", *[c for c in cols if c != "tpep_pickup_datetime"]),
+        **{PICKUP_TS: parse_instant("tpep_pickup_datetime")},
+    ).select("arrival_seq", PICKUP_TS, *cols)
     return rows.where(F.col(PICKUP_TS).isNotNull()).distinct()
 
 
@@ -306,9 +310,9 @@ def pickup_spelling_collisions(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def _daily(parts: DataFrame, spec: CubeSpec, dims: list[str], where=None) -> DataFrame:
-    src = parts if where is None else parts.where(where)
-    cols = spec.partial_columns()
-    return src.groupBy(utc_date(CELL_TIME).alias("pickup_date"), *dims).agg(*[F.sum(c).alias(c) for c in cols])
+    """Stored partials re-aggregated to UTC days and ``dims``."""
+    daily = cubes.rollup(parts, spec, "day", dims, where)
+    return daily.withColumn("pickup_date", utc_date(CELL_TIME)).drop(CELL_TIME)
 
 
 def payment_cube_daily_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -143,12 +143,16 @@ def stream_resume_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     plan = parts.join(F.broadcast(resume), ["topic", "partition"], "left").select(
         "topic", "partition", F.coalesce("resume_offset", F.lit(0)).cast("long").alias("resume_offset")
     )
+    # Distinct offsets first (spread over all tasks), then a count per
+    # partition that combines map-side: no partition is sent to one task.
     pending = (
         feed.select("topic", "partition", "offset")
         .join(F.broadcast(plan), ["topic", "partition"])
         .where(F.col("offset") >= F.col("resume_offset"))
+        .select("topic", "partition", "offset")
+        .distinct()
         .groupBy("topic", "partition")
-        .agg(F.count_distinct("offset").alias("pending_records"))
+        .agg(F.count(F.lit(1)).alias("pending_records"))
     )
     return plan.join(pending, ["topic", "partition"], "left").select(
         "topic",

@@ -170,9 +170,11 @@ def feed_late_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def reject_reason_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected feed lines per UTC day of their record and reason."""
     rejects = rejected_lines(classified_feed(spark, source_dir))
-    return rejects.groupBy(utc_date("timestamp").alias("day"), "reason").agg(
-        F.count(F.lit(1)).alias("rejects"),
-        F.count_distinct("topic", "partition", "offset").alias("records"),
+    per_record = rejects.groupBy(utc_date("timestamp").alias("day"), "reason", "topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    return per_record.groupBy("day", "reason").agg(
+        F.sum("_lines").cast("long").alias("rejects"), F.count(F.lit(1)).alias("records")
     )
 
 

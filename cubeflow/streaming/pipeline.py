@@ -50,8 +50,24 @@ def _write_observed(df: DataFrame, path: str, partition_by: list[str]) -> int:
     return int(obs.get["n"])
 
 
-def process_feed_batch(batch: DataFrame, batch_id: int, tables: PipelineTables, specs=CUBES) -> dict:
-    """Write one micro-batch of topic records to every table; returns its report."""
+class RejectedLineError(ValueError):
+    """Raised under ``on_error="fail"`` when a batch holds an invalid line."""
+
+
+ON_ERROR = ("quarantine", "fail")
+
+
+def process_feed_batch(
+    batch: DataFrame, batch_id: int, tables: PipelineTables, specs=CUBES, on_error: str = "quarantine"
+) -> dict:
+    """Write one micro-batch of topic records to every table; returns its report.
+
+    ``on_error="quarantine"`` (the default) sends invalid lines to the rejects
+    table; ``"fail"`` stops the batch before anything is written, as the
+    original job did on its first malformed line.
+    """
+    if on_error not in ON_ERROR:
+        raise ValueError(f"on_error must be one of {ON_ERROR}")
     spark = batch.sparkSession
     records = distinct_records(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
     classified = parse_feed(records).persist()
@@ -61,6 +77,9 @@ def process_feed_batch(batch: DataFrame, batch_id: int, tables: PipelineTables,
             F.count_if(F.col("reason").isNotNull()).alias("rejects"),
         ).first()
         report = {"batch_id": batch_id, "rows": counts["rows"], "rejects": counts["rejects"]}
+        if counts["rejects"] and on_error == "fail":
+            first = rejected_lines(classified).select("topic", "partition", "offset", "line_no", "reason").first()
+            raise RejectedLineError(f"batch {batch_id}: invalid line {first.asDict()}")
         if counts["rejects"]:
             rejects = rejected_lines(classified).select(*LINE_COLUMNS, "batch_id", "line", "reason")
             write_batch_partition(rejects, tables.rejects, ["batch_id"])
@@ -102,6 +121,7 @@ def start_feed_pipeline(
     trigger: str | None = DEFAULT_TRIGGER,
     available_now: bool = False,
     query_name: str | None = None,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Start the pipeline over a streaming DataFrame of topic records.
 
@@ -109,8 +129,9 @@ def start_feed_pipeline(
     is available and stops (backfills, tests).  The checkpoint lives with the
     tables, so batch ids and outputs stay consistent across restarts.
     """
+    tables.ensure(messages.sparkSession)
     writer = (
-        messages.writeStream.foreachBatch(lambda df, bid: process_feed_batch(df, bid, tables))
+        messages.writeStream.foreachBatch(lambda df, bid: process_feed_batch(df, bid, tables, on_error=on_error))
         .option("checkpointLocation", tables.checkpoint)
     )
     if query_name:

@@ -19,7 +19,7 @@ from cubeflow.operators import cubes
 from cubeflow.operators.cubes import CubeSpec
 from cubeflow.operators.upsert import latest_per_key
 from cubeflow.sinks import cube_store
-from cubeflow.sinks.tables import path_exists
+from cubeflow.sinks.tables import make_dirs, path_exists
 
 
 @dataclass(frozen=True)
@@ -49,11 +49,12 @@ class PipelineTables:
     def cube(self, spec: CubeSpec) -> str:
         return f"{self.root}/cubes/{spec.name}"
 
+    def ensure(self, spark: SparkSession, specs: tuple[CubeSpec, ...] = ()) -> None:
+        """Create the table folders once if missing; existing rows are kept."""
+        for path in [self.archive, self.rejects, self.keyed, self.reports, *[self.cube(s) for s in specs]]:
+            make_dirs(spark, path)
+
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.parquet(path)
-    return spark.createDataFrame([], schema)
 
 
 def read_cube(spark: SparkSession, tables: PipelineTables, spec: CubeSpec, mode: str) -> DataFrame:
@@ -77,6 +78,3 @@ def read_reports(spark: SparkSession, tables: PipelineTables) -> DataFrame:
         "batch_id", "rows", "rejects", "payment_cells", "location_cells"
     )
 
-
-def latest_batch(df: DataFrame) -> int | None:
-    return df.agg(F.max("batch_id")).first()[0]

@@ -88,3 +88,19 @@ def test_keyed_table(golden):
     assert keyed.count() == 5
     winner = keyed.where((F.col("total_amount") == 10.0) & (F.col("tpep_pickup_datetime") == F.lit(T1))).first()
     assert winner["pulocationid"] == 102
+
+
+def test_fail_policy_stops_before_writing(spark):
+    from cubeflow.streaming.pipeline import RejectedLineError
+
+    tables = T.PipelineTables(os.path.join(tempfile.mkdtemp(prefix="cubeflow-fail-"), "tables"))
+    bad = BATCH0[1].replace(",1,N,", ",1.0,N,")  # made-up malformed line: a decimal in an integer field
+    df = spark.createDataFrame(
+        [(None, (BATCH0[2] + "\n" + bad).encode(), "yellow", 0, 0, dt.datetime(2016, 1, 1))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    with pytest.raises(RejectedLineError):
+        process_feed_batch(df, 0, tables, on_error="fail")
+    assert not os.path.exists(tables.archive)
+    report = process_feed_batch(df, 0, tables)
+    assert report["rows"] == 1 and report["rejects"] == 1
