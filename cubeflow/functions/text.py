@@ -15,7 +15,7 @@ from cubeflow.schema import HEADER_MARKER, HEADER_MARKER_POSITION
 # One CSV field followed by its separator: a quoted field (a doubled quote
 # stands for one quote) or a run of non-comma characters.
 _CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|\z)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
+_QUOTED = r'^"(?:[^"]|"")*"\z'
 
 
 def _col(c: Column | str) -> Column:

@@ -25,8 +25,8 @@ FIELD_COUNT_REASON = "field_count"
 BAD_NUMBER_REASON = "bad_number"
 BAD_TIMESTAMP_REASON = "bad_timestamp"
 
-_WHOLE = r"^[+-]?0*[0-9]{1,10}$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE = r"^[+-]?0*[0-9]{1,10}\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DOUBLE_LIMIT = 1e16
 
 

@@ -74,7 +74,7 @@ INT_POS = [0, 3, 5, 7, 8, 9]
 DOUBLE_POS = [4, 10, 11, 12, 13, 14, 15, 16]
 numbers = st.sampled_from(
     ["1", " 2", "+3", "-0", "007", "2147483647", "2147483648", "-2147483649", "1.0", "", "x", ".5", "5.", "1e3",
-     "1E-2", "-.25", "NaN", "Infinity", "1e16", "9999999999999999", "1e400", "0x10", "1,5"]
+     "1E-2", "-.25", "NaN", "Infinity", "1e16", "9999999999999999", "1e400", "0x10", "1,5", "2\r", "1.5\r", "3\n"]
 )
 
 
