@@ -9,21 +9,18 @@ This is a range join.  It is expressed as an equi-join on
 exploded into the blocks it touches, so each record meets only the few ranges
 of its own block, and the range test becomes a filter.  ``B`` follows the
 typical range length.  The range side has one row per (batch, partition,
-block); it is broadcast when the log is small enough, otherwise both sides are
-shuffled on the block key, which spreads a hot partition over many blocks.
+block); it is broadcast when the log is small enough, otherwise both sides
+are shuffled on the block key, which spreads a hot partition over many
+blocks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of log rows whose exploded ranges (about three rows per log
-# row) are sent to every task as a broadcast: well under 100 MB.
-BROADCAST_RANGE_LIMIT = 500_000
-
 
 def distinct_ranges(progress: DataFrame) -> DataFrame:
     """Distinct non-empty ranges; a batch replayed with the same ranges counts once.
@@ -45,28 +42,39 @@ def distinct_ranges(progress: DataFrame) -> DataFrame:
     )
 
 
-def _block_of(offset, block: int):
+def _block_of(offset: Column, block: Column) -> Column:
     """Exact integer block number of an offset: ``offset div block``."""
-    return F.call_function("floor", (offset - F.pmod(offset, F.lit(block))).cast("decimal(38,0)") / F.lit(block)).cast("long")
+    return ((offset - F.pmod(offset, block)).cast("decimal(38,0)") / block).cast("long")
 
 
-def log_stats(progress: DataFrame) -> tuple[int | None, int, int]:
-    """(largest batch id, typical range length, number of log rows): one small
-    aggregate over the log, which is metadata and far smaller than the feed."""
+# Largest number of log rows whose exploded ranges (about three rows per log
+# row) are sent to every task as a broadcast: well under 100 MB.
+BROADCAST_LOG_ROWS = 500_000
+
+
+def log_stats(progress: DataFrame) -> tuple[int, int, int]:
+    """(next batch id, block size, log rows): one small aggregate over the
+    log, which is metadata and far smaller than the feed.  The block size is
+    the typical range length rounded up to a power of two."""
     row = progress.agg(
         F.max("batch_id").alias("max_batch"),
         F.avg(F.greatest(F.col("end_offset") - F.col("start_offset"), F.lit(1))).alias("avg_len"),
         F.count(F.lit(1)).alias("n"),
     ).first()
-    avg_len = row["avg_len"] or 1.0
-    block = 1 << max(0, math.ceil(math.log2(max(avg_len, 1.0))))
-    return row["max_batch"], block, row["n"]
+    next_batch = 0 if row["max_batch"] is None else row["max_batch"] + 1
+    avg_len = max(row["avg_len"] or 1.0, 1.0)
+    return next_batch, 1 << max(0, math.ceil(math.log2(avg_len))), row["n"]
 
 
 def assign_batches(records: DataFrame, progress: DataFrame) -> DataFrame:
-    """Add ``batch_id`` to every record (``topic``, ``partition``, ``offset``)."""
-    max_batch, block, n_rows = log_stats(progress)
-    next_batch = (max_batch + 1) if max_batch is not None else 0
+    """Add ``batch_id`` to every record (``topic``, ``partition``, ``offset``).
+
+    The range side is broadcast when the log has at most
+    ``BROADCAST_LOG_ROWS`` rows, so the records are joined where they are
+    read; a larger log is joined by shuffling both sides on the block key.
+    """
+    next_batch, block_size, log_rows = log_stats(progress)
+    block = F.lit(block_size).cast("long")
     ranges = distinct_ranges(progress).select(
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),
@@ -77,7 +85,7 @@ def assign_batches(records: DataFrame, progress: DataFrame) -> DataFrame:
             "_r_block"
         ),
     )
-    if n_rows <= BROADCAST_RANGE_LIMIT:
+    if log_rows <= BROADCAST_LOG_ROWS:
         ranges = F.broadcast(ranges)
     keyed = records.withColumn("_block", _block_of(F.col("offset"), block))
     cond = (

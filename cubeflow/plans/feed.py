@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cubeflow.functions.text import comma_fields, is_header, line_kind, non_blank_line_count
 from cubeflow.functions.timeparse import seconds_between, utc_date
-from cubeflow.operators.batches import BROADCAST_RANGE_LIMIT, assign_batches
+from cubeflow.operators.batches import BROADCAST_LOG_ROWS, assign_batches
 from cubeflow.operators.records import classify_lines, distinct_records, explode_lines
 from cubeflow.sources.tables import read_table
 
@@ -122,23 +122,20 @@ def progress_log_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_resume_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a stopped stream resumes on each partition and how much waits.
 
-    The last committed batch is one number read from the log; the per-partition
-    resume offsets (one row per topic partition) are broadcast to the scan of
-    the records.
+    The last committed batch is one number read from the log (metadata); the
+    per-partition resume offsets (one row per topic partition, a bounded set)
+    are broadcast to the scan of the records.
     """
     progress = read_progress(spark, source_dir)
     feed = read_feed(spark, source_dir)
     last = progress.where(F.col("committed_at").isNotNull()).agg(F.max("batch_id").alias("l")).first()["l"]
     next_id = 0 if last is None else last + 1
     has_next = progress.where(F.col("batch_id") == next_id).limit(1).count() > 0
-    if last is None:
-        resume = progress.where(F.lit(False)).groupBy("topic", "partition").agg(F.max("end_offset").alias("resume_offset"))
-    else:
-        resume = (
-            progress.where(F.col("batch_id") == last)
-            .groupBy("topic", "partition")
-            .agg(F.max("end_offset").alias("resume_offset"))
-        )
+    resume = (
+        progress.where(F.col("batch_id") == F.lit(last).cast("long"))
+        .groupBy("topic", "partition")
+        .agg(F.max("end_offset").alias("resume_offset"))
+    )
     parts = feed.select("topic", "partition").distinct()
     plan = parts.join(F.broadcast(resume), ["topic", "partition"], "left").select(
         "topic", "partition", F.coalesce("resume_offset", F.lit(0)).cast("long").alias("resume_offset")
@@ -158,7 +155,7 @@ def stream_resume_plan(spark: SparkSession, source_dir: str) -> DataFrame:
         "topic",
         "partition",
         "resume_offset",
-        (F.lit(next_id).cast("long") if has_next else F.lit(None).cast("long")).alias("redo_batch_id"),
+        (F.lit(next_id) if has_next else F.lit(None)).cast("long").alias("redo_batch_id"),
         F.coalesce("pending_records", F.lit(0)).cast("long").alias("pending_records"),
     )
 
@@ -173,8 +170,9 @@ def batch_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_record_ts"),
         F.max("timestamp").alias("last_record_ts"),
     )
+    # One row per logged batch: broadcast when the log is within bounds.
     commits = progress.groupBy("batch_id").agg(F.max("committed_at").alias("committed_at"))
-    if progress.count() <= BROADCAST_RANGE_LIMIT:
+    if progress.count() <= BROADCAST_LOG_ROWS:
         commits = F.broadcast(commits)
     joined = per_batch.join(commits, "batch_id", "left")
     return joined.select(

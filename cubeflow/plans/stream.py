@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cubeflow.functions.money import cents, mean
 from cubeflow.functions.timeparse import parse_instant, seconds_between, utc_date
 from cubeflow.operators import cubes
-from cubeflow.operators.batches import BROADCAST_RANGE_LIMIT, assign_batches, logged_batches
+from cubeflow.operators.batches import BROADCAST_LOG_ROWS, assign_batches, logged_batches
 from cubeflow.operators.cubes import CELL_TIME, CubeSpec
 from cubeflow.operators.records import distinct_records, parse_feed, rejected_lines, valid_trips
 from cubeflow.operators.upsert import latest_per_key
@@ -211,8 +211,11 @@ def watermarked_payment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative payment cube that drops rows more than an hour behind the
     event time seen in earlier batches."""
     trips = streamed_trips(spark, source_dir)
+    # One row per batch (at most the log's rows plus one): broadcast when the
+    # log is within bounds, else the join shuffles and AQE splits a batch
+    # that holds many rows.
     marks = watermark_per_batch(trips)
-    if read_progress(spark, source_dir).count() + 1 <= BROADCAST_RANGE_LIMIT:
+    if read_progress(spark, source_dir).count() + 1 <= BROADCAST_LOG_ROWS:
         marks = F.broadcast(marks)
     kept = trips.join(marks, "batch_id").where(
         F.col("watermark_us").isNull() | (F.unix_micros(PICKUP_TS) >= F.col("watermark_us"))

@@ -1,5 +1,7 @@
 """Configuration-driven cubes equal the same cubes written by hand."""
 
+import pytest
+
 from cubeflow.plans import config
 from cubeflow.plans.reference_sql import _instant
 from tests.compare import assert_same_rows, duck_rows
@@ -31,7 +33,9 @@ SELECT '{spec.name}' AS spec_name, cell AS cell_time, [{dims}] AS dim_values, [{
 FROM {src} GROUP BY cell, {', '.join(spec.dims)}"""
 
 
-def test_spec_cubes_equal_hand_written(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_spec_cubes_equal_hand_written(spark, scale, request):
+    sf001 = request.getfixturevalue(scale)
     specs = config.specs_in_force(spark, sf001)
     assert {s.name for s in specs} == {"payment", "location", "payment_hourly", "dropoff_daily", "zone_minute"}
     got = config.spec_cubes_from_config(spark, sf001)
