@@ -42,9 +42,10 @@ def distinct_ranges(progress: DataFrame) -> DataFrame:
     )
 
 
-def _block_of(offset: Column, block: Column) -> Column:
-    """Exact integer block number of an offset: ``offset div block``."""
-    return ((offset - F.pmod(offset, block)).cast("decimal(38,0)") / block).cast("long")
+def _block_of(offset: Column, shift: int) -> Column:
+    """Block number of an offset, ``floor(offset / 2**shift)``, exact for any
+    long (an arithmetic shift)."""
+    return F.shiftright(offset.cast("long"), shift)
 
 
 # Largest number of log rows whose exploded ranges (about three rows per log
@@ -53,9 +54,10 @@ BROADCAST_LOG_ROWS = 500_000
 
 
 def log_stats(progress: DataFrame) -> tuple[int, int, int]:
-    """(next batch id, block size, log rows): one small aggregate over the
-    log, which is metadata and far smaller than the feed.  The block size is
-    the typical range length rounded up to a power of two."""
+    """(next batch id, block shift, log rows): one small aggregate over the
+    log, which is metadata and far smaller than the feed.  A block holds
+    ``2**shift`` offsets: the typical range length rounded up to a power of
+    two."""
     row = progress.agg(
         F.max("batch_id").alias("max_batch"),
         F.avg(F.greatest(F.col("end_offset") - F.col("start_offset"), F.lit(1))).alias("avg_len"),
@@ -63,7 +65,7 @@ def log_stats(progress: DataFrame) -> tuple[int, int, int]:
     ).first()
     next_batch = 0 if row["max_batch"] is None else row["max_batch"] + 1
     avg_len = max(row["avg_len"] or 1.0, 1.0)
-    return next_batch, 1 << max(0, math.ceil(math.log2(avg_len))), row["n"]
+    return next_batch, max(0, math.ceil(math.log2(avg_len))), row["n"]
 
 
 def assign_batches(records: DataFrame, progress: DataFrame) -> DataFrame:
@@ -73,21 +75,20 @@ def assign_batches(records: DataFrame, progress: DataFrame) -> DataFrame:
     ``BROADCAST_LOG_ROWS`` rows, so the records are joined where they are
     read; a larger log is joined by shuffling both sides on the block key.
     """
-    next_batch, block_size, log_rows = log_stats(progress)
-    block = F.lit(block_size).cast("long")
+    next_batch, shift, log_rows = log_stats(progress)
     ranges = distinct_ranges(progress).select(
         F.col("topic").alias("_r_topic"),
         F.col("partition").alias("_r_partition"),
         F.col("batch_id").alias("_r_batch"),
         F.col("start_offset").alias("_r_start"),
         F.col("end_offset").alias("_r_end"),
-        F.explode(F.sequence(_block_of(F.col("start_offset"), block), _block_of(F.col("end_offset") - 1, block))).alias(
+        F.explode(F.sequence(_block_of(F.col("start_offset"), shift), _block_of(F.col("end_offset") - 1, shift))).alias(
             "_r_block"
         ),
     )
     if log_rows <= BROADCAST_LOG_ROWS:
         ranges = F.broadcast(ranges)
-    keyed = records.withColumn("_block", _block_of(F.col("offset"), block))
+    keyed = records.withColumn("_block", _block_of(F.col("offset"), shift))
     cond = (
         (keyed["topic"] == ranges["_r_topic"])
         & (keyed["partition"] == ranges["_r_partition"])

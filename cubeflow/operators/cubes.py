@@ -6,8 +6,8 @@ sum (integers as BIGINT, amounts as DECIMAL cents) and, for ``avg``, the
 count of values, plus the cell's row count.  Partials are distributive, so
 
 * a later batch can be merged exactly (``accumulate``),
-* the reference behaviour of a keyed upsert, where the last batch holding a
-  cell replaces it, is a ``max_by`` over per-batch partials (``replace``),
+* a keyed upsert, where the last batch holding a cell replaces it, is a
+  ``max_by`` over per-batch partials (``replace``),
 * any coarser query (a day instead of an instant, fewer dimensions) is a
   re-aggregation of stored partials, never a mean of means.
 """

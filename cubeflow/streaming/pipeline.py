@@ -6,8 +6,7 @@ For each micro-batch (``foreachBatch``):
    validated and typed, and the result is persisted once;
 2. rejected lines go to the quarantine table (the stream never stops for a
    bad line);
-3. if the batch holds no valid row nothing else is written, as in the
-   original job;
+3. if the batch holds no valid row nothing else is written;
 4. valid rows are appended to the Parquet archive, then each cube's per-batch
    cell partials are written, then the keyed raw-trip rows;
 5. a report row records the batch's valid rows, rejects and each cube's own
@@ -63,8 +62,8 @@ def process_feed_batch(
     """Write one micro-batch of topic records to every table; returns its report.
 
     ``on_error="quarantine"`` (the default) sends invalid lines to the rejects
-    table; ``"fail"`` stops the batch before anything is written, as the
-    original job did on its first malformed line.
+    table; ``"fail"`` stops the batch before anything is written, for feeds
+    where one malformed line must halt ingestion.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
