@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cubeflow.functions.money import cents, mean
-from cubeflow.functions.timeparse import cut
+from cubeflow.functions.timeparse import cut, parse_instant
 
 ROWS = "cell_rows"
 CELL_TIME = "cell_time"
@@ -98,8 +98,18 @@ def partial_aggs(df: DataFrame, spec: CubeSpec) -> list[Column]:
     return aggs
 
 
-def cell_columns(spec: CubeSpec) -> list[Column]:
-    return [cut(spec.time_column, spec.time_grain).alias(CELL_TIME)] + [F.col(d) for d in spec.dims]
+def cell_time(df: DataFrame, spec: CubeSpec) -> Column:
+    """The spec's time column as an instant cut to its grain; a text column
+    is read with the trip time rule (null when not a valid time)."""
+    t = F.col(spec.time_column)
+    if isinstance(df.schema[spec.time_column].dataType, T.StringType):
+        t = parse_instant(t)
+    return cut(t, spec.time_grain)
+
+
+def cell_columns(spec: CubeSpec, df: DataFrame | None = None) -> list[Column]:
+    t = cell_time(df, spec) if df is not None else cut(spec.time_column, spec.time_grain)
+    return [t.alias(CELL_TIME)] + [F.col(d) for d in spec.dims]
 
 
 def cell_keys(spec: CubeSpec) -> list[str]:
@@ -112,8 +122,11 @@ def partials(df: DataFrame, spec: CubeSpec, batch_column: str | None = None) ->
     A hash aggregate with map-side partial aggregation: a hot dimension value
     is combined inside each task before the shuffle.
     """
-    keys = cell_columns(spec) + ([F.col(batch_column)] if batch_column else [])
-    return df.groupBy(*keys).agg(*partial_aggs(df, spec))
+    keys = cell_columns(spec, df) + ([F.col(batch_column)] if batch_column else [])
+    out = df.groupBy(*keys).agg(*partial_aggs(df, spec))
+    if isinstance(df.schema[spec.time_column].dataType, T.StringType):
+        out = out.where(F.col(CELL_TIME).isNotNull())
+    return out
 
 
 def merge_partials(

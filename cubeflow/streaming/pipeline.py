@@ -121,16 +121,21 @@ def start_feed_pipeline(
     available_now: bool = False,
     query_name: str | None = None,
     on_error: str = "quarantine",
+    specs: tuple = CUBES,
 ) -> StreamingQuery:
     """Start the pipeline over a streaming DataFrame of topic records.
 
     ``trigger`` is the micro-batch interval; ``available_now`` processes what
-    is available and stops (backfills, tests).  The checkpoint lives with the
+    is available and stops (backfills, tests).  ``specs`` are the cubes kept
+    up to date: the two presets by default, or any specs in force from the
+    configuration table (``cubeflow.plans.config.specs_in_force``).  The checkpoint lives with the
     tables, so batch ids and outputs stay consistent across restarts.
     """
     tables.ensure(messages.sparkSession)
     writer = (
-        messages.writeStream.foreachBatch(lambda df, bid: process_feed_batch(df, bid, tables, on_error=on_error))
+        messages.writeStream.foreachBatch(
+            lambda df, bid: process_feed_batch(df, bid, tables, specs=specs, on_error=on_error)
+        )
         .option("checkpointLocation", tables.checkpoint)
     )
     if query_name:

@@ -104,3 +104,27 @@ def test_fail_policy_stops_before_writing(spark):
     assert not os.path.exists(tables.archive)
     report = process_feed_batch(df, 0, tables)
     assert report["rows"] == 1 and report["rejects"] == 1
+
+
+def test_configured_cubes_maintained_per_batch_equal_one_shot(spark, sf001):
+    """Cubes from the configuration kept batch by batch equal one build over all rows."""
+    from cubeflow.operators import cubes
+    from cubeflow.operators.records import parse_feed, valid_trips
+    from cubeflow.plans import config
+
+    specs = tuple(config.specs_in_force(spark, sf001))
+    tables = T.PipelineTables(os.path.join(tempfile.mkdtemp(prefix="cubeflow-specs-"), "tables"))
+    batches = []
+    for b, lines in enumerate([BATCH0, BATCH1, BATCH2]):
+        df = spark.createDataFrame(
+            [(None, "\n".join(lines).encode(), "yellow", 0, b, dt.datetime(2016, 1, 1, 0, 1))],
+            "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+        )
+        process_feed_batch(df, b, tables, specs=specs)
+        batches.append(df.withColumn("batch_id", F.lit(b).cast("long")))
+    every = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    trips = valid_trips(parse_feed(every))
+    for spec in specs:
+        got = T.read_cube(spark, tables, spec, spec.merge)
+        want = cubes.finalize(cubes.build(trips, spec, spec.merge), spec)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, spec.name
