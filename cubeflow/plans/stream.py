@@ -79,20 +79,28 @@ def stream_location_cube_accumulate(spark: SparkSession, source_dir: str) -> Dat
 
 
 def stream_batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per batch: valid rows, rejects, and cells written to each cube."""
+    """Per batch: valid rows, rejects, and cells written to each cube.
+
+    The feed is parsed once: one aggregate per (batch, pickup instant,
+    payment type, pickup zone, rate code) counts valid rows and rejects, and
+    every figure is then derived from that much smaller table.
+    """
     progress = read_progress(spark, source_dir)
     records = assign_batches(distinct_records(read_feed(spark, source_dir)), progress)
-    classified = parse_feed(records)
-    counts = classified.where(F.col("kind") == "data").groupBy("batch_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("rows"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejects"),
-    )
-    trips = valid_trips(classified).withColumn(PICKUP_TS, parse_instant("tpep_pickup_datetime"))
+    data = parse_feed(records).where(F.col("kind") == "data")
+    valid = F.col("reason").isNull()
+    keys = ["payment_type", "pulocationid", "ratecodeid"]
+    groups = data.groupBy(
+        "batch_id",
+        F.when(valid, parse_instant("tpep_pickup_datetime")).alias(PICKUP_TS),
+        *[F.when(valid, F.col(k)).alias(k) for k in keys],
+    ).agg(F.count_if(valid).alias("_rows"), F.count_if(~valid).alias("_rejects"))
+    counts = groups.groupBy("batch_id").agg(F.sum("_rows").alias("rows"), F.sum("_rejects").alias("rejects"))
+    cells_with_rows = groups.where(F.col("_rows") > 0)
 
-    def cells(spec: CubeSpec, name: str) -> DataFrame:
-        keys = [c for c in cubes.cell_columns(spec)]
+    def cells(dims: list[str], name: str) -> DataFrame:
         return (
-            trips.select("batch_id", *keys)
+            cells_with_rows.select("batch_id", PICKUP_TS, *dims)
             .distinct()
             .groupBy("batch_id")
             .agg(F.count(F.lit(1)).alias(name))
@@ -101,8 +109,8 @@ def stream_batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
     batches = logged_batches(progress, records.select("batch_id"))
     out = (
         batches.join(counts, "batch_id", "left")
-        .join(cells(PAYMENT_CUBE, "payment_cells"), "batch_id", "left")
-        .join(cells(LOCATION_CUBE, "location_cells"), "batch_id", "left")
+        .join(cells(["payment_type", "ratecodeid"], "payment_cells"), "batch_id", "left")
+        .join(cells(["pulocationid", "ratecodeid"], "location_cells"), "batch_id", "left")
     )
     return out.select(
         "batch_id",
@@ -198,30 +206,36 @@ def pickup_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 WATERMARK_DELAY_MICROS = HOUR_MICROS
 
 
-def watermark_per_batch(trips: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
-    """(batch_id, watermark): the largest pickup instant of all earlier
-    batches minus the delay, null for the first batch with rows.  One row per
-    batch; the running max is a window over that small table."""
-    per_batch = trips.groupBy("batch_id").agg(F.max(F.unix_micros(PICKUP_TS)).alias("_max_us"))
+def watermark_per_batch(per_batch_max: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+    """(batch_id, watermark_us) from (batch_id, _max_us): the largest pickup
+    instant of all earlier batches minus the delay, null for the first batch
+    with rows.  One row per batch; the running max is a window over that
+    small table."""
     seen = F.max("_max_us").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1))
-    return per_batch.select("batch_id", (seen - F.lit(delay_micros)).alias("watermark_us"))
+    return per_batch_max.select("batch_id", (seen - F.lit(delay_micros)).alias("watermark_us"))
 
 
 def watermarked_payment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative payment cube that drops rows more than an hour behind the
-    event time seen in earlier batches."""
-    trips = streamed_trips(spark, source_dir)
+    event time seen in earlier batches.
+
+    All rows of a cell share its pickup instant, so the watermark test can
+    run on per-(cell, batch) partials: the feed is parsed once, and the
+    per-batch maxima come from the partials too.
+    """
+    spec = PAYMENT_CUBE
+    parts = cubes.partials(streamed_trips(spark, source_dir), spec, "batch_id")
+    per_batch = parts.groupBy("batch_id").agg(F.max(F.unix_micros(CELL_TIME)).alias("_max_us"))
     # One row per batch (at most the log's rows plus one): broadcast when the
     # log is within bounds, else the join shuffles and AQE splits a batch
-    # that holds many rows.
-    marks = watermark_per_batch(trips)
+    # that holds many cells.
+    marks = watermark_per_batch(per_batch)
     if read_progress(spark, source_dir).count() + 1 <= BROADCAST_LOG_ROWS:
         marks = F.broadcast(marks)
-    kept = trips.join(marks, "batch_id").where(
-        F.col("watermark_us").isNull() | (F.unix_micros(PICKUP_TS) >= F.col("watermark_us"))
+    kept = parts.join(marks, "batch_id").where(
+        F.col("watermark_us").isNull() | (F.unix_micros(CELL_TIME) >= F.col("watermark_us"))
     )
-    spec = PAYMENT_CUBE
-    return cubes.finalize(cubes.partials(kept, spec), spec, keep_rows="trips")
+    return cubes.finalize(cubes.merge_partials(kept, spec, "accumulate"), spec, keep_rows="trips")
 
 
 def payment_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
