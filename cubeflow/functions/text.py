@@ -63,8 +63,12 @@ def csv_split(line: Column | str) -> Column:
 
 
 def comma_fields(line: Column | str) -> Column:
-    """Split on every comma, no quoting, trailing empty fields dropped."""
-    return drop_trailing_empty(comma_split(line))
+    """Split on every comma, no quoting, trailing empty fields dropped.
+
+    Trailing commas are cut with one regular expression before the split, so
+    no higher-order function runs per line."""
+    body = F.regexp_replace(_col(line), r",+\z", "")
+    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
 
@@ -88,3 +92,8 @@ def non_blank_line_count(value: Column | str) -> Column:
     """Number of non-blank lines in a payload, 0 for a null or empty one."""
     lines = F.transform(payload_lines(value), lambda x: strip_cr(x))
     return F.coalesce(F.size(F.filter(lines, lambda x: x != "")), F.lit(0))
+
+
+def csv_fields(line: Column | str) -> Column:
+    """Quote-aware split with trailing empty fields dropped."""
+    return drop_trailing_empty(csv_split(line))

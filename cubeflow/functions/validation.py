@@ -13,49 +13,55 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cubeflow.functions.timeparse import parse_instant
-from cubeflow.schema import (
-    DOUBLE_POSITIONS,
-    FIELD_COUNT,
-    INT_POSITIONS,
-    PICKUP_POSITION,
-    TRIP_FIELDS,
-)
+from cubeflow.schema import FIELD_COUNT, PICKUP_POSITION, TRIP_FIELDS
 
 FIELD_COUNT_REASON = "field_count"
 BAD_NUMBER_REASON = "bad_number"
 BAD_TIMESTAMP_REASON = "bad_timestamp"
 
-_WHOLE = r"^[+-]?0*[0-9]{1,10}\z"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHOLE = r" *[+-]?0*[0-9]{1,10} *"
+_DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
+_TEXT = r"[^\n]*"
 _DOUBLE_LIMIT = 1e16
 
-
-def _int_ok(text: Column) -> Column:
-    t = F.trim(text)
-    v = t.try_cast("long")
-    return F.coalesce(t.rlike(_WHOLE) & v.between(-(2**31), 2**31 - 1), F.lit(False))
-
-
-def _double_ok(text: Column) -> Column:
-    t = F.trim(text)
-    v = t.try_cast("double")
-    return F.coalesce(t.rlike(_DECIMAL) & (F.abs(v) < F.lit(_DOUBLE_LIMIT)), F.lit(False))
+# The shape of a valid line, one pattern per field in wire order, over the
+# fields joined by a newline (which no field of a line can contain): a single
+# regular expression instead of one per field.
+LINE_SHAPE = (
+    "^"
+    + "\n".join(
+        _TEXT if kind == "string" else (_WHOLE if kind == "int" else _DECIMAL) for _, kind in TRIP_FIELDS
+    )
+    + "\\z"
+)
 
 
-def numbers_ok(fields: Column) -> Column:
-    checks = [_int_ok(F.get(fields, i)) for i in INT_POSITIONS]
-    checks += [_double_ok(F.get(fields, i)) for i in DOUBLE_POSITIONS]
+def numbers_ok(fields: Column, typed: dict[str, Column]) -> Column:
+    """Every integer field is a whole number within 32 bits and every
+    floating-point field a finite decimal below 1e16 in magnitude."""
+    shape = F.array_join(fields, "\n").rlike(LINE_SHAPE)
+    checks = [shape]
+    for name, kind in TRIP_FIELDS:
+        if kind == "int":
+            checks.append(typed[name].isNotNull())
+        elif kind == "double":
+            checks.append(F.abs(typed[name]) < F.lit(_DOUBLE_LIMIT))
     out = checks[0]
     for c in checks[1:]:
         out = out & c
-    return out
+    return F.coalesce(out, F.lit(False))
+
 
+def reject_reason(fields: Column, typed: dict[str, Column] | None = None) -> Column:
+    """Null for a valid trip line, else the first failing rule.
 
-def reject_reason(fields: Column) -> Column:
-    """Null for a valid trip line, else the first failing rule."""
+    ``typed`` may pass the already parsed trip values (see
+    :func:`trip_values`) so that each field is cast once.
+    """
+    typed = typed or dict(trip_values(fields))
     return (
         F.when(F.size(fields) != FIELD_COUNT, F.lit(FIELD_COUNT_REASON))
-        .when(~numbers_ok(fields), F.lit(BAD_NUMBER_REASON))
+        .when(~numbers_ok(fields, typed), F.lit(BAD_NUMBER_REASON))
         .when(parse_instant(F.get(fields, PICKUP_POSITION)).isNull(), F.lit(BAD_TIMESTAMP_REASON))
     )
 

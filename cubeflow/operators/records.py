@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cubeflow.functions.text import comma_split, drop_trailing_empty, is_header, payload_lines, strip_cr
+from cubeflow.functions.text import comma_fields, is_header, payload_lines, strip_cr
 from cubeflow.functions.validation import reject_reason, trip_values
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
@@ -52,28 +52,30 @@ def computed_once(df: DataFrame, **exprs: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))
 
 
-def classify_lines(lines: DataFrame, splitter: Callable[[Column], Column] = comma_split) -> DataFrame:
+def classify_lines(lines: DataFrame, splitter: Callable[[Column], Column] = comma_fields) -> DataFrame:
     """Add ``kind`` (blank, header, data), ``field_count``, ``reason`` and the
-    17 typed trip columns.  Only data lines carry a field count and a reason;
-    typed values are meaningful for valid lines only."""
+    17 typed trip columns.  ``splitter`` turns a line into its fields with
+    trailing empty fields dropped.  Only data lines carry a field count and a
+    reason; typed values are meaningful for valid lines only.
+
+    Each stage is computed once per row (see :func:`computed_once`): the
+    split, then the typed values, then the checks that read them.
+    """
     base = lines.columns
-    staged = computed_once(lines, _raw=splitter(F.col("line")))
-    staged = computed_once(staged, _fields=drop_trailing_empty(F.col("_raw")))
+    staged = computed_once(lines, _fields=splitter(F.col("line")))
     f = F.col("_fields")
-    kind = (
-        F.when(F.col("line") == "", F.lit("blank"))
-        .when(is_header(f), F.lit("header"))
-        .otherwise(F.lit("data"))
-    )
-    is_data = F.col("line") != ""
-    derived = {
-        "kind": kind,
-        "field_count": F.when(is_data & ~is_header(f), F.size(f)),
-        "reason": F.when(is_data & ~is_header(f), reject_reason(f)),
+    typed = dict(trip_values(f))
+    staged = computed_once(staged, _header=is_header(f), **typed)
+    is_data = (F.col("line") != "") & ~F.col("_header")
+    checks = {
+        "kind": F.when(F.col("line") == "", F.lit("blank"))
+        .when(F.col("_header"), F.lit("header"))
+        .otherwise(F.lit("data")),
+        "field_count": F.when(is_data, F.size(f)),
+        "reason": F.when(is_data, reject_reason(f, {name: F.col(name) for name in typed})),
     }
-    derived.update({name: expr for name, expr in trip_values(f)})
-    out = computed_once(staged, **derived)
-    return out.select(*base, *derived.keys())
+    out = computed_once(staged, **checks)
+    return out.select(*base, *checks.keys(), *typed.keys())
 
 
 def valid_trips(classified: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cubeflow.functions.text import comma_split, csv_split, drop_trailing_empty
+from cubeflow.functions.text import comma_fields, csv_fields
 from cubeflow.functions.validation import reject_reason
 from cubeflow.operators import cubes
 from cubeflow.presets import PAYMENT_CUBE, PICKUP_TS
@@ -56,7 +56,7 @@ def csv_reference(line: str) -> list[str]:
 @given(lines)
 def test_comma_split_matches_java_semantics(spark, batch):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(batch)], "i int, line string")
-    got = {r["i"]: list(r["f"]) for r in df.select("i", drop_trailing_empty(comma_split("line")).alias("f")).collect()}
+    got = {r["i"]: list(r["f"]) for r in df.select("i", comma_fields("line").alias("f")).collect()}
     for i, x in enumerate(batch):
         assert got[i] == java_split(x), x
 
@@ -65,7 +65,7 @@ def test_comma_split_matches_java_semantics(spark, batch):
 @given(lines)
 def test_csv_split_matches_reference(spark, batch):
     df = spark.createDataFrame([(i, x) for i, x in enumerate(batch)], "i int, line string")
-    got = {r["i"]: list(r["f"]) for r in df.select("i", drop_trailing_empty(csv_split("line")).alias("f")).collect()}
+    got = {r["i"]: list(r["f"]) for r in df.select("i", csv_fields("line").alias("f")).collect()}
     for i, x in enumerate(batch):
         assert got[i] == csv_reference(x), x
 
