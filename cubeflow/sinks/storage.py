@@ -14,11 +14,13 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The shared folder for tables: ``spark.checkpoint.dir`` (or the
+    context's checkpoint folder); without one, a work folder inside the
+    session's warehouse directory, which a cluster also keeps on shared
+    storage.  No setting is changed."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their tables and checkpoints"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cubeflow_work"
     return root.rstrip("/")
 
 
