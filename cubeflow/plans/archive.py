@@ -78,16 +78,16 @@ def archive_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 def archive_restart_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips archived under several arrivals after a restart re-read the feed.
 
-    One aggregate keyed by the 17 trip columns with a single distinct count:
-    Spark shuffles once on the trip columns and removes repeated
-    ``arrival_seq`` values inside each group.
+    First one row per arrival (retried copies collapse map-side), then one
+    row per identical trip with counts that also combine map-side, so even a
+    trip repeated a huge number of times never reaches one task whole.
     """
-    archive = read_archive(spark, source_dir)
+    arrivals = dedupe(read_archive(spark, source_dir), ["arrival_seq", "batch_id", *TRIP_COLUMNS])
     return (
-        archive.groupBy(*TRIP_COLUMNS)
+        arrivals.groupBy(*TRIP_COLUMNS)
         .agg(
             F.min("arrival_seq").alias("first_arrival_seq"),
-            F.count_distinct("arrival_seq").alias("copies"),
+            F.count(F.lit(1)).alias("copies"),
             F.min("batch_id").alias("first_batch_id"),
             F.max("batch_id").alias("last_batch_id"),
         )
@@ -100,17 +100,19 @@ def compact_archive(spark: SparkSession, archive: DataFrame, table_root: str) ->
     """Rewrite the archive as one table partitioned by UTC pickup date, without
     retried duplicates; invalid pickups go to the null-date partition.
 
-    Rows are range-partitioned on (pickup_date, arrival_seq): copies of a row
-    meet in one task, so the dedupe needs no second shuffle, and every task
-    writes a contiguous slice, i.e. few files per date.  The new version is
-    published only once complete (see ``publish_version``).
+    Copies are removed first by a hash aggregate that combines them map-side
+    (a row copied many times never reaches one task whole).  The rows are then
+    range-partitioned on (pickup_date, arrival_seq), so a busy date is split
+    over many tasks and every task writes a contiguous slice: few files per
+    date.  The new version is published only once complete (see
+    ``publish_version``).
     """
     rows = archive.withColumn("pickup_date", utc_date(parse_instant("tpep_pickup_datetime")))
 
     def writer(path: str) -> None:
         (
-            rows.repartitionByRange("pickup_date", "arrival_seq")
-            .distinct()
+            rows.distinct()
+            .repartitionByRange("pickup_date", "arrival_seq")
             .write.partitionBy("pickup_date")
             .parquet(path)
         )
