@@ -544,6 +544,14 @@ SELECT pickup_ts AS tpep_pickup_datetime, payment_type, ratecodeid,
        {_mean('total_amount', 'count(*)')} AS avg_total_amount, CAST(sum(passenger_count) AS BIGINT) AS sum_passenger_count
 FROM lb WHERE file_batch = last_batch GROUP BY 1, 2, 3"""
 
+LANDING_BATCH_REPORT = f"""{LANDING_CTE},
+t AS (SELECT file_batch, path, {_typed('fields')}, {_instant('fields[2]')} AS pickup_ts FROM c WHERE kind = 'data' AND reason IS NULL)
+SELECT f.file_batch, f.path,
+       (SELECT count(*) FROM t WHERE t.path = f.path) AS rows,
+       (SELECT count(*) FROM c WHERE c.path = f.path AND kind = 'data' AND reason IS NOT NULL) AS rejects,
+       (SELECT count(DISTINCT (pickup_ts, payment_type, ratecodeid)) FROM t WHERE t.path = f.path) AS payment_cells
+FROM (SELECT DISTINCT file_batch, path FROM c) f"""
+
 # --- configuration ---------------------------------------------------------------
 
 _TRIP_LIST = "[" + ", ".join(f"'{n}'" for n, _ in TRIP_FIELDS) + "]"
@@ -630,6 +638,7 @@ def reference_sql() -> dict[str, str]:
         "landing_rejects": LANDING_REJECTS,
         "landing_file_summary": LANDING_FILE_SUMMARY,
         "landing_payment_cube_replace": LANDING_PAYMENT_CUBE_REPLACE,
+        "landing_batch_report": LANDING_BATCH_REPORT,
         "cube_specs_in_force": CUBE_SPECS_IN_FORCE,
         "lineitem_spec_cube": LINEITEM_SPEC_CUBE,
     }

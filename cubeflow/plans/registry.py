@@ -69,4 +69,5 @@ def jobs() -> dict[str, Job]:
         "landing_rejects": landing.landing_rejects,
         "landing_file_summary": landing.landing_file_summary,
         "landing_payment_cube_replace": landing.landing_payment_cube_replace,
+        "landing_batch_report": landing.landing_batch_report,
     }
