@@ -19,7 +19,7 @@ from cubeflow.operators import cubes
 from cubeflow.operators.cubes import CubeSpec
 from cubeflow.operators.upsert import latest_per_key
 from cubeflow.sinks import cube_store
-from cubeflow.sinks.tables import make_dirs, path_exists
+from cubeflow.sinks.tables import current_version, make_dirs, path_exists, publish_version
 
 
 @dataclass(frozen=True)
@@ -57,10 +57,36 @@ class PipelineTables:
 
 
 
+def compacted_root(tables: PipelineTables, spec: CubeSpec) -> str:
+    return tables.cube(spec) + "_compacted"
+
+
+def cube_partials(spark: SparkSession, tables: PipelineTables, spec: CubeSpec) -> DataFrame:
+    """Every stored partial of the cube: the compacted version, if any, plus
+    the batch partials written after the newest batch it includes."""
+    parts = cube_store.read_cube(spark, tables.cube(spec))
+    version = current_version(spark, compacted_root(tables, spec))
+    if version is None:
+        return parts
+    compacted = cube_store.read_cube(spark, version)
+    newest = compacted.agg(F.max("batch_id")).first()[0]
+    later = parts if newest is None else parts.where(F.col("batch_id") > F.lit(newest))
+    return compacted.unionByName(later)
+
+
 def read_cube(spark: SparkSession, tables: PipelineTables, spec: CubeSpec, mode: str) -> DataFrame:
     """The cube as a reader sees it after every batch so far."""
-    parts = cube_store.read_cube(spark, tables.cube(spec))
-    return cubes.finalize(cubes.merge_partials(parts, spec, mode), spec)
+    return cubes.finalize(cubes.merge_partials(cube_partials(spark, tables, spec), spec, mode), spec)
+
+
+def compact_cube_table(spark: SparkSession, tables: PipelineTables, spec: CubeSpec, mode: str) -> str:
+    """Merge the cube's stored partials into one partial per cell, keeping the
+    newest batch id of each, and publish it as the compacted version.  Batch
+    folders are left in place; readers skip those the version already holds.
+    Run it between batches or beside the stream: a batch committed later is
+    read from its own folder."""
+    merged = cubes.merge_partials(cube_partials(spark, tables, spec), spec, mode, keep_batch=True)
+    return publish_version(spark, lambda p: cube_store.write_cube(merged, p, spec), compacted_root(tables, spec))
 
 
 KEY = ["total_amount", "pickup_ts"]

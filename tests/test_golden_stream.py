@@ -128,3 +128,30 @@ def test_configured_cubes_maintained_per_batch_equal_one_shot(spark, sf001):
         got = T.read_cube(spark, tables, spec, spec.merge)
         want = cubes.finalize(cubes.build(trips, spec, spec.merge), spec)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0, spec.name
+
+
+@pytest.mark.parametrize("mode", ["replace", "accumulate"])
+def test_compacted_cube_reads_the_same(spark, mode):
+    """Compacting between batches changes nothing a reader sees."""
+    tables = T.PipelineTables(os.path.join(tempfile.mkdtemp(prefix="cubeflow-compact-"), "tables"))
+    recs = []
+    for b, lines in enumerate([BATCH0, BATCH1, BATCH2]):
+        df = spark.createDataFrame(
+            [(None, "\n".join(lines).encode(), "yellow", 0, b, dt.datetime(2016, 1, 1, 0, 1))],
+            "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+        )
+        recs.append(df)
+    process_feed_batch(recs[0], 0, tables)
+    process_feed_batch(recs[1], 1, tables)
+    T.compact_cube_table(spark, tables, PAYMENT_CUBE, mode)
+    process_feed_batch(recs[2], 2, tables)
+    # A retried batch already held by the compacted version is not counted twice.
+    process_feed_batch(recs[0], 0, tables)
+    dims = ["tpep_pickup_datetime", "payment_type", "ratecodeid"]
+    got = _cells(T.read_cube(spark, tables, PAYMENT_CUBE, mode), dims)
+    if mode == "replace":
+        assert got == {(T1, 1, 1): (60.0, 4), (T1, 2, 1): (10.0, 1), (T2, 1, 2): (60.0, 1)}
+    else:
+        assert got == {(T1, 1, 1): (30.0, 7), (T1, 2, 1): (8.0, 4), (T2, 1, 2): (60.0, 1)}
+    T.compact_cube_table(spark, tables, PAYMENT_CUBE, mode)
+    assert _cells(T.read_cube(spark, tables, PAYMENT_CUBE, mode), dims) == got
