@@ -3,6 +3,7 @@
     python -m cubeflow.streaming topic --brokers HOST:9092 --topics trips-live,trips-resend --tables ROOT
     python -m cubeflow.streaming captured --messages FOLDER --tables ROOT [--available-now]
     python -m cubeflow.streaming landing --folder FOLDER --tables ROOT [--available-now]
+    python -m cubeflow.streaming compact --tables ROOT [--specs-from DIR]
 
 ``--specs-from DIR`` keeps every cube in force in ``DIR/cube_specs.parquet``
 instead of the two preset cubes.
@@ -26,6 +27,9 @@ def main(argv: list[str] | None = None) -> None:
     captured.add_argument("--messages", required=True)
     landing = sub.add_parser("landing")
     landing.add_argument("--folder", required=True)
+    compact = sub.add_parser("compact")
+    compact.add_argument("--tables", required=True)
+    compact.add_argument("--specs-from")
     for s in (topic, captured, landing):
         s.add_argument("--tables", required=True)
         s.add_argument("--trigger", default="5 seconds")
@@ -34,6 +38,18 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--specs-from")
     args = p.parse_args(argv)
     spark = get_session("cubeflow-stream-" + args.source)
+    if args.source == "compact":
+        from cubeflow.streaming.pipeline import CUBES
+        from cubeflow.streaming.tables import PipelineTables, compact_cube_table
+
+        specs = CUBES
+        if args.specs_from:
+            from cubeflow.plans.config import specs_in_force
+
+            specs = tuple(specs_in_force(spark, args.specs_from))
+        for spec in specs:
+            print(spec.name, compact_cube_table(spark, PipelineTables(args.tables), spec, spec.merge))
+        return
 
     from cubeflow.sources.feed import kafka_stream, message_file_stream
     from cubeflow.streaming.landing import run_landing_pipeline
