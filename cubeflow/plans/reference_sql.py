@@ -634,6 +634,7 @@ def reference_sql() -> dict[str, str]:
         "pickup_window_counts": PICKUP_WINDOW_COUNTS,
         "watermarked_payment_cube": WATERMARKED_PAYMENT_CUBE,
         "payment_cube_compacted": STREAM_PAYMENT_CUBE_REPLACE,
+        "location_cube_compacted": STREAM_LOCATION_CUBE_ACCUMULATE,
         "landing_files_to_trips": LANDING_FILES_TO_TRIPS,
         "landing_rejects": LANDING_REJECTS,
         "landing_file_summary": LANDING_FILE_SUMMARY,

@@ -65,6 +65,7 @@ def jobs() -> dict[str, Job]:
         "pickup_window_counts": stream.pickup_window_counts,
         "watermarked_payment_cube": stream.watermarked_payment_cube,
         "payment_cube_compacted": stream.payment_cube_compacted,
+        "location_cube_compacted": stream.location_cube_compacted,
         "landing_files_to_trips": landing.landing_files_to_trips,
         "landing_rejects": landing.landing_rejects,
         "landing_file_summary": landing.landing_file_summary,

@@ -250,3 +250,18 @@ def payment_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
     cube_store.write_cube_batch(parts, batches, PAYMENT_CUBE)
     version = cube_store.compact_cube(spark, batches, PAYMENT_CUBE, "replace", f"{root}/compacted")
     return cubes.finalize(cube_store.read_cube(spark, version), PAYMENT_CUBE)
+
+
+def location_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The streamed location cube stored per batch, then compacted to one
+    partial per cell under the cumulative merge and read back; compaction
+    must not change what a reader of the accumulated cube sees."""
+    from cubeflow.sinks import cube_store
+    from cubeflow.sinks.storage import run_folder
+
+    root = run_folder(spark, "location_cube_compaction")
+    batches = f"{root}/batches"
+    parts = cubes.partials(streamed_trips(spark, source_dir), LOCATION_CUBE, "batch_id")
+    cube_store.write_cube_batch(parts, batches, LOCATION_CUBE)
+    version = cube_store.compact_cube(spark, batches, LOCATION_CUBE, "accumulate", f"{root}/compacted")
+    return cubes.finalize(cube_store.read_cube(spark, version), LOCATION_CUBE)
