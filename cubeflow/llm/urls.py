@@ -54,7 +54,7 @@ def _names(text: str) -> list[list[str]]:
 class NameModel:
     """Word counts of both kinds of names: the unigram model and the classes of naive Bayes."""
 
-    def __init__(self, unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES, prior: float = 0.2) -> None:
+    def __init__(self, unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES, prior: float = 0.1) -> None:
         bad, good = (Counter(w for name in _names(text) for w in name) for text in (unwanted, wanted))
         words = bad + good
         self.total = sum(words.values())
