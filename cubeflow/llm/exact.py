@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import struct
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cubeflow.llm.tables import row_numbers, stored, with_doc
+from cubeflow.llm.tables import carried, row_numbers, stored, with_doc
 
 MEMORY_BYTES = 128 << 20
 FAN_OUT = 16
@@ -153,8 +153,10 @@ def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(first, pa.int64()), pa.array(group, pa.int64())], ["first", "group"])
 
 
-def mark_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", memory: int = MEMORY_BYTES) -> DataFrame:
-    """Every row of ``docs`` (as struct ``doc``) with what its group of equal texts decides.
+def mark_exact_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", memory: int = MEMORY_BYTES, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Every row of ``docs`` (its ``columns`` as struct ``doc``) with what its group of equal texts decides.
 
     Texts are equal when they are identical without white space. Null and empty
     texts form one group. Of equal texts, the one with the most characters stays,
@@ -176,7 +178,7 @@ def mark_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     decided = rows.select("row", "group").join(chosen, "group").select(
         "row", F.col("best.id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept")
     )
-    return marked.select("doc", "row", F.col("digest").alias("text_sha256")).join(decided, "row")
+    return marked.select(carried(docs, columns), "row", F.col("digest").alias("text_sha256")).join(decided, "row")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", memory: int = MEMORY_BYTES) -> DataFrame:

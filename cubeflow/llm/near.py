@@ -14,7 +14,7 @@ blocks is a task of its own, so every pair is still compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cubeflow.llm.components import components, local_roots
 from cubeflow.llm.shingles import mix, shingle_set, word_numbers
-from cubeflow.llm.tables import row_numbers, stored, with_doc
+from cubeflow.llm.tables import carried, row_numbers, stored, with_doc
 
 BAND, BANDS = 3, 21
 REGISTERS = BAND * BANDS
@@ -182,6 +182,19 @@ def _in_blocks(frame: DataFrame, blocks: Column) -> DataFrame:
     return frame.withColumn("blocks", blocks).withColumn("block", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), number))).drop("blocks")
 
 
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row`` is not in ``wanted``.
+
+    The hashes of the wanted rows are bits of a map of fixed size (at most 2048 pieces of 4 KB),
+    so texts that a join would not match need not be shuffled for it."""
+    place = F.pmod(F.xxhash64("row"), F.lit(1 << 26))
+    piece, bit = F.floor(place / 32768), place % 32768
+    bits = wanted.select(piece.alias("piece"), bit.alias("bit")).groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    rows = rows.withColumns({"piece": piece, "bit": bit}).join(F.broadcast(bits), "piece")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).drop("piece", "bit", "bits")
+
+
 def _run_by_group(frame: DataFrame, function: Callable) -> DataFrame:
     return frame.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(function, "a long, b long")
 
@@ -194,8 +207,9 @@ def mark_near_duplicates(
     percent: int = 80,
     bucket_sets: int = BUCKET_SETS,
     family_shingles: int = FAMILY_SHINGLES,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Every row of ``docs`` (as struct ``doc``) with ``n_shingles``, the size of its set;
+    """Every row of ``docs`` (its ``columns`` as struct ``doc``) with ``n_shingles``, the size of its set;
     ``component_id``, the smallest id it reaches over links; and ``kept``, true for one row of
     each component.
 
@@ -227,7 +241,7 @@ def mark_near_duplicates(
     members = stored(sets.drop("sketch").join(maybe.unionByName(heads), F.col("key") == F.col("node")).select("key", "row", "n_shingles", family.alias("bucket")), "families")
     weights = members.groupBy("bucket").agg(F.ceil(F.sum("n_shingles") / family_shingles).alias("parts"))
     members = _in_blocks(members.join(weights, "bucket"), F.col("parts")).drop("parts", "n_shingles")
-    texts = signed.select("row", F.col(f"doc.`{text_column}`").alias("text"))
+    texts = _among(signed.select("row", F.col(f"doc.`{text_column}`").alias("text")), members.select("row"))
     links = components(_run_by_group(texts.join(members, "row").drop("row"), _join_similar_sets(shingle_words, percent)))
 
     rows = signed.select("row", "key", F.col(f"doc.`{id_column}`").alias("id")).where("key is not null")
@@ -235,10 +249,11 @@ def mark_near_duplicates(
     first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
     decided = rows.join(first, "component").select("row", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
     alone = F.col("n_shingles") == 0
-    return signed.select("doc", "row", "n_shingles").join(decided, "row", "left").select(
+    rows = signed.select(carried(docs, columns), "row", "n_shingles", F.col(f"doc.`{id_column}`").alias("id"))
+    return rows.join(decided, "row", "left").select(
         "doc",
         "n_shingles",
-        F.when(alone, F.col(f"doc.`{id_column}`")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
         (alone | F.col("kept")).alias("kept"),
     )
 

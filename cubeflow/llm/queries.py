@@ -45,7 +45,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which near duplicates each document reaches, by runs of four words."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    marked = mark_near_duplicates(docs, shingle_words=4)
+    marked = mark_near_duplicates(docs, shingle_words=4, columns=["doc_id"])
     return marked.select("doc.doc_id", "n_shingles", "component_id", F.col("doc.doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
@@ -78,7 +78,7 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each group of texts that are equal but for white space."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return mark_exact_duplicates(docs).select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return mark_exact_duplicates(docs, columns=["doc_id"]).select("doc.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

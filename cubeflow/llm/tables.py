@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -42,6 +42,12 @@ def with_doc(docs: DataFrame, more: str) -> StructType:
     return StructType([*StructType().add("doc", docs.schema).fields, *StructType.fromDDL(more).fields])
 
 
+def carried(docs: DataFrame, columns: Sequence[str] | None) -> Column:
+    """The struct ``doc`` with some columns of ``docs`` (all by default), so that joins do not
+    move texts that nobody reads."""
+    return F.struct(*[F.col(f"doc.`{c}`").alias(c) for c in columns or docs.columns]).alias("doc")
+
+
 def set_aside(docs: DataFrame, **more: Column) -> tuple[DataFrame, Column]:
     """The columns of ``docs`` under numbered names with the columns ``more`` added, and a
     struct ``doc`` that gives the input columns their own names back."""

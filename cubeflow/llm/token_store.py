@@ -1,8 +1,9 @@
 """A store of token ids: compressed blocks that any number of tasks read side by side.
 
 The store is a folder with two Parquet tables. ``blocks`` has a folder for each
-range of document ids, and a row for each block of whole documents: their ids and
-lengths in order, and the token ids coded as in :mod:`cubeflow.llm.rans`.
+range of document ids, and a row for each block of whole documents: how many token ids
+come before it in the folder, the documents' ids and lengths in order, and their token
+ids coded as in :mod:`cubeflow.llm.rans`.
 ``frequencies`` has the count of each token id, which all blocks share.
 """
 
@@ -20,18 +21,18 @@ from cubeflow.llm.encoding import encoder
 from cubeflow.llm.tables import stored
 
 BLOCK_TOKENS = 256 * 1024
-_BLOCKS = "part long, block long, doc_ids array<long>, lengths array<long>, payload binary"
+_BLOCKS = "part long, first long, doc_ids array<long>, lengths array<long>, payload binary"
 
 
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(path).ids, np.array([end_id], "<u4").tobytes()
-        number, doc_ids, texts, size, part = 0, [], [], 0, 0
+        first, doc_ids, texts, size, part = 0, [], [], 0, 0
 
         def block() -> pa.RecordBatch:
-            columns = [[part], [number], [doc_ids], [[len(t) // 4 for t in texts]], [b"".join(texts)]]
+            columns = [[part], [first], [doc_ids], [[len(t) // 4 for t in texts]], [b"".join(texts)]]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "block", "doc_ids", "lengths", "payload"])
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "first", "doc_ids", "lengths", "payload"])
 
         for batch in batches:
             for part, doc_id, text in zip(*batch.columns):
@@ -42,7 +43,7 @@ def _tokenize(path: str, end_id: int):
                 size += len(ids)
                 if size >= 4 * BLOCK_TOKENS:
                     yield block()
-                    number, doc_ids, texts, size = number + 1, [], [], 0
+                    first, doc_ids, texts, size = first + size // 4, [], [], 0
         if texts:
             yield block()
 
@@ -93,20 +94,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
 def _decode(table: rans.Frequencies):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, block, doc_ids, lengths, payload in zip(*batch.columns):
+            for before, doc_ids, lengths, payload in zip(*batch.columns):
                 ids = rans.decode(payload.as_py(), table).astype("<u4")
                 ends = np.cumsum(lengths.values.to_numpy())
                 starts = ends - lengths.values.to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([part.as_py()] * len(ends), pa.int64()),
-                        pa.array([block.as_py()] * len(ends), pa.int64()),
-                        doc_ids.values,
-                        pa.array(starts, pa.int64()),
-                        pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                    ],
-                    ["part", "block", "doc_id", "start", "ids"],
-                )
+                texts = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(starts + before.as_py()), pa.array(texts, pa.binary())], ["doc_id", "start", "ids"])
 
     return run
 
@@ -115,14 +108,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each document of a store: ``doc_id``; ``start``, the token ids of all documents before
     it; ``ids``, its own as little-endian unsigned 32-bit integers."""
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-    # One row for each block, so this order is over a small table.
-    sizes = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("size"))
-    parts = sizes.groupBy("part").agg(F.sum("size").alias("size"))
-    before_part = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    before_block = F.coalesce(F.sum("size").over(Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = sizes.select("part", "block", before_block.alias("in_part")).join(parts.select("part", before_part.alias("before")), "part")
-    texts = blocks.select("part", "block", "doc_ids", "lengths", "payload").mapInArrow(
-        _decode(_frequencies(spark, path)), "part long, block long, doc_id long, start long, ids binary"
-    )
-    start = F.col("start") + F.col("in_part") + F.col("before")
-    return texts.join(offsets, ["part", "block"]).select("doc_id", start.alias("start"), "ids")
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    parts = blocks.groupBy("part").agg(F.sum(size).alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Two numbers for each folder of the store, as many as the write had tasks.
+    offsets = F.broadcast(parts.select("part", before.alias("before")))
+    located = blocks.join(offsets, "part").select((F.col("before") + F.col("first")).alias("before"), "doc_ids", "lengths", "payload")
+    return located.mapInArrow(_decode(_frequencies(spark, path)), "doc_id long, start long, ids binary")
