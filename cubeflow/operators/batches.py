@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 def distinct_ranges(progress: DataFrame) -> DataFrame:
     """Distinct non-empty ranges; a batch replayed with the same ranges counts once.
 
-    Overlapping ranges (a damaged log) are clipped so that every offset is read
-    by the range that starts first.  The window runs per topic partition over
-    the log only, one row per batch, never over the records.
+    Where ranges overlap (a damaged log), an offset belongs to the range that
+    starts first, so a range begins where all earlier ones have ended.  The
+    window runs per topic partition over the log only, one row per batch, never
+    over the records.
     """
     ranges = (
         progress.select("topic", "partition", "batch_id", "start_offset", "end_offset")
@@ -35,9 +36,9 @@ def distinct_ranges(progress: DataFrame) -> DataFrame:
         .distinct()
     )
     w = Window.partitionBy("topic", "partition").orderBy("start_offset", "batch_id", "end_offset")
-    nxt = F.lead("start_offset").over(w)
+    read_before = F.max("end_offset").over(w.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranges.withColumn("end_offset", F.least("end_offset", F.coalesce(nxt, F.col("end_offset"))))
+        ranges.withColumn("start_offset", F.greatest("start_offset", read_before))
         .where(F.col("end_offset") > F.col("start_offset"))
     )
 

@@ -145,10 +145,8 @@ def merge_partials(
     if mode == "accumulate":
         return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols], *extra)
     if mode == "replace":
-        latest = F.max_by(F.struct(*cols), F.col(batch_column)).alias("_latest")
-        return parts.groupBy(*keys).agg(latest, *extra).select(
-            *keys, *[F.col(f"_latest.{c}").alias(c) for c in cols], *tail
-        )
+        latest = [F.max_by(c, batch_column).alias(c) for c in cols]
+        return parts.groupBy(*keys).agg(*latest, *extra).select(*keys, *cols, *tail)
     raise ValueError(f"unknown merge mode {mode!r}")
 
 

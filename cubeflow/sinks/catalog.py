@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from cubeflow.sinks.tables import make_dirs, path_exists, write_text_file
+from cubeflow.sinks.tables import make_dirs, path_exists, point_to
 
 
 def ensure_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
@@ -33,9 +33,7 @@ def new_generation(spark: SparkSession, root: str) -> str:
 
 
 def publish_generation(spark: SparkSession, root: str, gen: str) -> None:
-    write_text_file(spark, f"{root}/_CURRENT", gen)
-
-
+    point_to(spark, root, gen)
 
 
 def reset_tables(spark: SparkSession, root: str, tables: dict[str, T.StructType]) -> str:

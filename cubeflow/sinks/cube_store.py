@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubeflow.functions.timeparse import utc_date
 from cubeflow.operators.cubes import CELL_TIME, CubeSpec
@@ -41,13 +42,15 @@ def write_cube(parts: DataFrame, path: str, spec: CubeSpec) -> str:
 
 def write_cube_batch(parts: DataFrame, path: str, spec: CubeSpec) -> None:
     """Write one micro-batch's cell partials (with ``batch_id``) into the cube
-    table; a retried batch overwrites its own partitions only."""
-    laid = _laid_out(parts, spec).sortWithinPartitions(DATE_PARTITION, *spec.cluster_order())
+    table; a retried batch overwrites its own partitions only.  Rows of one
+    folder meet in one task, so each folder gets one file."""
+    laid = _laid_out(parts, spec).repartition(DATE_PARTITION, "batch_id").sortWithinPartitions(DATE_PARTITION, *spec.cluster_order())
     write_batch_partition(laid, path, [DATE_PARTITION, "batch_id"])
 
 
-def read_cube(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_cube(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A stored cube; with a ``schema``, one without rows reads as empty."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_cube_slice(spark: SparkSession, path: str, instant_micros: int) -> DataFrame:

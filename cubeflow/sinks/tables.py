@@ -65,23 +65,32 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target`` in one step, over an existing file."""
+    _, src, jvm = _hadoop_fs(spark, source)
+    dst = jvm.org.apache.hadoop.fs.Path(target)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(src, dst, options)
+
+
+def point_to(spark: SparkSession, table_root: str, version: str) -> None:
+    """Make ``version`` the current one; readers see the old pointer or the new one."""
+    draft = f"{table_root}/{POINTER}.{uuid.uuid4().hex}.tmp"
+    write_text_file(spark, draft, version)
+    replace_file(spark, draft, f"{table_root}/{POINTER}")
+
+
 def publish_version(spark: SparkSession, df_writer, table_root: str) -> str:
     """Write a new version with ``df_writer(path)`` and make it current.
 
-    The pointer is written to a temporary name and renamed over the old one;
-    the new version is complete before the pointer names it.
+    The new version is complete before the pointer names it.
     """
     version = f"{table_root}/v-{uuid.uuid4().hex}"
     df_writer(version)
-    tmp = f"{table_root}/_CURRENT.{uuid.uuid4().hex}.tmp"
-    write_text_file(spark, tmp, version)
-    fs, src, jvm = _hadoop_fs(spark, tmp)
-    dst = jvm.org.apache.hadoop.fs.Path(f"{table_root}/{POINTER}")
-    if fs.exists(dst):
-        # Hadoop's rename does not replace; renaming the old pointer aside first
-        # keeps one complete pointer visible at every moment but the swap.
-        fs.rename(dst, jvm.org.apache.hadoop.fs.Path(f"{table_root}/_CURRENT.{uuid.uuid4().hex}.old"))
-    fs.rename(src, dst)
+    point_to(spark, table_root, version)
     return version
 
 

@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--tables", required=True)
         s.add_argument("--trigger", default="5 seconds")
         s.add_argument("--available-now", action="store_true")
+    for s in (topic, captured):
         s.add_argument("--on-error", choices=["quarantine", "fail"], default="quarantine")
         s.add_argument("--specs-from")
     args = p.parse_args(argv)

@@ -24,11 +24,12 @@ from cubeflow.sinks import cube_store
 from cubeflow.sinks.tables import write_batch_partition
 from cubeflow.sources.landing import file_lines, landing_file_stream
 from cubeflow.streaming.pipeline import DEFAULT_TRIGGER
-from cubeflow.streaming.tables import PipelineTables
+from cubeflow.streaming.tables import REPORT_SCHEMA, PipelineTables, partials_schema
 
 
 def process_landing_batch(files: DataFrame, batch_id: int, tables: PipelineTables) -> dict:
     """Write one micro-batch of landing files (path, modified, content)."""
+    spark = files.sparkSession
     lines = file_lines(files).withColumn("batch_id", F.lit(batch_id).cast("long"))
     classified = classify_landing(lines).persist()
     try:
@@ -40,7 +41,17 @@ def process_landing_batch(files: DataFrame, batch_id: int, tables: PipelineTable
             write_batch_partition(trips.select("path", "line_no", "batch_id", *TRIP_COLUMNS), tables.archive, ["batch_id"])
             parts = cubes.partials(trips, PAYMENT_CUBE, "batch_id")
             cube_store.write_cube_batch(parts, tables.cube(PAYMENT_CUBE), PAYMENT_CUBE)
-        return {"batch_id": batch_id, "rows": n}
+        rejected = rejects.count()
+        cells = cube_store.read_cube(spark, tables.cube(PAYMENT_CUBE), partials_schema(spark, PAYMENT_CUBE))
+        report = {
+            "batch_id": batch_id,
+            "rows": n,
+            "rejects": rejected,
+            "payment_cells": cells.where(F.col("batch_id") == batch_id).count() if n else 0,
+            "location_cells": 0,
+        }
+        write_batch_partition(spark.createDataFrame([report], REPORT_SCHEMA), tables.reports, ["batch_id"])
+        return report
     finally:
         classified.unpersist()
 
@@ -53,6 +64,7 @@ def run_landing_pipeline(
     trigger: str = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     tables = PipelineTables(table_root)
+    tables.ensure(spark, (PAYMENT_CUBE,))
     writer = (
         landing_file_stream(spark, folder)
         .writeStream.foreachBatch(lambda df, bid: process_landing_batch(df, bid, tables))

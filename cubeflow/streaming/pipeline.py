@@ -43,12 +43,6 @@ CUBES = (PAYMENT_CUBE, LOCATION_CUBE)
 LINE_COLUMNS = ["topic", "partition", "offset", "line_no"]
 
 
-def _write_observed(df: DataFrame, path: str, partition_by: list[str]) -> int:
-    obs = Observation()
-    write_batch_partition(df.observe(obs, F.count(F.lit(1)).alias("n")), path, partition_by)
-    return int(obs.get["n"])
-
-
 class RejectedLineError(ValueError):
     """Raised under ``on_error="fail"`` when a batch holds an invalid line."""
 
@@ -131,7 +125,7 @@ def start_feed_pipeline(
     configuration table (``cubeflow.plans.config.specs_in_force``).  The checkpoint lives with the
     tables, so batch ids and outputs stay consistent across restarts.
     """
-    tables.ensure(messages.sparkSession)
+    tables.ensure(messages.sparkSession, tuple(specs))
     writer = (
         messages.writeStream.foreachBatch(
             lambda df, bid: process_feed_batch(df, bid, tables, specs=specs, on_error=on_error)

@@ -93,24 +93,24 @@ def _watermarked_cell(key, batches, state):
         return
     wm = state.getCurrentWatermarkMs()
     total = trips = passengers = 0
-    cell_ms = None
+    cell_us = None
     for pdf in batches:
-        kept = pdf[pdf["pickup_ms"] > wm] if wm > 0 else pdf
+        kept = pdf[pdf["pickup_us"] // 1000 > wm] if wm > 0 else pdf
         if len(kept):
-            cell_ms = int(kept["pickup_ms"].iloc[0])
+            cell_us = int(kept["pickup_us"].iloc[0])
             total += int(kept["total_cents"].sum())
             trips += len(kept)
             passengers += int(kept["passenger_count"].sum())
-    if cell_ms is None:
+    if cell_us is None:
         return
     if state.exists:
         t0, n0, p0 = state.get
         total, trips, passengers = total + t0, trips + n0, passengers + p0
     state.update((total, trips, passengers))
-    state.setTimeoutTimestamp(cell_ms + 1)
+    state.setTimeoutTimestamp(cell_us // 1000 + 1)
     yield pd.DataFrame(
         {
-            "pickup_ts": [pd.Timestamp(cell_ms, unit="ms", tz="UTC")],
+            "pickup_ts": [pd.Timestamp(cell_us, unit="us", tz="UTC")],
             "payment_type": [key[1]],
             "ratecodeid": [key[2]],
             "total": [total],
@@ -138,7 +138,7 @@ def start_watermarked_cube(
             PICKUP_TS,
             "payment_type",
             "ratecodeid",
-            F.unix_millis(PICKUP_TS).alias("pickup_ms"),
+            F.unix_micros(PICKUP_TS).alias("pickup_us"),
             (cents("total_amount") * 100).cast("long").alias("total_cents"),
             F.col("passenger_count").cast("long").alias("passenger_count"),
         )

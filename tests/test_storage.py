@@ -1,5 +1,7 @@
 """Where jobs put their tables: the cluster's shared folder."""
 
+import pytest
+
 from cubeflow.sinks.storage import run_folder, shared_root
 
 
@@ -12,8 +14,9 @@ class _Conf:
 
 
 class _Context:
-    def __init__(self, checkpoint):
+    def __init__(self, checkpoint, master="yarn"):
         self.checkpoint = checkpoint
+        self.master = master
 
     def getCheckpointDir(self):
         return self.checkpoint
@@ -42,6 +45,14 @@ def test_warehouse_is_the_last_resort():
     assert shared_root(s) == "hdfs:///wh/_cubeflow_work"
 
 
+def test_a_cluster_does_not_use_the_disk_of_one_machine():
+    s = _Session({"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(s)
+    s.sparkContext.master = "local[8]"
+    assert shared_root(s) == "file:/home/me/spark-warehouse/_cubeflow_work"
+
+
 def test_each_run_gets_a_new_folder():
     s = _Session({"spark.checkpoint.dir": "hdfs:///shared"})
     a, b = run_folder(s, "job"), run_folder(s, "job")
