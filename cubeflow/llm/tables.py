@@ -22,7 +22,7 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     Later steps then read files instead of computing it again, also when an
     executor is lost."""
     path = run_folder(frame.sparkSession, job)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

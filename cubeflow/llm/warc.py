@@ -1,15 +1,18 @@
 """WARC archives as a Spark data source, written and read with ``format("warc")``.
 
-A folder holds one ``.warc`` file for each task that wrote to it, and a list of the
+A folder holds one ``.warc.gz`` file for each task that wrote to it, and a list of the
 files of finished jobs; others are not read. Reading plans a partition for each file,
 parses a record's headers first and steps over its payload unless a query wants it.
+Each record is compressed alone and says in its gzip header how long it is.
 """
 
 from __future__ import annotations
 
 import io
 import json
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -48,6 +51,17 @@ def _record(values: dict[str, object]) -> bytes:
     return "\r\n".join([*lines, "", ""]).encode() + http + payload + b"\r\n\r\n"
 
 
+#: A gzip header with the extra field "sl", the compressed and plain sizes of the record.
+_MEMBER = struct.Struct("<4sIHH2sHII")
+
+
+def _compressed(record: bytes) -> bytes:
+    packer = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS)
+    data = packer.compress(record) + packer.flush()
+    head = _MEMBER.pack(b"\x1f\x8b\x08\x04", 0, 0xFF00, 12, b"sl", 8, _MEMBER.size + len(data) + 8, len(record))
+    return head + data + struct.pack("<II", zlib.crc32(record), len(record))
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     file: str
@@ -60,11 +74,11 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         files, folder = FileSystem.from_uri(self.path)
         files.create_dir(folder, recursive=True)
-        name = f"{uuid.uuid4().hex}.warc"
-        with files.open_output_stream(f"{folder}/{name}") as out:
+        name = f"{uuid.uuid4().hex}.warc.gz"
+        with files.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in iterator:
                 for values in batch.to_pylist():
-                    out.write(_record(values))
+                    out.write(_compressed(_record(values)))
         return _Written(name)
 
     def commit(self, messages: list[WriterCommitMessage | None]) -> None:
@@ -114,19 +128,23 @@ class WarcReader(DataSourceReader):
         files, _ = FileSystem.from_uri(self.path)
         rows, size = [], 0
         with files.open_input_file(partition.path) as raw, io.BufferedReader(raw, 1 << 16) as file:
-            while file.readline().startswith(b"WARC/"):
-                head = _headers(file)
-                length = int(head["content-length"])
-                end = file.tell() + length + 4
+            while member := file.read(_MEMBER.size):
+                end = file.tell() + _MEMBER.unpack(member)[6] - _MEMBER.size
+                unpacker, text = zlib.decompressobj(-zlib.MAX_WBITS), b""
+                # The record's own headers and the page's HTTP headers each end with an empty line.
+                while text.count(b"\r\n\r\n") < 2 and file.tell() < end - 8:
+                    text += unpacker.decompress(file.read(min(1024, end - 8 - file.tell())))
+                start = io.BytesIO(text)
+                start.readline()
+                head = _headers(start)
                 values = {c: head.get(name.lower()) for c, name in HEADERS.items()}
                 if all(values[c] in allowed for c, allowed in self.wanted.items()):
-                    if {"payload", "payload_bytes"} & set(self.columns):
-                        begin = file.tell()
-                        file.readline()
-                        values["payload_bytes"] = int(_headers(file)["content-length"])
-                        if "payload" in self.columns and values["record_type"] != "revisit":
-                            values["payload"] = file.read(length - (file.tell() - begin))
-                            size += len(values["payload"])
+                    start.readline()
+                    length = values["payload_bytes"] = int(_headers(start)["content-length"])
+                    if "payload" in self.columns and values["record_type"] != "revisit":
+                        rest = unpacker.decompress(file.read(end - 8 - file.tell()))
+                        values["payload"] = (text[start.tell() :] + rest)[:length]
+                        size += length
                     rows.append([values.get(c) for c in self.columns])
                 file.seek(end)
                 if size > BATCH_BYTES or len(rows) == 10_000:
@@ -140,7 +158,7 @@ class WarcReader(DataSourceReader):
         return pa.RecordBatch.from_arrays([pa.array(v, kinds.get(c, pa.string())) for c, v in zip(self.columns, zip(*rows))], self.columns)
 
 
-def _headers(file: io.BufferedReader) -> dict[str, str]:
+def _headers(file: io.BytesIO) -> dict[str, str]:
     """The lines up to the next empty one, by lower-case name."""
     found = {}
     while line := file.readline().rstrip(b"\r\n"):
