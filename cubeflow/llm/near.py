@@ -27,7 +27,9 @@ from cubeflow.llm.tables import carried, row_numbers, stored, with_doc
 
 BAND, BANDS = 3, 21
 REGISTERS = BAND * BANDS
-BASE, RATE = 1.125, 20.0
+#: So close to 1 that registers of unrelated sets agree once in some 4000 times: buckets then
+#: hold similar sets alone, however many sets there are.
+BASE, RATE = 1.001, 20.0
 #: How far below the wanted similarity an estimate may lie; about five standard errors.
 MARGIN = 0.25
 BUCKET_SETS = 4096
@@ -42,7 +44,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     for i in range(0, len(shingles), 2048):
         np.minimum(least, (shingles[i : i + 2048] * _MULTIPLIERS[:, None]).min(axis=1), out=least)
     exponential = -np.log1p(-(least.astype(np.float64) + 1) / 2.0**64.000001) / RATE
-    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
+    return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65535).astype("<u2")
 
 
 def _probability(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,7 @@ def _join_similar_sketches(similarity: float):
         for table in _groups(batches, 20_000):
             group = np.cumsum(_changes(table))
             sizes = table["n_shingles"].to_numpy().astype(np.float64)
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), "<u2").reshape(-1, REGISTERS)
             found, distance = [np.empty((2, 0), np.int64)], 1
             first = np.arange(len(group))
             while len(first := first[first + distance < len(group)]) and len(first := first[group[first] == group[first + distance]]):
@@ -229,11 +231,12 @@ def mark_near_duplicates(
         "distinct-sets",
     )
 
-    bands = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", BAND * i + 1, BAND)) for i in range(BANDS)]))
-    large = sets.select(bands.alias("bucket")).groupBy("bucket").count().where(F.col("count") > bucket_sets)
-    large = stored(large.select("bucket", F.ceil(F.col("count") / bucket_sets).alias("parts")), "large-buckets")
-    buckets = sets.select("key", "n_shingles", "sketch", bands.alias("bucket")).join(large, "bucket", "left")
-    buckets = _in_blocks(buckets, F.coalesce("parts", F.lit(1).cast("long"))).drop("parts")
+    width = 2 * BAND
+    bands = F.explode(F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", width * i + 1, width)) for i in range(BANDS)]))
+    places = sets.select("key", bands.alias("bucket"))
+    # Most buckets hold one set. Sketches are fetched only for those that others share.
+    shared = places.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / bucket_sets).alias("parts"))
+    buckets = _in_blocks(places.join(shared, "bucket"), F.col("parts")).drop("parts").join(sets.drop("row"), "key")
     maybe = components(_run_by_group(buckets, _join_similar_sketches(percent / 100 - MARGIN)))
 
     family = F.coalesce("component", "key")
