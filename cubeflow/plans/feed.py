@@ -122,41 +122,24 @@ def progress_log_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_resume_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where a stopped stream resumes on each partition and how much waits.
 
-    The last committed batch is one number read from the log (metadata); the
-    per-partition resume offsets (one row per topic partition, a bounded set)
-    are broadcast to the scan of the records.
+    A partition resumes after the last offset that any committed batch holds
+    of it. The records are read once, as distinct offsets.
     """
     progress = read_progress(spark, source_dir)
-    feed = read_feed(spark, source_dir)
-    last = progress.where(F.col("committed_at").isNotNull()).agg(F.max("batch_id").alias("l")).first()["l"]
+    committed = progress.where("committed_at is not null").select("batch_id").distinct()
+    last = committed.agg(F.max("batch_id")).first()[0]
     next_id = 0 if last is None else last + 1
     has_next = progress.where(F.col("batch_id") == next_id).limit(1).count() > 0
-    resume = (
-        progress.where(F.col("batch_id") == F.lit(last).cast("long"))
-        .groupBy("topic", "partition")
-        .agg(F.max("end_offset").alias("resume_offset"))
-    )
-    parts = feed.select("topic", "partition").distinct()
-    plan = parts.join(F.broadcast(resume), ["topic", "partition"], "left").select(
-        "topic", "partition", F.coalesce("resume_offset", F.lit(0)).cast("long").alias("resume_offset")
-    )
-    # Distinct offsets first (spread over all tasks), then a count per
-    # partition that combines map-side: no partition is sent to one task.
-    pending = (
-        feed.select("topic", "partition", "offset")
-        .join(F.broadcast(plan), ["topic", "partition"])
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .select("topic", "partition", "offset")
-        .distinct()
-        .groupBy("topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending_records"))
-    )
-    return plan.join(pending, ["topic", "partition"], "left").select(
+    resume = progress.join(committed, "batch_id", "left_semi").groupBy("topic", "partition").agg(F.max("end_offset").alias("_end"))
+    offsets = read_feed(spark, source_dir).select("topic", "partition", "offset").distinct()
+    resume_offset = F.coalesce("_end", F.lit(0).cast("long"))
+    waiting = offsets.join(resume, ["topic", "partition"], "left").groupBy("topic", "partition", resume_offset.alias("resume_offset"))
+    return waiting.agg(F.count_if(F.col("offset") >= resume_offset).alias("pending_records")).select(
         "topic",
         "partition",
         "resume_offset",
-        (F.lit(next_id) if has_next else F.lit(None)).cast("long").alias("redo_batch_id"),
-        F.coalesce("pending_records", F.lit(0)).cast("long").alias("pending_records"),
+        F.lit(next_id if has_next else None).cast("long").alias("redo_batch_id"),
+        "pending_records",
     )
 
 

@@ -382,7 +382,7 @@ WITH last AS (SELECT max(batch_id) AS l FROM stream_progress WHERE committed_at
 parts AS (SELECT DISTINCT topic, "partition" FROM feed_messages),
 resume AS (
   SELECT topic, "partition", max(end_offset) AS r FROM stream_progress
-  WHERE batch_id = (SELECT l FROM last) GROUP BY 1, 2
+  WHERE batch_id IN (SELECT batch_id FROM stream_progress WHERE committed_at IS NOT NULL) GROUP BY 1, 2
 ),
 plan AS (SELECT p.topic, p."partition", coalesce(r.r, 0) AS resume_offset FROM parts p LEFT JOIN resume r USING (topic, "partition"))
 SELECT topic, "partition", CAST(resume_offset AS BIGINT) AS resume_offset,
@@ -586,10 +586,54 @@ SELECT CAST(date_trunc('month', l_shipdate) AS DATE) AS ship_month, l_returnflag
 FROM lineitem GROUP BY 1, 2, 3"""
 
 
+_TIMED = f"""t AS (
+  SELECT *, {_instant('tpep_pickup_datetime')} AS pickup, {_instant('tpep_dropoff_datetime')} AS dropoff
+  FROM (SELECT DISTINCT * FROM trip_archive)
+)"""
+
+ARCHIVE_LATE_ARRIVALS = f"""
+WITH {_TIMED},
+b AS (SELECT batch_id, CAST(min(planned_at) AS TIMESTAMP) AS arrival FROM archive_batches GROUP BY 1),
+j AS (SELECT *, arrival - pickup > INTERVAL 24 HOURS AS late FROM t JOIN b USING (batch_id) WHERE pickup IS NOT NULL AND arrival IS NOT NULL)
+SELECT CAST(arrival AS DATE) AS arrival_date, count(*) AS trips, count(*) FILTER (late) AS late_trips,
+       CAST(coalesce(sum(CAST(total_amount AS DECIMAL(18,2))) FILTER (late), 0) AS DOUBLE) AS late_total_amount,
+       min(pickup) FILTER (late) AS oldest_late_pickup
+FROM j GROUP BY 1"""
+
+ARCHIVE_TRIP_AUDIT = f"""
+WITH {_TIMED},
+i AS (
+  SELECT arrival_seq, batch_id, vendorid, list_filter([
+    CASE WHEN dropoff IS NULL THEN 'bad_dropoff_time' END,
+    CASE WHEN pickup IS NULL THEN 'bad_pickup_time' END,
+    CASE WHEN dropoff < pickup THEN 'dropoff_before_pickup' END,
+    CASE WHEN trip_distance <= 0 THEN 'no_distance' END,
+    CASE WHEN passenger_count <= 0 THEN 'no_passengers' END,
+    CASE WHEN round(total_amount * 100) <> round(fare_amount * 100) + round(extra * 100) + round(mta_tax * 100)
+      + round(tip_amount * 100) + round(tolls_amount * 100) + round(improvement_surcharge * 100) THEN 'total_mismatch' END
+  ], lambda x: x IS NOT NULL) AS issues FROM t
+)
+SELECT * FROM i WHERE len(issues) > 0"""
+
+ZONE_FLOW_HOURLY = f"""
+WITH {_TIMED},
+s AS (
+  SELECT date_trunc('hour', pickup) AS hour_start, pulocationid AS zone_id, 1 AS d, 0 AS a FROM t WHERE pickup IS NOT NULL
+  UNION ALL SELECT date_trunc('hour', dropoff), dolocationid, 0, 1 FROM t WHERE dropoff IS NOT NULL
+),
+h AS (SELECT hour_start, zone_id, sum(d) AS departures, sum(a) AS arrivals FROM s GROUP BY 1, 2)
+SELECT *, (SELECT sum(o.arrivals - o.departures) FROM h o WHERE o.zone_id IS NOT DISTINCT FROM h.zone_id
+           AND CAST(o.hour_start AS DATE) = CAST(h.hour_start AS DATE) AND o.hour_start <= h.hour_start) AS day_balance
+FROM h"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference statement."""
     return {
         "archive_dedupe": ARCHIVE_DEDUPE,
+        "archive_late_arrivals": ARCHIVE_LATE_ARRIVALS,
+        "archive_trip_audit": ARCHIVE_TRIP_AUDIT,
+        "zone_flow_hourly": ZONE_FLOW_HOURLY,
         "archive_restart_duplicates": ARCHIVE_RESTART_DUPLICATES,
         "archive_compact_by_pickup_date": ARCHIVE_COMPACT_BY_PICKUP_DATE,
         "archive_payment_cube": ARCHIVE_PAYMENT_CUBE,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeflow.plans import archive, config, demand, events, feed, landing, maintenance, stream
+from cubeflow.plans import archive, config, demand, events, feed, landing, maintenance, stream, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,6 +35,11 @@ def jobs() -> dict[str, Job]:
         "hourly_demand_by_zone": archive.hourly_demand_by_zone,
         "zone_hourly_cube": archive.zone_hourly_cube,
         "zone_hourly_demand_forecast": demand.zone_hourly_demand_forecast,
+        "archive_late_arrivals": trips.archive_late_arrivals,
+        "archive_trip_audit": trips.archive_trip_audit,
+        "route_travel_times": trips.route_travel_times,
+        "zone_flow_hourly": trips.zone_flow_hourly,
+        "trip_fare_scores": trips.trip_fare_scores,
         "cube_tables_reset": maintenance.cube_tables_reset,
         "cube_specs_in_force": config.cube_specs_in_force,
         "spec_cubes_from_config": config.spec_cubes_from_config,
