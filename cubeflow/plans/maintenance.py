@@ -1,17 +1,21 @@
-"""Table maintenance: an explicit reset of cube and keyed tables."""
+"""Table maintenance: creation of configured cube tables, and an explicit reset of cube and keyed tables."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cubeflow.operators import cubes
+from cubeflow.operators.cubes import CubeSpec
 from cubeflow.operators.upsert import latest_per_key
 from cubeflow.plans.archive import archive_partials, read_archive, valid_pickup_rows
+from cubeflow.plans.config import specs_in_force
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS
-from cubeflow.schema import TRIP_COLUMNS
+from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cubeflow.sinks.catalog import ensure_table, new_generation, publish_generation, reset_tables
-from cubeflow.sinks.storage import run_folder
+from cubeflow.sinks.storage import run_folder, shared_root
+from cubeflow.sinks.tables import path_exists
 
 TABLES = ("cubeflow_payment_cube", "cubeflow_location_cube", "cubeflow_trip_keyed")
 
@@ -50,3 +54,40 @@ def cube_tables_reset(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, old_generation string, new_generation string, rows_before long, rows_after long"
     )
+
+
+def cube_table_schema(spec: CubeSpec) -> T.StructType:
+    """The columns of a cube's table; each one's metadata says what it is for."""
+    kinds = {f.name: f.dataType for f in TRIP_SCHEMA}
+    schema = T.StructType().add(spec.time_column, T.TimestampType(), metadata={"role": "time", "descending": False})
+    for dim in spec.dims:
+        schema.add(dim, kinds[dim], metadata={"role": "dimension", "descending": dim == spec.cluster_desc})
+    for m in spec.measures:
+        whole = m.fn == "count" or (m.fn == "sum" and kinds[m.column] == T.IntegerType())
+        schema.add(m.alias, T.LongType() if whole else T.DoubleType(), metadata={"role": "measure", "descending": False})
+    return schema
+
+
+def ensure_cube_table(spark: SparkSession, root: str, spec: CubeSpec) -> str:
+    """The folder of the cube's table under ``root``, created empty if it is missing.
+
+    A spec that changes gets a new table: rows of the old one do not fit it."""
+    path = f"{root}/{spec.name}/{hashlib.sha256(repr(spec).encode()).hexdigest()[:12]}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([], cube_table_schema(spec)).write.mode("append").parquet(path)
+    return path
+
+
+def cube_tables_ensure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the table of every configured cube if it is missing, and list the columns of all
+    as readers see them. Specs that cannot be used are logged and skipped."""
+    root = f"{shared_root(spark)}/cubeflow/configured_cubes/{hashlib.sha256(source_dir.encode()).hexdigest()[:12]}"
+    rows = []
+    for spec in specs_in_force(spark, source_dir):
+        fields = spark.read.parquet(ensure_cube_table(spark, root, spec)).schema.fields
+        for position, f in enumerate(fields, start=1):
+            kind = f.dataType.simpleString().upper()
+            rows.append((spec.name, position, f.name, kind, f.metadata["role"], f.metadata["descending"]))
+    return spark.createDataFrame(
+        rows, "spec_name string, position int, column_name string, column_type string, role string, descending boolean"
+    )

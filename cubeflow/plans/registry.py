@@ -40,6 +40,7 @@ def jobs() -> dict[str, Job]:
         "route_travel_times": trips.route_travel_times,
         "zone_flow_hourly": trips.zone_flow_hourly,
         "trip_fare_scores": trips.trip_fare_scores,
+        "cube_tables_ensure": maintenance.cube_tables_ensure,
         "cube_tables_reset": maintenance.cube_tables_reset,
         "cube_specs_in_force": config.cube_specs_in_force,
         "spec_cubes_from_config": config.spec_cubes_from_config,
