@@ -67,6 +67,12 @@ def store_archive_cube(spark: SparkSession, archive: DataFrame, spec: CubeSpec,
     return path
 
 
+def read_archive_cube(archive: DataFrame, spec: CubeSpec, path: str) -> DataFrame:
+    """The cube that :func:`store_archive_cube` wrote, also when it has no rows."""
+    schema = archive_partials(archive, spec).withColumn(cube_store.DATE_PARTITION, utc_date(CELL_TIME)).schema
+    return cube_store.read_cube(archive.sparkSession, path, schema)
+
+
 # --- deduplication and compaction -------------------------------------------
 
 
@@ -135,13 +141,13 @@ def archive_compact_by_pickup_date(spark: SparkSession, source_dir: str) -> Data
 def archive_payment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment cube rebuilt from the whole archive, stored as partials."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), PAYMENT_CUBE, "archive_payment_cube")
-    return cubes.finalize(cube_store.read_cube(spark, path), PAYMENT_CUBE)
+    return cubes.finalize(read_archive_cube(read_archive(spark, source_dir), PAYMENT_CUBE, path), PAYMENT_CUBE)
 
 
 def archive_location_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location cube rebuilt from the whole archive, stored as partials."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), LOCATION_CUBE, "archive_location_cube")
-    return cubes.finalize(cube_store.read_cube(spark, path), LOCATION_CUBE)
+    return cubes.finalize(read_archive_cube(read_archive(spark, source_dir), LOCATION_CUBE, path), LOCATION_CUBE)
 
 
 def payment_cube_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +327,7 @@ def payment_cube_daily_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily mean total and passengers per payment type for standard-rate
     trips, answered from the stored payment cube (exact: sums over counts)."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), PAYMENT_CUBE, "payment_cube")
-    daily = _daily(cube_store.read_cube(spark, path), PAYMENT_CUBE, ["payment_type"], F.col("ratecodeid") == 1)
+    daily = _daily(read_archive_cube(read_archive(spark, source_dir), PAYMENT_CUBE, path), PAYMENT_CUBE, ["payment_type"], F.col("ratecodeid") == 1)
     return daily.select(
         "pickup_date",
         "payment_type",
@@ -332,7 +338,7 @@ def payment_cube_daily_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _daily_location(spark: SparkSession, source_dir: str) -> DataFrame:
     path = store_archive_cube(spark, read_archive(spark, source_dir), LOCATION_CUBE, "location_cube")
-    daily = _daily(cube_store.read_cube(spark, path), LOCATION_CUBE, ["pulocationid"])
+    daily = _daily(read_archive_cube(read_archive(spark, source_dir), LOCATION_CUBE, path), LOCATION_CUBE, ["pulocationid"])
     return daily.select(
         "pickup_date",
         "pulocationid",
@@ -360,7 +366,7 @@ def cube_clustered_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     read with a date-partition filter and a pushed-down time filter.
     """
     path = store_archive_cube(spark, read_archive(spark, source_dir), LOCATION_CUBE, "location_cube")
-    stored = cube_store.read_cube(spark, path)
+    stored = read_archive_cube(read_archive(spark, source_dir), LOCATION_CUBE, path)
     busiest = (
         stored.groupBy(CELL_TIME)
         .agg(F.sum(ROWS).alias("_rows"))
@@ -383,7 +389,7 @@ PREVIEW_ROWS = 20
 def cube_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first twenty payment cells in key order, as printed after a write."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), PAYMENT_CUBE, "payment_cube")
-    cells = cubes.finalize(cube_store.read_cube(spark, path), PAYMENT_CUBE)
+    cells = cubes.finalize(read_archive_cube(read_archive(spark, source_dir), PAYMENT_CUBE, path), PAYMENT_CUBE)
     order = [F.col("tpep_pickup_datetime").asc(), F.col("payment_type").desc(), F.col("ratecodeid").asc()]
     first = cells.orderBy(*order).limit(PREVIEW_ROWS)
     return number_rows(first, order).select(
@@ -394,7 +400,7 @@ def cube_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand per pickup zone and hour of day, from the stored hourly zone cube."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), ZONE_HOURLY_CUBE, "zone_hourly_cube")
-    stored = cube_store.read_cube(spark, path)
+    stored = read_archive_cube(read_archive(spark, source_dir), ZONE_HOURLY_CUBE, path)
     agg = stored.groupBy("pulocationid", utc_hour(CELL_TIME).alias("hour_of_day")).agg(
         F.sum(ROWS).alias("trips"),
         F.count_distinct(utc_date(CELL_TIME)).alias("days"),
@@ -413,4 +419,4 @@ def zone_hourly_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly trips, revenue and distance per pickup zone, stored as partials;
     the small cube that hourly demand questions are answered from."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), ZONE_HOURLY_CUBE, "zone_hourly_cube")
-    return cubes.finalize(cube_store.read_cube(spark, path), ZONE_HOURLY_CUBE)
+    return cubes.finalize(read_archive_cube(read_archive(spark, source_dir), ZONE_HOURLY_CUBE, path), ZONE_HOURLY_CUBE)

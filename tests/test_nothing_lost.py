@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cubeflow.functions.money import cents
 from cubeflow.operators import cubes
 from cubeflow.operators.batches import assign_batches
+from cubeflow.plans.archive import archive_payment_cube, cube_clustered_slice, cube_preview, hourly_demand_by_zone, payment_cube_daily_query, read_archive
 from cubeflow.presets import PAYMENT_CUBE, PICKUP_TS
 from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cubeflow.sinks import cube_store
@@ -90,3 +91,10 @@ def test_watermarked_cells_keep_microseconds(spark):
     messages = spark.readStream.schema(spark.read.parquet(f"{folder}/in").schema).parquet(f"{folder}/in")
     start_watermarked_cube(messages, f"{folder}/out", f"{folder}/checkpoint", available_now=True).awaitTermination()
     assert sorted(r.trips for r in read_watermarked_cube(spark, f"{folder}/out").collect()) == [1, 1]
+
+
+def test_cube_queries_over_an_empty_archive(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="cubeflow-empty-")
+    read_archive(spark, sf001).limit(0).write.parquet(f"{folder}/trip_archive.parquet")
+    for query in (archive_payment_cube, payment_cube_daily_query, cube_preview, cube_clustered_slice, hourly_demand_by_zone):
+        assert query(spark, folder).count() == 0
