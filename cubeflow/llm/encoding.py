@@ -8,12 +8,18 @@ from array import array
 from functools import cache
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Tokenizers with byte-level or word-end vocabularies never join characters across
 # a space that follows a word, so ids of " word" hold wherever it stands. Only a
 # space inside or at the end of a longer run of white space depends on what is around.
 _DEPENDS = re.compile(r"\s (?:\s|$)|^ +$")
-MEMO_WORDS = 700_000
+# Nor do they join letters to other characters, but for apostrophes (as in "it's") and
+# marks that change a letter. Words without either fall into runs that stand alone.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile("(?:\n?[!-&(-~¡¿À-ÿ])+\n?")
+_RUNS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+")
+MEMO_WORDS = 500_000
 
 
 class Encoder:
@@ -23,24 +29,46 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.memo: dict[str, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.lower = self._encode("A") == self._encode("a")
+        self.space = " " if self._encode(" a") != self._encode("a") else ""
+        self.words: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _run(self, run: str) -> bytes:
+        """The ids of letters alone, with or without a space before them, or of other characters alone."""
+        if run not in self.runs:
+            if len(self.runs) > MEMO_WORDS:
+                self.runs.clear()
+            if run[-1].isalpha():
+                self.runs[run] = array("I", [t.id for t in self.tokenize(self.as_bytes(run)[0][0])]).tobytes()
+            else:
+                self.runs[run] = self._encode(run)
+        return self.runs[run]
+
+    def _word(self, word: str) -> bytes:
+        """The ids of a word after a space."""
+        if not _PLAIN.fullmatch(word):
+            return self._encode(" " + word)
+        first, *others = _RUNS.findall(word.lower() if self.lower else word)
+        return b"".join([self._run(self.space + first), *map(self._run, others)])
 
     def ids(self, text: str) -> bytes:
         if _DEPENDS.search(text):
-            return self._encode([text])[0]
+            return self._encode(text)
         head, *words = text.split(" ")
-        memo = self.memo
+        memo = self.words
         found = [memo.get(w) for w in words]
         if None in found:
             if len(memo) > MEMO_WORDS:
                 memo.clear()
-            new = list({w for w in words if w not in memo})
-            memo.update(zip(new, self._encode([" " + w for w in new])))
+            memo.update([(w, self._word(w)) for w in {w for w in words if w not in memo}])
             found = [memo[w] for w in words]
-        return self._encode([head])[0] + b"".join(found) if head else b"".join(found)
+        return self._encode(head) + b"".join(found) if head else b"".join(found)
 
 
 @cache

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -39,6 +40,16 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
         assert encoder.ids(text or "") == ids[:-1].tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_of_texts_of_any_characters(name):
+    encoder, rng = Encoder(file(name)), random.Random(3)
+    # Made up for the test: letters, marks, digits, apostrophes and white space in any order.
+    characters = "abAB 's\n\n  .,12e\u0301\u00e9\u00df\u00dc\u0130\u00bf\u00aa\u00b2\u00d7't re ll \t\r\u0085\u03a3\u03c3\u4e2d\ufb01-_^`~"
+    for text in ("".join(rng.choices(characters, k=rng.randint(0, 25))) for _ in range(20_000)):
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text) == np.array(whole, "<u4").tobytes(), repr(text)
+
+
 def test_rans_round_trip_and_checkpoints():
     rng = np.random.default_rng(1)
     ids = (rng.zipf(1.3, 400_000) % 50_000).astype(np.uint32)
