@@ -12,6 +12,7 @@ row-local filters and before any aggregation.
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ from cubeflow.operators.cubes import CELL_TIME, ROWS, CubeSpec, Measure
 from cubeflow.operators.ranking import number_rows, top_n_per_group
 from cubeflow.operators.records import computed_once
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS, ZONE_HOURLY_CUBE
-from cubeflow.schema import TRIP_COLUMNS
+from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cubeflow.sinks import cube_store
-from cubeflow.sinks.storage import run_folder
-from cubeflow.sinks.tables import publish_version
-from cubeflow.sources.tables import read_table
+from cubeflow.sinks.storage import run_folder, shared_root
+from cubeflow.sinks.tables import current_version, path_exists, point_to, publish_version
+from cubeflow.sources.tables import read_table, table_path
 
 ARCHIVE = "trip_archive"
 
@@ -67,10 +68,46 @@ def store_archive_cube(spark: SparkSession, archive: DataFrame, spec: CubeSpec,
     return path
 
 
-def read_archive_cube(archive: DataFrame, spec: CubeSpec, path: str) -> DataFrame:
-    """The cube that :func:`store_archive_cube` wrote, also when it has no rows."""
-    schema = archive_partials(archive, spec).withColumn(cube_store.DATE_PARTITION, utc_date(CELL_TIME)).schema
-    return cube_store.read_cube(archive.sparkSession, path, schema)
+def read_archive_cube(spark: SparkSession, spec: CubeSpec, path: str) -> DataFrame:
+    """The partials of a stored cube of the archive, also when it has no rows."""
+    trips = spark.createDataFrame([], TRIP_SCHEMA).withColumn("arrival_seq", F.lit(None).cast("long"))
+    schema = archive_partials(trips, spec).withColumn(cube_store.DATE_PARTITION, utc_date(CELL_TIME)).schema
+    return cube_store.read_cube(spark, path, schema)
+
+
+def folder_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file under ``path`` is added, removed or
+    rewritten.  Spark lists the files; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    marks = files.select(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)").alias("mark"))
+    n, total = marks.agg(F.count("mark"), F.coalesce(F.sum("mark"), F.lit(0))).first()
+    return f"{n}_{total}"
+
+
+def current_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> str:
+    """The folder of the archive's stored cube, which all questions to it share.
+
+    It is built when missing or when the archive has changed since.  While the
+    archive is away, the last version answers.
+    """
+    archive = table_path(source_dir, ARCHIVE)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()[:12]
+    root = f"{shared_root(spark)}/cubeflow/archive_cubes/{digest(archive)}/{spec.name}-{digest(repr(spec))}"
+    current = current_version(spark, root)
+    if current and not path_exists(spark, archive):
+        return current
+    state = f"{root}/{folder_state(spark, archive)}"
+    if current and current.startswith(f"{state}/"):
+        return current
+    partials = archive_partials(read_archive(spark, source_dir), spec)
+    version = publish_version(spark, lambda path: cube_store.write_cube(partials, path, spec), state)
+    point_to(spark, root, version)
+    return version
+
+
+def stored_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> DataFrame:
+    """The partials of the archive's stored cube."""
+    return read_archive_cube(spark, spec, current_cube(spark, source_dir, spec))
 
 
 # --- deduplication and compaction -------------------------------------------
@@ -141,13 +178,13 @@ def archive_compact_by_pickup_date(spark: SparkSession, source_dir: str) -> Data
 def archive_payment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment cube rebuilt from the whole archive, stored as partials."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), PAYMENT_CUBE, "archive_payment_cube")
-    return cubes.finalize(read_archive_cube(read_archive(spark, source_dir), PAYMENT_CUBE, path), PAYMENT_CUBE)
+    return cubes.finalize(read_archive_cube(spark, PAYMENT_CUBE, path), PAYMENT_CUBE)
 
 
 def archive_location_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location cube rebuilt from the whole archive, stored as partials."""
     path = store_archive_cube(spark, read_archive(spark, source_dir), LOCATION_CUBE, "archive_location_cube")
-    return cubes.finalize(read_archive_cube(read_archive(spark, source_dir), LOCATION_CUBE, path), LOCATION_CUBE)
+    return cubes.finalize(read_archive_cube(spark, LOCATION_CUBE, path), LOCATION_CUBE)
 
 
 def payment_cube_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,8 +363,7 @@ def _daily(parts: DataFrame, spec: CubeSpec, dims: list[str], where=None) -> Dat
 def payment_cube_daily_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily mean total and passengers per payment type for standard-rate
     trips, answered from the stored payment cube (exact: sums over counts)."""
-    path = store_archive_cube(spark, read_archive(spark, source_dir), PAYMENT_CUBE, "payment_cube")
-    daily = _daily(read_archive_cube(read_archive(spark, source_dir), PAYMENT_CUBE, path), PAYMENT_CUBE, ["payment_type"], F.col("ratecodeid") == 1)
+    daily = _daily(stored_cube(spark, source_dir, PAYMENT_CUBE), PAYMENT_CUBE, ["payment_type"], F.col("ratecodeid") == 1)
     return daily.select(
         "pickup_date",
         "payment_type",
@@ -337,8 +373,7 @@ def payment_cube_daily_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _daily_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    path = store_archive_cube(spark, read_archive(spark, source_dir), LOCATION_CUBE, "location_cube")
-    daily = _daily(read_archive_cube(read_archive(spark, source_dir), LOCATION_CUBE, path), LOCATION_CUBE, ["pulocationid"])
+    daily = _daily(stored_cube(spark, source_dir, LOCATION_CUBE), LOCATION_CUBE, ["pulocationid"])
     return daily.select(
         "pickup_date",
         "pulocationid",
@@ -365,8 +400,8 @@ def cube_clustered_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     The busiest time is found from the stored row counts; the slice itself is
     read with a date-partition filter and a pushed-down time filter.
     """
-    path = store_archive_cube(spark, read_archive(spark, source_dir), LOCATION_CUBE, "location_cube")
-    stored = read_archive_cube(read_archive(spark, source_dir), LOCATION_CUBE, path)
+    path = current_cube(spark, source_dir, LOCATION_CUBE)
+    stored = read_archive_cube(spark, LOCATION_CUBE, path)
     busiest = (
         stored.groupBy(CELL_TIME)
         .agg(F.sum(ROWS).alias("_rows"))
@@ -388,8 +423,7 @@ PREVIEW_ROWS = 20
 
 def cube_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first twenty payment cells in key order, as printed after a write."""
-    path = store_archive_cube(spark, read_archive(spark, source_dir), PAYMENT_CUBE, "payment_cube")
-    cells = cubes.finalize(read_archive_cube(read_archive(spark, source_dir), PAYMENT_CUBE, path), PAYMENT_CUBE)
+    cells = cubes.finalize(stored_cube(spark, source_dir, PAYMENT_CUBE), PAYMENT_CUBE)
     order = [F.col("tpep_pickup_datetime").asc(), F.col("payment_type").desc(), F.col("ratecodeid").asc()]
     first = cells.orderBy(*order).limit(PREVIEW_ROWS)
     return number_rows(first, order).select(
@@ -399,8 +433,7 @@ def cube_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand per pickup zone and hour of day, from the stored hourly zone cube."""
-    path = store_archive_cube(spark, read_archive(spark, source_dir), ZONE_HOURLY_CUBE, "zone_hourly_cube")
-    stored = read_archive_cube(read_archive(spark, source_dir), ZONE_HOURLY_CUBE, path)
+    stored = stored_cube(spark, source_dir, ZONE_HOURLY_CUBE)
     agg = stored.groupBy("pulocationid", utc_hour(CELL_TIME).alias("hour_of_day")).agg(
         F.sum(ROWS).alias("trips"),
         F.count_distinct(utc_date(CELL_TIME)).alias("days"),
@@ -418,5 +451,4 @@ def hourly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 def zone_hourly_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly trips, revenue and distance per pickup zone, stored as partials;
     the small cube that hourly demand questions are answered from."""
-    path = store_archive_cube(spark, read_archive(spark, source_dir), ZONE_HOURLY_CUBE, "zone_hourly_cube")
-    return cubes.finalize(read_archive_cube(read_archive(spark, source_dir), ZONE_HOURLY_CUBE, path), ZONE_HOURLY_CUBE)
+    return cubes.finalize(stored_cube(spark, source_dir, ZONE_HOURLY_CUBE), ZONE_HOURLY_CUBE)

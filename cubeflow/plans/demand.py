@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from cubeflow.functions.timeparse import utc_date, utc_hour
 from cubeflow.operators.cubes import CELL_TIME, ROWS
-from cubeflow.plans.archive import read_archive, store_archive_cube
+from cubeflow.plans.archive import stored_cube
 from cubeflow.presets import ZONE_HOURLY_CUBE
-from cubeflow.sinks import cube_store
 
 ALPHA = 0.8
 
@@ -54,8 +53,7 @@ def forecast(counts: DataFrame, last_day: dt.date, alpha: float = ALPHA) -> Data
 
 def zone_hourly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-day hourly demand per pickup zone, from the stored hourly cube."""
-    path = store_archive_cube(spark, read_archive(spark, source_dir), ZONE_HOURLY_CUBE, "zone_hourly_cube")
-    counts = hourly_zone_counts(cube_store.read_cube(spark, path))
+    counts = hourly_zone_counts(stored_cube(spark, source_dir, ZONE_HOURLY_CUBE))
     last = counts.agg(F.max("day").alias("d")).first()["d"]
     if last is None:
         return forecast(counts, dt.date(1970, 1, 1)).where(F.lit(False))

@@ -3,7 +3,8 @@
 For each micro-batch (``foreachBatch``):
 
 1. records are deduplicated by (topic, partition, offset), split into lines,
-   validated and typed, and the result is persisted once;
+   validated and typed, and the result is persisted once; records that an
+   earlier batch has written are left out;
 2. rejected lines go to the quarantine table (the stream never stops for a
    bad line);
 3. if the batch holds no valid row nothing else is written;
@@ -24,6 +25,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cubeflow.functions.timeparse import parse_instant
@@ -50,6 +52,34 @@ class RejectedLineError(ValueError):
 ON_ERROR = ("quarantine", "fail")
 
 
+RECORD_KEY = ["topic", "partition", "offset"]
+
+
+def without_redelivered(classified: DataFrame, batch_id: int, tables: PipelineTables) -> DataFrame:
+    """The batch's lines without records that an earlier batch has written.
+
+    The table of offsets keeps the first and last offset that each batch read of
+    a topic partition.  Only when the batch reaches back into earlier ranges are
+    the record keys of those batches read.
+    """
+    spark = classified.sparkSession
+    ranges = classified.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    write_batch_partition(ranges.withColumn("batch_id", F.lit(batch_id).cast("long")), tables.offsets, ["batch_id"])
+    kinds = T.StructType([*ranges.schema.fields, T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(kinds).parquet(tables.offsets)
+    own = log.where(F.col("batch_id") == batch_id).select("topic", "partition", F.col("first").alias("from"), F.col("last").alias("to"))
+    again = log.where(F.col("batch_id") < batch_id).join(own, ["topic", "partition"])
+    since = again.where((F.col("first") <= F.col("to")) & (F.col("last") >= F.col("from"))).agg(F.min("batch_id")).first()[0]
+    if since is None:
+        return classified
+    kinds = T.StructType([*[classified.schema[c] for c in RECORD_KEY], T.StructField("batch_id", T.LongType())])
+    written = [
+        spark.read.schema(kinds).parquet(path).where(F.col("batch_id").between(since, batch_id - 1)).select(*RECORD_KEY)
+        for path in (tables.archive, tables.rejects)
+    ]
+    return classified.join(written[0].unionByName(written[1]).distinct(), RECORD_KEY, "left_anti")
+
+
 def process_feed_batch(
     batch: DataFrame, batch_id: int, tables: PipelineTables, specs=CUBES, on_error: str = "quarantine"
 ) -> dict:
@@ -63,8 +93,9 @@ def process_feed_batch(
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     spark = batch.sparkSession
     records = distinct_records(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    classified = parse_feed(records).persist()
+    parsed = parse_feed(records).persist()
     try:
+        classified = without_redelivered(parsed, batch_id, tables)
         counts = classified.where(F.col("kind") == "data").agg(
             F.count_if(F.col("reason").isNull()).alias("rows"),
             F.count_if(F.col("reason").isNotNull()).alias("rejects"),
@@ -105,7 +136,7 @@ def process_feed_batch(
         log.info("batch %s: %s valid rows, %s rejects", batch_id, counts["rows"], counts["rejects"])
         return report
     finally:
-        classified.unpersist()
+        parsed.unpersist()
 
 
 def start_feed_pipeline(

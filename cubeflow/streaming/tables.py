@@ -51,6 +51,10 @@ class PipelineTables:
     def reports(self) -> str:
         return f"{self.root}/batch_reports"
 
+    @property
+    def offsets(self) -> str:
+        return f"{self.root}/batch_offsets"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -60,7 +64,7 @@ class PipelineTables:
 
     def ensure(self, spark: SparkSession, specs: tuple[CubeSpec, ...] = ()) -> None:
         """Create the table folders once if missing; existing rows are kept."""
-        for path in [self.archive, self.rejects, self.keyed, self.reports, *[self.cube(s) for s in specs]]:
+        for path in [self.archive, self.rejects, self.keyed, self.reports, self.offsets, *[self.cube(s) for s in specs]]:
             make_dirs(spark, path)
 
 
