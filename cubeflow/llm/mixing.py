@@ -15,6 +15,8 @@ from cubeflow.llm.tables import WHITE_SPACE, set_aside, stored
 
 #: By how much each column's shares are levelled: 1 keeps them, 0 makes all values equal.
 LEVELLING = {"source": 0.7, "lang": 0.9, "topic": 1.0}
+#: The share of all words that stays when columns are levelled.
+LEVELLED_KEEP = 0.85
 
 
 def topic_of(text: Column) -> Column:
@@ -54,18 +56,36 @@ def rake(cells: DataFrame, shares: Mapping[str, float | Mapping[str, float]], ro
     return cells.select(*shares, "tokens", "weight")
 
 
+def scale_for(cells: DataFrame, keep: float) -> float:
+    """The factor for the weights of ``cells`` with which the share ``keep`` of all tokens is drawn,
+    where no combination gives more than it has.
+
+    Each step takes the combinations that the last factor uses up as whole and shares the
+    rest among the others, so the factor only grows, and stops at the exact one.
+    """
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * scale >= F.col("tokens")
+        used, rest, total = cells.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0)), F.sum(F.when(whole, 0.0).otherwise(F.col("weight"))), F.sum("tokens")).first()
+        if not rest or (following := (keep * total - used) / rest) <= scale * (1 + 1e-9):
+            return scale
+        scale = following
+
+
 def mix_documents(
     docs: DataFrame,
     shares: Mapping[str, float | Mapping[str, float]] = LEVELLING,
     id_column: str = "doc_id",
     text_column: str = "text",
     seed: int = 17,
+    keep: float = 0.5,
 ) -> DataFrame:
     """Each row of ``docs`` (as struct ``doc``) with its ``n_tokens`` (words), ``probability``
     and whether it is ``sampled``.
 
-    The combination that has to grow most is kept whole; the others are sampled in
-    proportion. The draw depends on the id, text and ``seed`` alone, so repeated rows share
+    About the share ``keep`` of all words is sampled. Combinations too small for their
+    part of it are kept whole, and the others make up for them; so the more is kept, the
+    closer the shares stay to those of ``docs``. The draw depends on the id, text and ``seed`` alone, so repeated rows share
     it. A null value is a value of its own; a column that ``docs`` lacks counts as null,
     but ``topic`` is then taken from the text.
     """
@@ -78,13 +98,13 @@ def mix_documents(
         **{c: F.coalesce(v, F.lit("\0")) for c, v in columns.items()},
     )
     cells = frame.groupBy(*shares).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    cells = stored(rake(cells, shares).select(*shares, (F.col("weight") / F.col("tokens")).alias("rate")), "mixing-rates")
-    most = cells.agg(F.max("rate")).first()[0] or 1.0
-    frame = frame.join(cells, list(shares), "left")
-    probability = F.coalesce(F.col("rate") / F.lit(most), F.lit(0.0))
+    cells = stored(rake(cells, shares), "mixing-weights")
+    rate = F.least(F.col("weight") * scale_for(cells, keep) / F.col("tokens"), F.lit(1.0))
+    frame = frame.join(cells.select(*shares, rate.alias("rate")), list(shares), "left")
+    probability = F.coalesce("rate", F.lit(0.0))
     return frame.select(doc, "n_tokens", *[F.nullif(F.col(c), F.lit("\0")).alias(c) for c in shares], probability.alias("probability"), (F.col("draw") < probability).alias("sampled"))
 
 
-def sample_mixture(docs: DataFrame, shares: Mapping[str, float | Mapping[str, float]] = LEVELLING, seed: int = 17) -> DataFrame:
+def sample_mixture(docs: DataFrame, shares: Mapping[str, float | Mapping[str, float]] = LEVELLING, seed: int = 17, keep: float = LEVELLED_KEEP) -> DataFrame:
     """The sampled documents, with the columns of ``docs``."""
-    return mix_documents(docs, shares, seed=seed).where("sampled").select("doc.*")
+    return mix_documents(docs, shares, seed=seed, keep=keep).where("sampled").select("doc.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cubeflow.llm.counts import count_tokens
 from cubeflow.llm.exact import mark_exact_duplicates
 from cubeflow.llm.html_text import extract_text
-from cubeflow.llm.mixing import mix_documents
+from cubeflow.llm.mixing import LEVELLED_KEEP, mix_documents
 from cubeflow.llm.near import mark_near_duplicates
 from cubeflow.llm.packing import pack_documents
 from cubeflow.llm.quality import judge_quality
@@ -108,4 +108,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is drawn for the target mixture, and whether it was."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    return mix_documents(docs).select("doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    return mix_documents(docs, keep=LEVELLED_KEEP).select("doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")

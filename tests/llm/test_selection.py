@@ -59,6 +59,16 @@ def test_mixture_reaches_its_shares(spark):
     assert sample_mixture(frame.limit(0)).count() == 0 and sample_mixture(frame).columns == frame.columns
 
 
+def test_small_sources_do_not_shrink_the_others(spark):
+    rows = [(i, "a b c d " * 5, "en", ["web", "books"][i % 4 == 0], 0, "w") for i in range(2000)]
+    tail = [(-i, "one short note", "en", f"s{i}", 0, "w") for i in range(1, 40)] + [(-40, "one", None, None, 0, "w")]
+    for more in ([], tail):
+        mixed = mix_documents(spark.createDataFrame(rows + more, SCHEMA), keep=0.8).cache()
+        kept, total = mixed.agg(F.sum(F.col("probability") * F.col("n_tokens")), F.sum("n_tokens")).first()
+        assert abs(kept / total - 0.8) < 1e-6
+        assert mixed.where("source like 's%' or source is null").agg(F.min("probability")).first()[0] in (None, 1.0)
+
+
 def test_pipeline_over_odd_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
