@@ -18,24 +18,39 @@ BOILERPLATE = (
     r"enable javascript|sign up for our newsletter|click here to|skip to (main )?content|share on (facebook|twitter))\b"
 )
 WINDOW = 5
+#: Words of a line among which distinct ones are counted: in longer stretches, prose repeats more.
+STRETCH = 100
 
 
-def line_fails(line: Column, max_symbols: float = 0.03, max_marks: float = 0.1, min_distinct: float = 0.2) -> Column:
-    """Whether a line is something other than prose.
+def line_fails(line: Column, max_symbols: float = 0.03, max_marks: float = 0.1, min_distinct: float = 0.2, entry_words: int = 8, phrase_words: int = 20) -> Column:
+    """Whether a line is something other than prose. A line can be a whole text, so each
+    rule is relative to its length.
 
     Punctuation: over ``max_symbols`` of its characters are symbols, or over
-    ``max_marks`` are exclamation or question marks. Navigation: entries divided by
-    bars or arrows. Boilerplate: a phrase of :data:`BOILERPLATE`, or, in a line of
-    20 words or more, less than ``min_distinct`` of the words are distinct.
+    ``max_marks`` are exclamation or question marks. Navigation: three or more bars or
+    arrows, one for every ``entry_words`` words. Boilerplate: a phrase of
+    :data:`BOILERPLATE` for every ``phrase_words`` words, or, in a line of 20 words or
+    more, less than ``min_distinct`` of the words in stretches of :data:`STRETCH` are distinct.
     """
     size = F.length(line)
-    words = F.split(line, WHITE_SPACE + "+")
+
+    def fails_by_words(words: Column) -> Column:
+        n = F.size(words)
+        bars = F.regexp_count(line, F.lit(r" [|»›·•] "))
+        # The last stretch ends with the line and may overlap the one before.
+        starts = F.transform(F.sequence(F.lit(0), n - 1, F.lit(STRETCH)), lambda i: F.greatest(F.least(i, n - STRETCH), F.lit(0)) + 1)
+        distinct = F.aggregate(starts, F.lit(0), lambda total, i: total + F.size(F.array_distinct(F.slice(words, i, STRETCH))))
+        return (
+            ((bars >= 3) & (bars * entry_words >= n))
+            | (F.regexp_count(line, F.lit(BOILERPLATE)) * phrase_words >= F.greatest(n, F.lit(1)))
+            | ((n >= 20) & (distinct < min_distinct * F.least(n, F.lit(STRETCH)) * F.ceil(n / STRETCH)))
+        )
+
     return (
         (F.regexp_count(line, F.lit(SYMBOLS)) > max_symbols * size)
         | (F.regexp_count(line, F.lit("[!?]")) > max_marks * size)
-        | (F.regexp_count(line, F.lit(r" [|»›·•] ")) >= 3)
-        | line.rlike(BOILERPLATE)
-        | ((F.size(words) >= 20) & (F.size(F.array_distinct(words)) < min_distinct * F.size(words)))
+        # An array of one, so that the line is split once.
+        | F.exists(F.array(F.split(line, WHITE_SPACE + "+")), fails_by_words)
     )
 
 

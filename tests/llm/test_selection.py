@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -39,6 +40,17 @@ def test_lines_go_before_documents(spark):
     assert clean_documents(frame.limit(0)).count() == 0
 
 
+def test_long_articles_of_one_line_stay(spark):
+    draw = random.Random(5)
+    article = lambda n: " ".join(f"word{draw.randrange(600)}" for _ in range(n))
+    long = article(6000)
+    assert len(set(long.split())) < 0.2 * 6000
+    good = [long, f"{article(200)} privacy policy {article(200)}", " • ".join(article(60) for _ in range(5))]
+    bad = ["spam and eggs " * 400, " | ".join(article(2) for _ in range(300)), "Read our privacy policy and our terms of use before you go on to this site"]
+    frame = spark.createDataFrame([(i, t, None, None, 0, "w") for i, t in enumerate(good + bad)], SCHEMA)
+    assert {r.doc_id: r.text for r in clean_documents(frame).collect()} == dict(enumerate(good))
+
+
 def test_labelled_documents(spark, sf01):
     judged = quality_verdicts(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("not base_failed")
     kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
