@@ -29,4 +29,11 @@ LABELLED_PAGES = [
     <td data-main>06:12</table><p data-main><a href=/w>Tide tables of the whole coast</a></article><div class=newsletter>Get our letter
     every week, free of charge and without any advertising.</div><div class=disqus-thread><p>I do not agree with this at all, the moon has
     nothing to do with it.</div></body>""",
+    """<head><title>Harbour</title><meta charset=utf-8><body class="page has-sidebar"><div class="site with-header"><div class=widget><article>
+    <h1 data-main>The old harbour</h1><p data-main>Ships have not called here since the sand closed the channel, but the warehouses still stand.
+    <p data-main>Some are homes now.</article></div><div class=sidebar><p>Sign up today and get the best of our stories in your mail
+    each week.</div></div><div class=site-footer>All rights reserved.</div></body>""",
+    """<head><title>Bees</title><div class="layout has-social-header"><main><h1 data-main>Keeping bees</h1><p data-main>A hive needs sun in
+    the morning, shade at noon, and water that is not too far away.<p data-main>Start in spring.</main><div class=comments-area><article
+    class=comment-body><p>We have had two hives in our garden for years and never been stung.</article></div></div>""",
 ]

@@ -24,12 +24,16 @@ from cubeflow.llm.tables import with_doc
 HIDDEN = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "select", "option", "button", "textarea"}
 #: Elements that frame a page's text.
 FRAME = {"nav", "footer", "aside", "form", "menu", "dialog"}
-#: Words in class, id and role that mark such frames.
+#: Elements that may stand in a page's head; any other one starts its body.
+HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
+#: Names in class, id and role that mark such frames.
 FRAME_WORDS = set(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus footer header masthead
     menu modal nav navbar navigation newsletter notice pagination popup promo recommended related reply replies respond share sharing
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: What such names are combined with. "site-footer" is a footer, but "has-sidebar" is a page with one.
+FRAME_PARTS = set("area bar block body bottom box button buttons container form inner links list main notice page posts primary secondary section site thread top wrapper".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where another one of their kind, or their parent, starts or ends.
@@ -38,6 +42,11 @@ _WORDS = re.compile(r"[a-z]+")
 _UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 
+def names_frame(names: str) -> bool:
+    """Whether one of the names, divided by white space, is that of a frame as a whole."""
+    return any((words := set(_WORDS.findall(name))) & FRAME_WORDS and words <= FRAME_WORDS | FRAME_PARTS for name in names.lower().split())
+
+
 class BlockParser(HTMLParser):
     """Collects ``blocks``: text, words, words in links, inside a frame, inside an article, labelled."""
 
@@ -55,7 +64,14 @@ class BlockParser(HTMLParser):
             self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), frame, article, label))
         self.text, self.link_words = [], 0
 
+    def end_head(self) -> None:
+        """Pages may leave out the end tag of their head."""
+        if self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self.end_head()
         if tag == "a":
             self.links += 1
         if tag in INLINE:
@@ -71,8 +87,12 @@ class BlockParser(HTMLParser):
             self.open.pop()
         _, hidden, frame, article, label = self.open[-1]
         names = dict(attrs)
-        words = set(_WORDS.findall(" ".join(names.get(k) or "" for k in ("class", "id", "role")).lower()))
-        frame = frame or tag in FRAME or tag == "header" and not article or tag not in ("body", "html", "article", "main") and bool(words & FRAME_WORDS)
+        named = names_frame(" ".join(names.get(k) or "" for k in ("class", "id", "role")))
+        if tag == "main" or tag == "article" and not any(x[0] in ("article", "aside", "footer", "nav") for x in self.open):
+            # What it stands in was a wrapper of the page; but comments can be articles too.
+            frame = tag == "article" and named
+        else:
+            frame = frame or tag in FRAME or tag == "header" and not article or tag not in ("body", "html", "article") and named
         article = article or tag in ("article", "main")
         self.open.append((tag, hidden or tag in HIDDEN, frame, article, label or "data-main" in names))
 
@@ -88,6 +108,8 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.open[-1][1]:
             self.text.append(data)
             if self.links:

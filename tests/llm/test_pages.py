@@ -20,6 +20,23 @@ def test_article_text(spark):
     assert extract_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_wrappers_and_open_heads_do_not_hide_articles(spark):
+    text = "The ferry crosses the bay twice a day, and in summer it also calls at the island."
+    article = f"<article><h1>Ferry</h1><p>{text}</article>"
+    pages = [
+        f'<body><div class="site has-sidebar">{article}</div>',
+        f"<body><div class=widget>{article}</div>",
+        f"<form class=header><main><p>{text}</main></form>",
+        f"<html><head><title>T</title><body>{article}</body>",
+        f"<head><title>T</title>{article}",
+        f'<body><div class="has-social-header"><p>{text}</div>',
+        f"<body>{article}<aside><article><p>{text}</article></aside><div class=comments><article class=comment><p>{text}</article></div>",
+    ]
+    found = extract_text(spark.createDataFrame([(i, "u", p, "") for i, p in enumerate(pages)], SCHEMA)).collect()
+    full = f"Ferry\n{text}"
+    assert {r.doc.page_id: r.text for r in found} == dict(enumerate([full, full, text, full, full, text, full]))
+
+
 def test_tree_is_right_on_pages_it_has_not_seen(spark):
     right = total = 0
     for i, page in enumerate(LABELLED_PAGES):
