@@ -1,7 +1,7 @@
 """Landing folders of trip CSV files.
 
-A file is read whole and split into physical lines so that line numbers and
-carriage returns survive (Spark's line reader would drop both).  Files are
+Files are split over tasks at newlines only, so carriage returns survive, and
+lines are numbered from the line counts of a file's splits.  Files are
 processed one per micro-batch, oldest modification time first; Spark's file
 source remembers the files it has read in the checkpoint, so each file is read
 once, also across restarts.  The schema is fixed; nothing is inferred from the
@@ -10,24 +10,30 @@ header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """(path, modified, content) -> (path, modified, line_no, line) with 1-based
-    line numbers; an empty last line after the final newline is not a line."""
-    body = F.regexp_replace("content", r"\n\z", "")
-    return files.select(
-        "path", "modified", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
-    ).select("path", "modified", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+def file_lines(lines: DataFrame) -> DataFrame:
+    """(path, modified, split_start, line) as read -> (path, modified, line_no, line) with
+    1-based line numbers; an empty last line after the final newline is not a line.
+
+    A task reads a split's lines in order, so only the counts of earlier splits are
+    missing: one row per split, never the lines."""
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    splits = placed.groupBy("path", "split_start").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = F.sum("_lines").over(Window.partitionBy("path").orderBy("split_start")) - F.col("_lines")
+    offsets = splits.select("path", "split_start", (earlier + 1 - F.col("_first")).alias("_offset"))
+    return placed.join(F.broadcast(offsets), ["path", "split_start"]).select(
+        "path", "modified", (F.col("_at") + F.col("_offset")).cast("int").alias("line_no"), "line"
+    )
 
 
 def landing_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of (path, modified, content), one row per new file."""
+    """Streaming DataFrame of (path, modified, split_start, line), one row per line of new files."""
     raw = (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("lineSep", "\n")
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
@@ -36,5 +42,6 @@ def landing_file_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("value").alias("content"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )

@@ -1,8 +1,8 @@
 """The landing-folder pipeline: trip CSV files, one file per micro-batch.
 
-Each batch reads one new file whole (Spark's file source keeps the list of
-files already read in the checkpoint, so a file is read once, also across
-restarts), splits it into lines with their numbers, validates the
+Each batch reads the lines of one new file (Spark's file source keeps the list
+of files already read in the checkpoint, so a file is read once, also across
+restarts), numbers them, validates the
 quote-aware fields against a fixed schema, quarantines rejected lines with
 path, line number and reason, appends valid rows to the archive, and writes
 the batch's payment-cube cells, which overwrite stored cells of older files.
@@ -27,10 +27,10 @@ from cubeflow.streaming.pipeline import DEFAULT_TRIGGER
 from cubeflow.streaming.tables import REPORT_SCHEMA, PipelineTables, partials_schema
 
 
-def process_landing_batch(files: DataFrame, batch_id: int, tables: PipelineTables) -> dict:
-    """Write one micro-batch of landing files (path, modified, content)."""
-    spark = files.sparkSession
-    lines = file_lines(files).withColumn("batch_id", F.lit(batch_id).cast("long"))
+def process_landing_batch(read: DataFrame, batch_id: int, tables: PipelineTables) -> dict:
+    """Write one micro-batch of landing files, as :func:`landing_file_stream` reads them."""
+    spark = read.sparkSession
+    lines = file_lines(read).withColumn("batch_id", F.lit(batch_id).cast("long"))
     classified = classify_landing(lines).persist()
     try:
         rejects = rejected_lines(classified).select("path", "line_no", "batch_id", "line", "reason")
