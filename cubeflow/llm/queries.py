@@ -19,7 +19,7 @@ from cubeflow.llm.packing import pack_documents
 from cubeflow.llm.quality import judge_quality
 from cubeflow.llm.tables import read_table
 from cubeflow.llm.token_store import read_tokens, write_tokens
-from cubeflow.llm.urls import Rule, judge_urls
+from cubeflow.llm.urls import NameModel, Rule, common_words, judge_urls
 from cubeflow.llm.warc import archive_pages, use_warc
 from cubeflow.sinks.storage import run_folder
 
@@ -95,7 +95,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the site of each page may be used."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).select("doc.page_id", "host", "path", "rule", "verdict")
+    model = NameModel(corpus=common_words(read_table(spark, folder, "documents")))
+    return judge_urls(pages, URL_RULES, model=model).select("doc.page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

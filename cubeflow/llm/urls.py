@@ -1,14 +1,15 @@
 """Judges URLs: by rules first, then by the words that their hosts and paths are made of.
 
 Host names run words together. A unigram model splits them again with the Viterbi
-algorithm, and multinomial naive Bayes weighs the words found.
+algorithm, with word counts of the texts at hand, and multinomial naive Bayes weighs
+the words found.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from math import log
 from typing import NamedTuple
@@ -21,22 +22,50 @@ from cubeflow.llm.tables import set_aside
 
 #: Names of sites that training data should not come from, split into words.
 UNWANTED_NAMES = """
-cheap pills, online pharmacy, buy viagra, cialis discount, diet pills, weight loss pills, casino win, online casino,
-casino bonus, free casino, free bets, sports betting, best bets, poker bonus, slots jackpot, lottery winner, adult video,
-adult dating, adult x, porn tube, free porn, xxx video, sex cams, hot escort, nude girls, spam farm, link farm,
-payday loans, fast loans, instant loan, replica watches, fake watches, cracked software, warez download, torrent crack,
-serial keygen, ads track, ad tracker, click ads, popup ads, free followers, buy followers, crypto giveaway,
-free crypto bonus, get rich quick, essay writing cheap
+online pharmacy, discount pharmacy, buy viagra, generic viagra, cialis discount, diet pills, weight loss pills, sleeping pills online,
+cheap meds, cheap steroids, buy steroids, no prescription meds, miracle diet, lose weight fast, male enhancement, herbal enhancement pills,
+online casino, casino bonus, casino slots, vegas casino, live casino, mobile casino games, casino royal bonus, gambling online,
+gambling bonus, gamble now, gamblers paradise, sports betting, betting odds, betting tips, best bets, bet and win, live bet, bet bonus,
+poker bonus, online poker, poker room, strip poker, slots jackpot, free slots, mega jackpot, jackpot winner, lottery winner, win lottery,
+win big money, win free prizes, win iphone, roulette bonus, blackjack online, bingo bonus, bookmaker odds, wager online,
+adult video, adult dating, adult movies, adult chat, adult toys, adult cams, porn tube, free porn, porn videos, porn stars, porno movies,
+xxx video, xxx movies, xxx tube, sex cams, sex chat, sex videos, free sex, sex dating, sexy girls, hot girls, hot babes, hot escort,
+escort service, escort girls, nude girls, nude pics, naked girls, naked celebs, erotic stories, erotic massage, fetish videos, webcam girls,
+hookup tonight, milf tube, hentai tube, link farm, link spam, spam mailer, spam tools, spam bot, content farm, click farm, bulk mailer,
+backlinks cheap, buy backlinks, seo backlinks, payday loans, payday advance, fast loans, instant loan, instant cash, quick cash loan,
+bad credit loans, cheap loans, easy money, earn money fast, make money online, get rich quick, millionaire secret, forex profit,
+forex signals, binary options profit, crypto giveaway, free crypto bonus, bitcoin doubler, bitcoin profit, free bitcoin, replica watches,
+replica handbags, fake watches, fake passport, fake id, fake diploma, cheap replica, cheap rolex, cheap jerseys, cracked software,
+crack download, warez download, warez forum, torrent crack, pirate torrent, torrent movies free, serial keygen, keygen free, free hacks,
+hack tool, password hack, cheat codes hack, free download manager crack, ads server, ads network, ads click, ad tracker, ad server, ad click,
+click ads, click tracker, pixel tracker, popup ads, banner ads, traffic exchange, affiliate clicks, free followers, buy followers,
+buy likes, free likes, free gift cards, gift card generator, free coupons, free trial offer, hot deals now, cheap deals, discount outlet,
+essay writing cheap, buy essay, virus scan free alert, prize winner, claim prize
 """
 #: Names of sites that are fine, split the same way.
 WANTED_NAMES = """
-daily news, city news, science journal, history museum, public library, city library, weather report, travel guide,
-cooking recipes, garden guide, open source software, software docs, developer blog, my blog, photo blog, music school,
-high school, state university, university press, medical journal, health service, sports club, football club,
-book review, film review, free software, free library, video archive, online course, online dictionary, local history,
-family tree, car repair, home repair, farm shop, organic farm, wild birds, space agency, world atlas, world news,
-language school, law review, art gallery, theatre company, radio station, train times, bus times, bank holidays
+daily news, city news, world news, evening news, science news, news archive, local newspaper, morning post, weekly times, science journal,
+medical journal, law journal, history journal, law review, history museum, art museum, museum of science, public library, city library,
+digital library, free library, library archive, weather report, weather forecast, mountain weather, travel guide, city guide, garden guide,
+travel blog, travel stories, cooking recipes, family recipes, bread recipes, baking blog, kitchen stories, open source software,
+free software, software docs, software engineering, code docs, developer blog, developer forum, python code, data science, computer science,
+machine learning, my blog, photo blog, tech blog, book blog, photo gallery, art gallery, modern art, music school, high school, primary school,
+language school, school of music, state university, city university, university press, college of art, research institute, physics institute,
+space agency, space science, health service, public health, mental health, health research, children hospital, city hospital, medical centre,
+sports club, football club, tennis club, chess club, running club, sports news, football news, cycling routes, book review, film review,
+film festival, music festival, music archive, video archive, video lectures, online course, online dictionary, online encyclopedia,
+language learning, learn english, english grammar, local history, family history, family tree, military history, car repair, home repair,
+bike repair, car club, classic cars, farm shop, organic farm, dairy farm, family farm, wind farm, farm animals, wild birds, bird watching,
+animal rescue, national park, nature reserve, river trust, forest trail, hiking trails, world atlas, world map, street map, theatre company,
+opera house, community theatre, radio station, public radio, train times, bus times, railway track, track and field, bank holidays, savings bank,
+credit union, city council, town hall, parish church, church history, government statistics, national statistics, national archive, tax office,
+court records, human rights, legal advice, consumer advice, parents advice, gardening tips, home garden, flower shop, coffee house, tea house,
+village bakery, mountain hotel, lake district, adult education, adult learning, women writers, short stories, poetry corner, free speech,
+maths games, board games, card games, puzzle page, knitting patterns, wood working, architecture review, engineering journal, energy agency,
+environment news, climate research, ocean science, earth observatory, star charts, contact page, about us, press office, annual report
 """
+#: Inflected forms of a word count as one if they start with the same letters, so many at most.
+STEM = 5
 
 
 class Rule(NamedTuple):
@@ -51,17 +80,33 @@ def _names(text: str) -> list[list[str]]:
     return [name.split() for name in text.replace("\n", " ").split(",")]
 
 
-class NameModel:
-    """Word counts of both kinds of names: the unigram model and the classes of naive Bayes."""
+def common_words(docs: DataFrame, text_column: str = "text", limit: int = 20_000) -> dict[str, int]:
+    """How often the most frequent words of all texts occur: ``limit`` at most, so that every
+    task can hold them. Words with letters that host names lack are left out."""
+    words = docs.select(F.explode(F.split(F.lower(text_column), r"[^\p{L}]+")).alias("word")).where(F.col("word").rlike("^[a-z]{2,24}$"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    return {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()}
+
 
-    def __init__(self, unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES, prior: float = 0.1) -> None:
-        bad, good = (Counter(w for name in _names(text) for w in name) for text in (unwanted, wanted))
-        words = bad + good
+class NameModel:
+    """A unigram model of the words in ``corpus`` (with their counts) and in both kinds of
+    names, and the classes of naive Bayes, which only the names teach."""
+
+    def __init__(self, unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES, prior: float = 0.2, corpus: Mapping[str, int] | None = None) -> None:
+        listed = [Counter(w for name in _names(text) for w in name) for text in (unwanted, wanted)]
+        names = listed[0] + listed[1]
+        # Together, the names weigh at least a hundredth of the corpus: few texts speak of casinos.
+        weight = max(1.0, sum((corpus or {}).values()) / 100 / sum(names.values()))
+        words = Counter(corpus or {})
+        for word, n in names.items():
+            words[word] += n * weight
         self.total = sum(words.values())
         self.cost = {w: -log(n / self.total) for w, n in words.items()}
         self.longest = max(map(len, words))
-        seen = lambda counts, w: log((counts[w] + 0.5) / (sum(counts.values()) + 0.5 * len(words)))
-        self.evidence = {w: seen(bad, w) - seen(good, w) for w in words}
+        bad, good = (Counter(w[:STEM] for w in counts.elements()) for counts in listed)
+        stems = bad | good
+        seen = lambda counts, w: log((counts[w] + 0.5) / (sum(counts.values()) + 0.5 * len(stems)))
+        self.evidence = {w: seen(bad, w) - seen(good, w) for w in stems}
         self.prior = log(prior / (1 - prior))
 
     def split(self, name: str) -> list[str]:
@@ -82,12 +127,15 @@ class NameModel:
         return words[::-1]
 
     def score(self, host: str, path: str) -> float:
-        """Log odds that the site is unwanted. A part counts if known words make up most of it."""
+        """Log odds that the site is unwanted. A part counts if known words make up most of it;
+        words of the corpus that no listed name has speak for neither side. A path says less
+        about a site than its name, so its words weigh half."""
         total = self.prior
-        for part in re.findall("[a-z]+", f"{host} {path.lower()}"):
-            known = [w for w in self.split(part) if w in self.evidence]
-            if 10 * sum(map(len, known)) >= 8 * len(part):
-                total += sum(self.evidence[w] for w in known)
+        for text, weight in ((host, 1.0), (path.lower(), 0.5)):
+            for part in re.findall("[a-z]+", text):
+                known = [w for w in self.split(part) if w in self.cost]
+                if 10 * sum(map(len, known)) >= 8 * len(part):
+                    total += weight * sum(self.evidence.get(w[:STEM], 0.0) for w in known)
         return total
 
 

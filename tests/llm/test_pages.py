@@ -2,7 +2,7 @@ import hashlib
 
 from cubeflow.llm.html_examples import LABELLED_PAGES
 from cubeflow.llm.html_text import blocks_of, extract_text, features, is_main, train_tree
-from cubeflow.llm.urls import NameModel, Rule, judge_urls
+from cubeflow.llm.urls import UNWANTED_NAMES, WANTED_NAMES, NameModel, Rule, common_words, judge_urls
 from cubeflow.llm.warc import archive_pages, use_warc
 from cubeflow.sinks.storage import run_folder
 
@@ -68,6 +68,20 @@ def test_names_are_split_into_words():
     assert model.score("dailynews.com", "/") < 0 < model.score("freecasinobonus.com", "/") and model.score("qzxvk.com", "/ads1") < 0
 
 
+def test_names_that_are_not_listed(spark):
+    # Names made up for the test; the listed ones do not have them.
+    unwanted = "gambling-den hotgamblers casinoplanet bestpokersites nakedbabes pornworld cheapviagra fastpaydaycash bitcoinjackpot replicarolex freekeygens spammerstools".split()
+    wanted = "gardenersworld citymuseums weatherstation historyteachers riverwalks birdatlas schoolmeals villagenews mathsteacher poetryfestival farmersmarket essexlibraries".split()
+    listed = {"".join(name.split()) for name in (UNWANTED_NAMES + "," + WANTED_NAMES).split(",")}
+    assert not listed & {n.replace("-", "") for n in unwanted + wanted}
+    text = "The gamblers left the den. World station teachers, walks and meals: gardeners, farmers market, planet sites caf\u00e9 essex"
+    corpus = common_words(spark.createDataFrame([(text,), (None,), ("the",)], "text string"))
+    assert corpus["the"] == 3 and "caf" not in corpus and len(common_words(spark.createDataFrame([(text,)], "text string"), limit=4)) == 4
+    model = NameModel(corpus=corpus)
+    right = [model.score(f"{n}.com", "/") > 0 for n in unwanted] + [model.score(f"{n}.com", "/") < 0 for n in wanted]
+    assert sum(right) >= 0.85 * len(right), [n for n, r in zip(unwanted + wanted, right) if not r]
+
+
 def test_archive_round_trip(spark):
     rows = [(3, "http://c/", LONG, ""), (1, "http://a/\r\nX: y", LONG, ""), (2, None, "short", ""), (4, "d", "short", ""), (5, "e", None, ""), (None, "f", LONG, ""), (1, "g", LONG, ""), (6, "h", "\u00e9" * 99 + "\r\n\r\nWARC/1.1", "")]
     path = run_folder(spark, "test-archive")
