@@ -16,8 +16,9 @@ from cubeflow.llm.html_text import extract_text
 from cubeflow.llm.mixing import LEVELLED_KEEP, mix_documents
 from cubeflow.llm.near import mark_near_duplicates
 from cubeflow.llm.packing import pack_documents
+from cubeflow.llm.personal_data import find_personal_data
 from cubeflow.llm.quality import judge_quality
-from cubeflow.llm.tables import read_table
+from cubeflow.llm.tables import computed_once, read_table
 from cubeflow.llm.token_store import read_tokens, write_tokens
 from cubeflow.llm.urls import NameModel, Rule, common_words, judge_urls
 from cubeflow.llm.warc import archive_pages, use_warc
@@ -110,3 +111,29 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is drawn for the target mixture, and whether it was."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
     return mix_documents(docs, keep=LEVELLED_KEEP).select("doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def run_digests(marked: DataFrame) -> DataFrame:
+    """For each document the number of its runs, the one that repeats most often for its
+    period, and digests of all runs and of the text without repeats."""
+    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    marked = computed_once(marked, most=most, lines=F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""))
+    return marked.select(
+        "doc.doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts of the certain kinds, and all spans."""
+    marked = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    certain = F.filter("spans", lambda s: s["certain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return marked.select("doc.doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
