@@ -5,11 +5,16 @@ Tokenizer files come from the folder that the environment variable TOKENIZER_DIR
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cubeflow.llm.conversations import repair_conversations
 from cubeflow.llm.counts import count_tokens
 from cubeflow.llm.exact import mark_exact_duplicates
 from cubeflow.llm.html_text import extract_text
@@ -137,3 +142,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
     return marked.select("doc.doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def conversation_reports(turns: DataFrame) -> DataFrame:
+    """The report on each conversation, with a digest of its repaired turns."""
+    repaired = repair_conversations(turns)
+    schema = StructType([repaired.schema["conversation"], repaired.schema["report"]]).add("repaired_sha256", "string")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole, separator = hashlib.sha256(), ""
+        for batch in batches:
+            digests = []
+            reported = batch.column("report").is_valid()
+            for role, text, last in zip(*[c.to_pylist() for c in (batch.column("role"), batch.column("text"), reported)]):
+                if last:
+                    digests.append(whole.hexdigest())
+                    whole, separator = hashlib.sha256(), ""
+                else:
+                    whole.update(f"{separator}{role}:{text}".encode())
+                    separator = "\n"
+            reports = batch.filter(reported)
+            yield pa.RecordBatch.from_arrays([reports.column("conversation"), reports.column("report"), pa.array(digests, pa.string())], schema.names)
+
+    return repaired.mapInArrow(digest, schema).select("conversation", "report.*", "repaired_sha256")
