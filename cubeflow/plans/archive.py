@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import dataclasses
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cubeflow.functions.money import cents, mean
 from cubeflow.functions.timeparse import parse_instant, utc_date, utc_hour
@@ -26,8 +28,9 @@ from cubeflow.operators.records import computed_once
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS, ZONE_HOURLY_CUBE
 from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cubeflow.sinks import cube_store
+from cubeflow.sinks.growing_cube import GrowingCube
 from cubeflow.sinks.storage import run_folder, shared_root
-from cubeflow.sinks.tables import current_version, path_exists, point_to, publish_version
+from cubeflow.sinks.tables import path_exists, publish_version
 from cubeflow.sources.tables import read_table, table_path
 
 ARCHIVE = "trip_archive"
@@ -70,44 +73,69 @@ def store_archive_cube(spark: SparkSession, archive: DataFrame, spec: CubeSpec,
 
 def read_archive_cube(spark: SparkSession, spec: CubeSpec, path: str) -> DataFrame:
     """The partials of a stored cube of the archive, also when it has no rows."""
-    trips = spark.createDataFrame([], TRIP_SCHEMA).withColumn("arrival_seq", F.lit(None).cast("long"))
-    schema = archive_partials(trips, spec).withColumn(cube_store.DATE_PARTITION, utc_date(CELL_TIME)).schema
+    schema = T.StructType([*partials_schema(spark, spec), T.StructField(cube_store.DATE_PARTITION, T.DateType())])
     return cube_store.read_cube(spark, path, schema)
 
 
-def folder_state(spark: SparkSession, path: str) -> str:
-    """A short text that changes when a file under ``path`` is added, removed or
-    rewritten.  Spark lists the files; none is opened."""
+def files_under(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path``, as Spark lists them; none is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    marks = files.select(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)").alias("mark"))
-    n, total = marks.agg(F.count("mark"), F.coalesce(F.sum("mark"), F.lit(0))).first()
-    return f"{n}_{total}"
+    return files.select("path", "modificationTime", "length")
 
 
-def current_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> str:
-    """The folder of the archive's stored cube, which all questions to it share.
+def unseen_trips(spark: SparkSession, archive: str, new_files: list[str]) -> DataFrame:
+    """The trips of files that were added to the archive.
 
-    It is built when missing or when the archive has changed since.  While the
-    archive is away, the last version answers.
+    A retried append repeats rows of its batch, so older files are read for the batches
+    that the new ones hold again, and for those alone."""
+    new = spark.read.parquet(*new_files)
+    first, last = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+    rows = spark.read.parquet(archive)
+    older = rows.where(F.col("batch_id").between(first, last) & ~F.col("_metadata.file_path").isin(new_files))
+    return new.join(older.select("arrival_seq"), "arrival_seq", "left_anti")
+
+
+def partials_schema(spark: SparkSession, spec: CubeSpec) -> T.StructType:
+    """The columns of a stored cube of the archive."""
+    return archive_partials(spark.createDataFrame([], TRIP_SCHEMA).withColumn("arrival_seq", F.lit(None).cast("long")), spec).schema
+
+
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]
+
+
+def current_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> GrowingCube:
+    """The archive's stored cube, which all questions to it share.
+
+    Files added since the last call are folded in; nothing else is read. If a file was
+    changed or is gone, the cube starts anew. While the whole archive is away, the last version answers.
     """
     archive = table_path(source_dir, ARCHIVE)
-    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()[:12]
-    root = f"{shared_root(spark)}/cubeflow/archive_cubes/{digest(archive)}/{spec.name}-{digest(repr(spec))}"
-    current = current_version(spark, root)
-    if current and not path_exists(spark, archive):
-        return current
-    state = f"{root}/{folder_state(spark, archive)}"
-    if current and current.startswith(f"{state}/"):
-        return current
-    partials = archive_partials(read_archive(spark, source_dir), spec)
-    version = publish_version(spark, lambda path: cube_store.write_cube(partials, path, spec), state)
-    point_to(spark, root, version)
-    return version
+    root = f"{shared_root(spark)}/cubeflow/growing_cubes/{digest(archive)}/{spec.name}-{digest(repr(spec))}"
+    schema = partials_schema(spark, spec)
+    cube = GrowingCube.current(spark, root, spec, schema)
+    if cube.marker and not path_exists(spark, archive):
+        return cube
+    files = files_under(spark, archive)
+    if cube.marker:
+        known = spark.read.parquet(cube.marker)
+        if known.join(files, known.columns, "left_anti").isEmpty():
+            added = [row.path for row in files.join(known, files.columns, "left_anti").collect()]
+            if not added:
+                return cube
+            trips = unseen_trips(spark, archive, added)
+        else:
+            cube, trips = GrowingCube(root, spec, schema), read_archive(spark, source_dir)
+    else:
+        trips = read_archive(spark, source_dir)
+    listed = f"{root}/files-{uuid.uuid4().hex}"
+    files.write.parquet(listed)
+    return cube.refreshed(archive_partials(trips, spec), listed)
 
 
 def stored_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> DataFrame:
     """The partials of the archive's stored cube."""
-    return read_archive_cube(spark, spec, current_cube(spark, source_dir, spec))
+    return current_cube(spark, source_dir, spec).read(spark)
 
 
 # --- deduplication and compaction -------------------------------------------
@@ -187,29 +215,34 @@ def archive_location_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return cubes.finalize(read_archive_cube(spark, LOCATION_CUBE, path), LOCATION_CUBE)
 
 
+PAYMENT_HOURLY = dataclasses.replace(
+    PAYMENT_CUBE,
+    name="payment_hourly",
+    time_grain="hour",
+    time_alias="pickup_hour",
+    measures=(*PAYMENT_CUBE.measures, Measure("count", None, "trips")),
+)
+
+
 def payment_cube_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment cube at hour grain."""
-    spec = dataclasses.replace(
-        PAYMENT_CUBE,
-        name="payment_hourly",
-        time_grain="hour",
-        time_alias="pickup_hour",
-        measures=PAYMENT_CUBE.measures + (Measure("count", None, "trips"),),
-    )
-    return cubes.finalize(archive_partials(read_archive(spark, source_dir), spec), spec)
+    return cubes.finalize(archive_partials(read_archive(spark, source_dir), PAYMENT_HOURLY), PAYMENT_HOURLY)
+
+
+LOCATION_DAILY = dataclasses.replace(
+    LOCATION_CUBE, name="location_daily", time_grain="day", measures=(*LOCATION_CUBE.measures, Measure("count", None, "trips"))
+)
 
 
 def location_cube_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location cube at day grain."""
-    spec = dataclasses.replace(
-        LOCATION_CUBE,
-        name="location_daily",
-        time_grain="day",
-        measures=LOCATION_CUBE.measures + (Measure("count", None, "trips"),),
-    )
-    out = cubes.finalize(archive_partials(read_archive(spark, source_dir), spec), spec)
-    return out.select(
-        utc_date(spec.output_time).alias("pickup_date"),
+    return daily_location_cells(archive_partials(read_archive(spark, source_dir), LOCATION_DAILY))
+
+
+def daily_location_cells(partials: DataFrame) -> DataFrame:
+    """The cells of the daily location cube as questions see them."""
+    return cubes.finalize(partials, LOCATION_DAILY).select(
+        utc_date(LOCATION_DAILY.output_time).alias("pickup_date"),
         "pulocationid",
         "ratecodeid",
         "sum_trip_distance",
@@ -398,21 +431,21 @@ def cube_clustered_slice(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location cells of the busiest pickup time, in stored clustering order.
 
     The busiest time is found from the stored row counts; the slice itself is
-    read with a date-partition filter and a pushed-down time filter.
+    read from the folder of its day with a pushed-down time filter.
     """
-    path = current_cube(spark, source_dir, LOCATION_CUBE)
-    stored = read_archive_cube(spark, LOCATION_CUBE, path)
+    cube = current_cube(spark, source_dir, LOCATION_CUBE)
+    stored = cube.read(spark)
     busiest = (
         stored.groupBy(CELL_TIME)
         .agg(F.sum(ROWS).alias("_rows"))
         .orderBy(F.col("_rows").desc(), F.col(CELL_TIME).asc())
-        .select(F.unix_micros(CELL_TIME).alias("us"))
+        .select(F.unix_micros(CELL_TIME).alias("us"), utc_date(CELL_TIME).alias("day"))
         .first()
     )
     if busiest is None:
         sliced = stored.where(F.lit(False))
     else:
-        sliced = cube_store.read_cube_slice(spark, path, busiest["us"])
+        sliced = cube.read(spark, [str(busiest["day"])]).where(F.col(CELL_TIME) == F.timestamp_micros(F.lit(busiest["us"])))
     cells = cubes.finalize(sliced, LOCATION_CUBE)
     numbered = number_rows(cells, [F.col("pulocationid").desc(), F.col("ratecodeid").asc()])
     return numbered.select("position", "tpep_pickup_datetime", "pulocationid", "ratecodeid", "sum_trip_distance", "avg_total_amount")

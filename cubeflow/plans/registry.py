@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeflow.plans import archive, config, demand, events, feed, landing, maintenance, stream, trips
+from cubeflow.plans import archive, config, demand, events, feed, full_run, landing, maintenance, refresh, stream, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -57,6 +57,8 @@ def jobs() -> dict[str, Job]:
         "progress_log_check": feed.progress_log_check,
         "stream_resume_plan": feed.stream_resume_plan,
         "batch_freshness": feed.batch_freshness,
+        "cube_nightly_refresh": refresh.cube_nightly_refresh,
+        "stream_full_run": full_run.stream_full_run,
         "stream_trips_to_archive": stream.stream_trips_to_archive,
         "stream_rejects": stream.stream_rejects,
         "stream_payment_cube_replace": stream.stream_payment_cube_replace,

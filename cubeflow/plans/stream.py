@@ -1,14 +1,9 @@
-"""The results a stream over the topic feed leaves behind, computed from the
-captured records and the stream's offsets log.
-
-These jobs apply, to the whole capture at once, the same per-batch functions
-that :mod:`cubeflow.streaming.pipeline` applies inside ``foreachBatch``:
-records are deduplicated, assigned to the batch whose logged offset range
-holds them, split, validated and typed.  A cube under ``replace`` keeps, per
-cell, the partials of the last batch holding the cell (the upsert behaviour);
-under ``accumulate`` it adds every batch.  Both are two-level aggregates over
-per-(cell, batch) partials, so no step collects a batch or a cell into one
-task.
+"""The results a stream over the topic feed leaves behind.
+
+The captured feed runs once through the streaming job (see
+:mod:`cubeflow.plans.full_run`); these jobs read the tables that it wrote.  A
+cube under ``replace`` keeps, per cell, the partials of the last batch holding
+the cell (the upsert behaviour); under ``accumulate`` it adds every batch.
 """
 
 from __future__ import annotations
@@ -17,121 +12,71 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeflow.functions.money import cents, mean
-from cubeflow.functions.timeparse import parse_instant, seconds_between, utc_date
+from cubeflow.functions.timeparse import utc_date
 from cubeflow.operators import cubes
-from cubeflow.operators.batches import BROADCAST_LOG_ROWS, assign_batches, logged_batches
-from cubeflow.operators.cubes import CELL_TIME, CubeSpec
-from cubeflow.operators.records import distinct_records, parse_feed, rejected_lines, valid_trips
-from cubeflow.operators.upsert import latest_per_key
-from cubeflow.plans.feed import read_feed, read_progress
+from cubeflow.operators.batches import BROADCAST_LOG_ROWS, logged_batches
+from cubeflow.operators.cubes import CELL_TIME
+from cubeflow.plans.feed import read_progress
+from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT, keys_by_batch, rows_by_batch, run_capture
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS
-from cubeflow.schema import TRIP_COLUMNS
+from cubeflow.schema import LINE_KEY, TRIP_COLUMNS
+from cubeflow.streaming.feed_run import cube_table, read_cube, read_keyed_trips
 
-LINE_COLUMNS = ["topic", "partition", "offset", "line_no"]
 HOUR_MICROS = 3_600_000_000
 
 
-def classified_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every line of every distinct record, with its batch, kind and reason."""
-    records = assign_batches(distinct_records(read_feed(spark, source_dir)), read_progress(spark, source_dir))
-    return parse_feed(records)
-
-
 def streamed_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid trip rows with batch, record position, record time and pickup instant."""
-    return valid_trips(classified_feed(spark, source_dir)).withColumn(PICKUP_TS, parse_instant("tpep_pickup_datetime"))
+    """The trips that the stream archived, with batch, record position, record time and pickup instant."""
+    return run_capture(spark, source_dir).read(spark, "archive")
 
 
 def stream_trips_to_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed rows the stream appends to the archive, one per valid line."""
-    return valid_trips(classified_feed(spark, source_dir)).select(*TRIP_COLUMNS, "batch_id", *LINE_COLUMNS)
+    """The typed rows the stream appended to the archive, one per valid line."""
+    return streamed_trips(spark, source_dir).select(*TRIP_COLUMNS, "batch_id", *LINE_KEY)
 
 
 def stream_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine table: every non-blank, non-header line that fails validation."""
-    return rejected_lines(classified_feed(spark, source_dir)).select(
-        "topic", "partition", "offset", "line_no", "batch_id", "line", "reason"
-    )
-
-
-def _cube(spark: SparkSession, source_dir: str, spec: CubeSpec, mode: str) -> DataFrame:
-    return cubes.finalize(cubes.build(streamed_trips(spark, source_dir), spec, mode), spec)
+    return run_capture(spark, source_dir).read(spark, "rejects").select(*LINE_KEY, "batch_id", "line", "reason")
 
 
 def stream_payment_cube_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment cube as stored when each batch's cells overwrite stored cells."""
-    return _cube(spark, source_dir, PAYMENT_CUBE, "replace")
+    return read_cube(spark, run_capture(spark, source_dir), STREAM_PAYMENT, "replace")
 
 
 def stream_location_cube_replace(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location cube as stored when each batch's cells overwrite stored cells."""
-    return _cube(spark, source_dir, LOCATION_CUBE, "replace")
+    return read_cube(spark, run_capture(spark, source_dir), STREAM_LOCATION, "replace")
 
 
 def stream_payment_cube_accumulate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment cube kept cumulatively over every batch."""
-    return _cube(spark, source_dir, PAYMENT_CUBE, "accumulate")
+    return read_cube(spark, run_capture(spark, source_dir), STREAM_PAYMENT, "accumulate")
 
 
 def stream_location_cube_accumulate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location cube kept cumulatively over every batch."""
-    return _cube(spark, source_dir, LOCATION_CUBE, "accumulate")
+    return read_cube(spark, run_capture(spark, source_dir), STREAM_LOCATION, "accumulate")
 
 
 def stream_batch_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per batch: valid rows, rejects, and cells written to each cube.
-
-    The feed is parsed once: one aggregate per (batch, pickup instant,
-    payment type, pickup zone, rate code) counts valid rows and rejects, and
-    every figure is then derived from that much smaller table.
-    """
-    progress = read_progress(spark, source_dir)
-    records = assign_batches(distinct_records(read_feed(spark, source_dir)), progress)
-    data = parse_feed(records).where(F.col("kind") == "data")
-    valid = F.col("reason").isNull()
-    keys = ["payment_type", "pulocationid", "ratecodeid"]
-    groups = data.groupBy(
-        "batch_id",
-        F.when(valid, parse_instant("tpep_pickup_datetime")).alias(PICKUP_TS),
-        *[F.when(valid, F.col(k)).alias(k) for k in keys],
-    ).agg(F.count_if(valid).alias("_rows"), F.count_if(~valid).alias("_rejects"))
-    counts = groups.groupBy("batch_id").agg(F.sum("_rows").alias("rows"), F.sum("_rejects").alias("rejects"))
-    cells_with_rows = groups.where(F.col("_rows") > 0)
-
-    def cells(dims: list[str], name: str) -> DataFrame:
-        return (
-            cells_with_rows.select("batch_id", PICKUP_TS, *dims)
-            .distinct()
-            .groupBy("batch_id")
-            .agg(F.count(F.lit(1)).alias(name))
-        )
-
-    batches = logged_batches(progress, records.select("batch_id"))
-    out = (
-        batches.join(counts, "batch_id", "left")
-        .join(cells(["payment_type", "ratecodeid"], "payment_cells"), "batch_id", "left")
-        .join(cells(["pulocationid", "ratecodeid"], "location_cells"), "batch_id", "left")
-    )
-    return out.select(
-        "batch_id",
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "rejects", "payment_cells", "location_cells")],
-    )
+    """Per batch: valid rows, rejects, and cells written to each cube, counted from the tables as written."""
+    tables = run_capture(spark, source_dir)
+    counted = {"rows": rows_by_batch(tables.read(spark, "archive")), "rejects": rows_by_batch(tables.read(spark, "rejects"))}
+    for name, spec in (("payment_cells", STREAM_PAYMENT), ("location_cells", STREAM_LOCATION)):
+        counted[name] = keys_by_batch(tables.read(spark, cube_table(spec)), cubes.cell_keys(spec))
+    out = logged_batches(read_progress(spark, source_dir), tables.read(spark, "batches"))
+    for name, counts in counted.items():
+        out = out.join(counts.select("batch_id", F.col("written").alias(name)), "batch_id", "left")
+    return out.fillna(0)
 
 
 def raw_keyed_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole trips keyed by (total amount, pickup instant); the last arrival wins."""
-    trips = streamed_trips(spark, source_dir)
-    keep = [c for c in TRIP_COLUMNS if c not in ("total_amount", "tpep_pickup_datetime")] + [
-        "batch_id",
-        *LINE_COLUMNS,
-    ]
-    latest = latest_per_key(
-        trips,
-        key=["total_amount", PICKUP_TS],
-        order=["batch_id", "timestamp", "topic", "partition", "offset", "line_no"],
-        keep=keep,
-    )
-    return latest.select("total_amount", F.col(PICKUP_TS).alias("tpep_pickup_datetime"), *keep)
+    trips = read_keyed_trips(spark, run_capture(spark, source_dir))
+    rest = [c for c in TRIP_COLUMNS if c not in ("total_amount", "tpep_pickup_datetime")]
+    return trips.select("total_amount", F.col(PICKUP_TS).alias("tpep_pickup_datetime"), *rest, "batch_id", *LINE_KEY)
 
 
 def cells_spanning_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +122,7 @@ def feed_late_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reject_reason_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected feed lines per UTC day of their record and reason."""
-    rejects = rejected_lines(classified_feed(spark, source_dir))
+    rejects = run_capture(spark, source_dir).read(spark, "rejects")
     per_record = rejects.groupBy(utc_date("timestamp").alias("day"), "reason", "topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("_lines")
     )

@@ -39,3 +39,10 @@ def message_file_stream(spark: SparkSession, folder: str, files_per_trigger: int
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(folder)
     )
+
+
+def captured_stream(spark: SparkSession, table: str, files_per_trigger: int = 256) -> DataFrame:
+    """Streaming DataFrame over a captured table of topic records, one file or a folder of them.
+
+    Spark streams a single file only if a pattern names it."""
+    return message_file_stream(spark, f"{table[:-1]}[{table[-1]}]", files_per_trigger)
