@@ -22,6 +22,7 @@ from cubeflow.sources.feed import captured_stream
 from cubeflow.sources.tables import table_path
 from cubeflow.streaming.committed import CommittedTables
 from cubeflow.streaming.feed_run import KEY, cube_table, start_feed_run
+from cubeflow.streaming.window_counts import read_window_counts, start_window_counts, state_session
 
 #: The two cubes that are always kept, under names that no configured cube takes from them.
 STREAM_PAYMENT, STREAM_LOCATION = (dataclasses.replace(spec, name=f"preset-{spec.name}") for spec in (PAYMENT_CUBE, LOCATION_CUBE))
@@ -78,3 +79,12 @@ def stream_full_run(spark: SparkSession, source_dir: str) -> DataFrame:
     # One row for each batch, as in the log.
     so_far = Window.partitionBy("sink", "cube_name").orderBy("batch_id")
     return rows.select("batch_id", "sink", "cube_name", "written", F.sum("added").over(so_far).alias("stored"))
+
+
+def stream_window_counts_live(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per ten minutes and pickup zone as the stateful stream left them, with the batch that last changed each window."""
+    checkpoint = f"{capture_folder(spark, source_dir, 'window-counts')}/_checkpoint"
+    session = state_session(spark)
+    messages = captured_stream(session, table_path(source_dir, "feed_messages"))
+    start_window_counts(messages, read_progress(session, source_dir), checkpoint).awaitTermination()
+    return read_window_counts(spark, checkpoint)

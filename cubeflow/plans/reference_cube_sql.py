@@ -49,10 +49,16 @@ FROM grid g LEFT JOIN firsts f ON g.batch_id = f.batch_id AND g.sink = f.sink AN
 GROUP BY 1, 2, 3"""
 
 
+STREAM_WINDOW_COUNTS_LIVE = f"""{STREAM_WITH}
+SELECT time_bucket(INTERVAL 10 MINUTES, pickup_ts) AS window_start, pulocationid, count(*) AS trips,
+       CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS sum_total_amount, count(DISTINCT batch_id) AS batches, max(batch_id) AS last_batch_id
+FROM trips GROUP BY 1, 2"""
+
 
 def cube_reference_sql() -> dict[str, str]:
     """Job name -> reference statement."""
     return {
         "cube_nightly_refresh": CUBE_NIGHTLY_REFRESH,
         "stream_full_run": STREAM_FULL_RUN,
+        "stream_window_counts_live": STREAM_WINDOW_COUNTS_LIVE,
     }

@@ -59,6 +59,7 @@ def jobs() -> dict[str, Job]:
         "batch_freshness": feed.batch_freshness,
         "cube_nightly_refresh": refresh.cube_nightly_refresh,
         "stream_full_run": full_run.stream_full_run,
+        "stream_window_counts_live": full_run.stream_window_counts_live,
         "stream_trips_to_archive": stream.stream_trips_to_archive,
         "stream_rejects": stream.stream_rejects,
         "stream_payment_cube_replace": stream.stream_payment_cube_replace,

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cubeflow.functions.money import cents, mean
+from cubeflow.functions.money import mean
 from cubeflow.functions.timeparse import utc_date
 from cubeflow.operators import cubes
 from cubeflow.operators.batches import BROADCAST_LOG_ROWS, logged_batches
 from cubeflow.operators.cubes import CELL_TIME
 from cubeflow.plans.feed import read_progress
-from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT, keys_by_batch, rows_by_batch, run_capture
+from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT, keys_by_batch, rows_by_batch, run_capture, stream_window_counts_live
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS
 from cubeflow.schema import LINE_KEY, TRIP_COLUMNS
 from cubeflow.streaming.feed_run import cube_table, read_cube, read_keyed_trips
@@ -131,21 +131,9 @@ def reject_reason_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-WINDOW = "10 minutes"
-
-
-def window_counts(trips: DataFrame) -> DataFrame:
-    """Trips and exact revenue per ten-minute pickup window and pickup zone
-    (the aggregation a streaming query keeps as state)."""
-    return trips.groupBy(F.window(PICKUP_TS, WINDOW).start.alias("window_start"), "pulocationid").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum(cents("total_amount")).alias("_total")
-    )
-
-
 def pickup_window_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Final state of the ten-minute window counts over the whole stream."""
-    out = window_counts(streamed_trips(spark, source_dir))
-    return out.select("window_start", "pulocationid", "trips", F.col("_total").cast("double").alias("sum_total_amount"))
+    """Trips and revenue per ten-minute pickup window and pickup zone, from the state that the stream keeps."""
+    return stream_window_counts_live(spark, source_dir).select("window_start", "pulocationid", "trips", "sum_total_amount")
 
 
 WATERMARK_DELAY_MICROS = HOUR_MICROS

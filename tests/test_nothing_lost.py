@@ -16,7 +16,7 @@ from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cubeflow.sinks import cube_store
 from cubeflow.sinks.tables import write_batch_partition
 from cubeflow.streaming import tables as T
-from cubeflow.streaming.stateful import read_watermarked_cube, start_watermarked_cube
+from cubeflow.streaming.watermarked import read_watermarked_cube, start_watermarked_cube
 
 NOON = dt.datetime(2025, 3, 1, 12)
 
