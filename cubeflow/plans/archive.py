@@ -14,6 +14,7 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cubeflow.sinks import cube_store
 from cubeflow.sinks.growing_cube import GrowingCube
 from cubeflow.sinks.storage import run_folder, shared_root
-from cubeflow.sinks.tables import path_exists, publish_version
+from cubeflow.sinks.tables import current_version, path_exists, publish_version
 from cubeflow.sources.tables import read_table, table_path
 
 ARCHIVE = "trip_archive"
@@ -133,6 +134,15 @@ def current_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> Growin
     return cube.refreshed(archive_partials(trips, spec), listed)
 
 
+def built_once(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table that ``build`` makes from the archive, stored and reused until a file of the archive changes."""
+    archive = table_path(source_dir, ARCHIVE)
+    marks = files_under(spark, archive).agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length")), F.count("*")).first()
+    root = f"{shared_root(spark)}/cubeflow/built_once/{digest(f'{archive} {marks}')}/{name}"
+    version = current_version(spark, root) or publish_version(spark, lambda path: build().write.parquet(path), root)
+    return spark.read.parquet(version)
+
+
 def stored_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> DataFrame:
     """The partials of the archive's stored cube."""
     return current_cube(spark, source_dir, spec).read(spark)

@@ -54,11 +54,55 @@ SELECT time_bucket(INTERVAL 10 MINUTES, pickup_ts) AS window_start, pulocationid
        CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS sum_total_amount, count(DISTINCT batch_id) AS batches, max(batch_id) AS last_batch_id
 FROM trips GROUP BY 1, 2"""
 
+_MEAN = "CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) / count(*)"
+_NO_TIME, _NO_ZONE = "CAST(NULL AS TIMESTAMP)", "CAST(NULL AS INTEGER)"
+
+CUBE_QUERY_ROUTED = f"""
+WITH {_TIMED},
+r AS (SELECT * FROM t WHERE pickup IS NOT NULL),
+cells AS (
+  SELECT 'archive_payment_cube' AS cube, (SELECT count(*) FROM (SELECT DISTINCT pickup, payment_type, ratecodeid FROM r)) AS n
+  UNION ALL SELECT 'payment_cube_hourly', (SELECT count(*) FROM (SELECT DISTINCT date_trunc('hour', pickup), payment_type, ratecodeid FROM r))
+  UNION ALL SELECT 'archive_location_cube', (SELECT count(*) FROM (SELECT DISTINCT pickup, pulocationid, ratecodeid FROM r))
+  UNION ALL SELECT 'location_cube_daily', (SELECT count(*) FROM (SELECT DISTINCT CAST(pickup AS DATE), pulocationid, ratecodeid FROM r))
+)
+SELECT 1 AS question, (SELECT cube FROM cells ORDER BY n, cube LIMIT 1) AS cube, CAST(date_trunc('day', pickup) AS TIMESTAMP) AS cell_time,
+       ratecodeid, {_NO_ZONE} AS pulocationid, {_MEAN} AS value FROM r GROUP BY 3, 4
+UNION ALL SELECT 2, (SELECT cube FROM cells WHERE cube LIKE '%payment%' ORDER BY n, cube LIMIT 1), date_trunc('hour', pickup), NULL, NULL,
+       CAST(sum(passenger_count) AS DOUBLE) FROM r WHERE payment_type = 1 GROUP BY 3
+UNION ALL SELECT 3, (SELECT cube FROM cells WHERE cube LIKE '%location%' ORDER BY n, cube LIMIT 1), {_NO_TIME}, NULL, pulocationid,
+       CAST(sum(CAST(trip_distance AS DECIMAL(18,2))) AS DOUBLE) FROM r WHERE ratecodeid = 1 GROUP BY 5
+UNION ALL SELECT 4, 'archive_location_cube', date_trunc('hour', pickup), NULL, NULL, CAST(sum(CAST(trip_distance AS DECIMAL(18,2))) AS DOUBLE) FROM r GROUP BY 3
+UNION ALL SELECT 5, 'archive_payment_cube', date_trunc('minute', pickup), NULL, NULL, CAST(sum(passenger_count) AS DOUBLE) FROM r GROUP BY 3
+UNION ALL SELECT 6, NULL, NULL, NULL, NULL, NULL"""
+
+CUBE_ICEBERG = f"""
+WITH {_TIMED},
+r AS (SELECT *, CAST(hour(pickup) AS INTEGER) AS hour_of_day FROM t WHERE pickup IS NOT NULL)
+SELECT hour_of_day, vendorid, passenger_count, ratecodeid, pulocationid, dolocationid, payment_type, count(*) AS trips, {_MEAN} AS avg_total_amount
+FROM r GROUP BY CUBE (hour_of_day, vendorid, passenger_count, ratecodeid, pulocationid, dolocationid, payment_type)
+HAVING count(*) > 0 AND count(*) * 1000 >= (SELECT count(*) FROM r)"""
+
+CUBE_AS_OF = f"""
+WITH {_TIMED},
+b AS (
+  SELECT CAST(pickup AS DATE) AS pickup_date, payment_type, ratecodeid, batch_id, count(*) AS n,
+         sum(CAST(total_amount AS DECIMAL(18,2))) AS total, sum(passenger_count) AS passengers
+  FROM t WHERE pickup IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT pickup_date, payment_type, ratecodeid, batch_id AS valid_from_batch, lead(batch_id) OVER w AS valid_to_batch,
+       CAST(sum(n) OVER w AS BIGINT) AS trips, CAST(sum(total) OVER w AS DOUBLE) / sum(n) OVER w AS avg_total_amount,
+       CAST(sum(passengers) OVER w AS BIGINT) AS sum_passenger_count
+FROM b WINDOW w AS (PARTITION BY pickup_date, payment_type, ratecodeid ORDER BY batch_id)"""
+
 
 def cube_reference_sql() -> dict[str, str]:
     """Job name -> reference statement."""
     return {
         "cube_nightly_refresh": CUBE_NIGHTLY_REFRESH,
+        "cube_query_routed": CUBE_QUERY_ROUTED,
+        "cube_iceberg": CUBE_ICEBERG,
+        "cube_as_of": CUBE_AS_OF,
         "stream_full_run": STREAM_FULL_RUN,
         "stream_window_counts_live": STREAM_WINDOW_COUNTS_LIVE,
     }

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeflow.plans import archive, config, demand, events, feed, full_run, landing, maintenance, refresh, stream, trips
+from cubeflow.plans import archive, config, demand, events, feed, full_run, history, landing, maintenance, refresh, routing, selection, sketches, stream, trips
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -58,6 +58,11 @@ def jobs() -> dict[str, Job]:
         "stream_resume_plan": feed.stream_resume_plan,
         "batch_freshness": feed.batch_freshness,
         "cube_nightly_refresh": refresh.cube_nightly_refresh,
+        "cube_query_routed": routing.cube_query_routed,
+        "cube_sketch_measures": sketches.cube_sketch_measures,
+        "cube_selection": selection.cube_selection,
+        "cube_iceberg": history.cube_iceberg,
+        "cube_as_of": history.cube_as_of,
         "stream_full_run": full_run.stream_full_run,
         "stream_window_counts_live": full_run.stream_window_counts_live,
         "stream_trips_to_archive": stream.stream_trips_to_archive,

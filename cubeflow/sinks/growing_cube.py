@@ -70,12 +70,16 @@ class GrowingCube:
         it is published in the same step as the cells."""
         spark = new.sparkSession
         folder = f"{self.root}/{uuid.uuid4().hex}"
+        state = json.loads(self.state)
         schema = new.schema
+        if not state["days"] and log is None and schema.names == self.schema.names:
+            cube_store.write_cube(new, f"{folder}/cells", self.spec)
+            cells = cube_store.read_cube(spark, f"{folder}/cells", T.StructType([*schema, T.StructField(DATE_PARTITION, T.DateType())]))
+            return self._published(spark, state, folder, self._days(cells), marker)
         new.withColumn(DATE_PARTITION, utc_date(CELL_TIME)).write.partitionBy(DATE_PARTITION).parquet(f"{folder}/new")
         new = spark.read.schema(T.StructType([*schema, T.StructField(DATE_PARTITION, T.DateType())])).parquet(f"{folder}/new")
-        days = [str(row[0]) for row in new.select(DATE_PARTITION).distinct().collect()]
+        days = self._days(new)
         held = self.read(spark, days)
-        state = json.loads(self.state)
         if log is not None:
             log(new.drop(DATE_PARTITION), held).write.parquet(f"{folder}/log")
             state["logs"].append(f"{folder}/log")
@@ -85,7 +89,14 @@ class GrowingCube:
             # Sums of sums have a wider type than what is stored.
             merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
             cube_store.write_cube(merged, f"{folder}/cells", self.spec)
-            state["days"].update({day: f"{folder}/cells/{DATE_PARTITION}={day}" for day in days})
+        return self._published(spark, state, folder, days, marker)
+
+    @staticmethod
+    def _days(parts: DataFrame) -> list[str]:
+        return [str(row[0]) for row in parts.select(DATE_PARTITION).distinct().collect()]
+
+    def _published(self, spark: SparkSession, state: dict, folder: str, days: list[str], marker) -> GrowingCube:
+        state["days"].update({day: f"{folder}/cells/{DATE_PARTITION}={day}" for day in days})
         state["marker"] = marker
         text = json.dumps(state)
         point_to(spark, self.root, text)
