@@ -5,21 +5,29 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from cubeflow.llm.merges import Merges
 
 # Tokenizers with byte-level or word-end vocabularies never join characters across
 # a space that follows a word, so ids of " word" hold wherever it stands. Only a
 # space inside or at the end of a longer run of white space depends on what is around.
-_DEPENDS = re.compile(r"\s (?:\s|$)|^ +$")
+_DEPENDS = re.compile(r" (?<=\s )(?:\s|$)")
 # Nor do they join letters to other characters, but for apostrophes (as in "it's") and
 # marks that change a letter. Words without either fall into runs that stand alone.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN = re.compile("(?:\n?[!-&(-~¡¿À-ÿ])+\n?")
+_WORD = re.compile(f"[{_LETTERS}]+")
 _RUNS = re.compile(f"[{_LETTERS}]+|[^{_LETTERS}]+")
 MEMO_WORDS = 500_000
+#: New words of texts up to this many characters together are encoded at once.
+GROUP_CHARS = 1 << 22
 
 
 class Encoder:
@@ -29,8 +37,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.tokenize = self.tokenizer.model.tokenize
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.merges = Merges(path)
         self.lower = self._encode("A") == self._encode("a")
         self.space = " " if self._encode(" a") != self._encode("a") else ""
         self.words: dict[str, bytes] = {}
@@ -39,36 +46,65 @@ class Encoder:
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _run(self, run: str) -> bytes:
-        """The ids of letters alone, with or without a space before them, or of other characters alone."""
-        if run not in self.runs:
-            if len(self.runs) > MEMO_WORDS:
-                self.runs.clear()
-            if run[-1].isalpha():
-                self.runs[run] = array("I", [t.id for t in self.tokenize(self.as_bytes(run)[0][0])]).tobytes()
-            else:
-                self.runs[run] = self._encode(run)
-        return self.runs[run]
+    def _learn(self, words: set[str]) -> None:
+        """Remembers the ids of words after a space."""
+        if len(self.runs) > MEMO_WORDS:
+            self.runs.clear()
+        letters = [word for word in words if _WORD.fullmatch(word)]
+        self.words.update(zip(letters, self.merges.encode([self.space + (word.lower() if self.lower else word) for word in letters])))
+        words = words.difference(letters)
+        plain = [word for word in words if _PLAIN.fullmatch(word)]
+        self.words.update((word, self._encode(" " + word)) for word in words.difference(plain))
+        parts = [_RUNS.findall(word.lower() if self.lower else word) for word in plain]
+        for runs in parts:
+            runs[0] = self.space + runs[0]
+        new = {run for runs in parts for run in runs if run not in self.runs}
+        letters = [run for run in new if run[-1].isalpha()]
+        self.runs.update(zip(letters, self.merges.encode(letters)))
+        self.runs.update((run, self._encode(run)) for run in new.difference(letters))
+        known = self.runs.__getitem__
+        self.words.update((word, known(runs[0]) if len(runs) == 1 else b"".join(map(known, runs))) for word, runs in zip(plain, parts))
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word after a space."""
-        if not _PLAIN.fullmatch(word):
-            return self._encode(" " + word)
-        first, *others = _RUNS.findall(word.lower() if self.lower else word)
-        return b"".join([self._run(self.space + first), *map(self._run, others)])
+    def _group(self, texts: list[str]) -> Iterator[bytes]:
+        """Texts split at spaces. Each distinct word is looked up once, and what stands at
+        each place is then gathered for all texts together."""
+        whole = [text.strip(" ") in ("", "\n") or _DEPENDS.search(text) is not None for text in texts]
+        split = pc.split_pattern(pa.array([t for t, w in zip(texts, whole) if not w], pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        place, starts = coded.indices.to_numpy().astype(np.int64), split.offsets.to_numpy()
+        words = coded.dictionary.to_pylist()
+        self._learn({word for word in words if word not in self.words})
+        # The first word of a text has no space before it.
+        heads = [self._encode(words[i]) if words[i] else b"" for i in place[starts[:-1]]]
+        place[starts[:-1]] = len(words) + np.arange(len(heads))
+        found = [*map(self.words.__getitem__, words), *heads]
+        length = np.array([len(ids) for ids in found], np.int64) // 4
+        first = np.cumsum(length) - length
+        ends = np.cumsum(length[place])
+        source = np.repeat(first[place] - ends + length[place], length[place]) + np.arange(ends[-1] if len(ends) else 0)
+        ids = np.frombuffer(b"".join(found), "<u4")[source].tobytes()
+        stops = iter(np.append(0, ends)[starts].tolist())
+        start = next(stops)
+        for text, alone in zip(texts, whole):
+            if alone:
+                yield self._encode(text) if text else b""
+            else:
+                stop = next(stops)
+                yield ids[4 * start : 4 * stop]
+                start = stop
 
-    def ids(self, text: str) -> bytes:
-        if _DEPENDS.search(text):
-            return self._encode(text)
-        head, *words = text.split(" ")
-        memo = self.words
-        found = [memo.get(w) for w in words]
-        if None in found:
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-            memo.update([(w, self._word(w)) for w in {w for w in words if w not in memo}])
-            found = [memo[w] for w in words]
-        return self._encode(head) + b"".join(found) if head else b"".join(found)
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size > GROUP_CHARS:
+                yield from self._group(group)
+                group, size = [], 0
+                if len(self.words) > MEMO_WORDS:
+                    self.words.clear()
+        yield from self._group(group)
 
 
 @cache

@@ -69,12 +69,13 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 def _cut(path: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(path).ids, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
+                ids += end
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
                     length = len(piece) // 4

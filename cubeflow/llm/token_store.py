@@ -26,7 +26,7 @@ _BLOCKS = "part long, first long, doc_ids array<long>, lengths array<long>, payl
 
 def _tokenize(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(path).ids, np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(path).encode, np.array([end_id], "<u4").tobytes()
         first, doc_ids, texts, size, part = 0, [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -35,10 +35,10 @@ def _tokenize(path: str, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "first", "doc_ids", "lengths", "payload"])
 
         for batch in batches:
-            for part, doc_id, text in zip(*batch.columns):
-                part = part.as_py()
-                ids = encode(text.as_py() or "") + end
-                doc_ids.append(doc_id.as_py())
+            texts_of = (text.as_py() or "" for text in batch.column(2))
+            for part, doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), encode(texts_of)):
+                ids += end
+                doc_ids.append(doc_id)
                 texts.append(ids)
                 size += len(ids)
                 if size >= 4 * BLOCK_TOKENS:

@@ -36,8 +36,11 @@ def docs(spark):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     encoder = Encoder(file(name))
-    for text, ids in zip(TEXTS * 2, reference(name, 0) * 2):
-        assert encoder.ids(text or "") == ids[:-1].tobytes()
+    texts = [text or "" for text in TEXTS]
+    expected = [ids[:-1].tobytes() for ids in reference(name, 0)]
+    # All together, then again with their words known, then each alone.
+    assert list(encoder.encode(texts)) == list(encoder.encode(texts)) == expected
+    assert [next(encoder.encode([text])) for text in texts] == expected
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -45,9 +48,10 @@ def test_ids_of_texts_of_any_characters(name):
     encoder, rng = Encoder(file(name)), random.Random(3)
     # Made up for the test: letters, marks, digits, apostrophes and white space in any order.
     characters = "abAB 's\n\n  .,12e\u0301\u00e9\u00df\u00dc\u0130\u00bf\u00aa\u00b2\u00d7't re ll \t\r\u0085\u03a3\u03c3\u4e2d\ufb01-_^`~"
-    for text in ("".join(rng.choices(characters, k=rng.randint(0, 25))) for _ in range(20_000)):
+    texts = ["".join(rng.choices(characters, k=rng.randint(0, 25))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.ids(text) == np.array(whole, "<u4").tobytes(), repr(text)
+        assert ids == np.array(whole, "<u4").tobytes(), repr(text)
 
 
 def test_rans_round_trip_and_checkpoints():
