@@ -51,8 +51,9 @@ def comma_split(line: Column | str) -> Column:
 
 
 def csv_split(line: Column | str) -> Column:
-    """Split on commas outside double quotes and unquote quoted fields
-    (trailing empty fields kept)."""
+    """Split on commas outside double quotes and unquote quoted fields.
+
+    Trailing empty fields are kept, and one more follows where the line does not end with a comma."""
     raw = F.regexp_extract_all(_col(line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
@@ -71,8 +72,6 @@ def comma_fields(line: Column | str) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
 
 
-
-
 def is_header(fields: Column) -> Column:
     """A header names the fields; its fifth field is exactly ``trip_distance``."""
     return F.coalesce(F.get(fields, HEADER_MARKER_POSITION) == F.lit(HEADER_MARKER), F.lit(False))
@@ -97,3 +96,9 @@ def non_blank_line_count(value: Column | str) -> Column:
 def csv_fields(line: Column | str) -> Column:
     """Quote-aware split with trailing empty fields dropped."""
     return drop_trailing_empty(csv_split(line))
+
+
+def all_csv_fields(line: Column | str) -> Column:
+    """Quote-aware split into exactly the fields that the line has, empty ones at its end included."""
+    fields = csv_split(line)
+    return F.slice(fields, F.lit(1), F.size(fields) - F.when(F.endswith(_col(line), F.lit(",")), 0).otherwise(1))

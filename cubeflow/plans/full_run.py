@@ -7,21 +7,24 @@ its tables. A capture that changes is run anew.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeflow.operators import cubes
 from cubeflow.operators.batches import logged_batches
+from cubeflow.operators.cubes import CubeSpec
 from cubeflow.plans.archive import digest, files_under
 from cubeflow.plans.config import specs_in_force
 from cubeflow.plans.feed import read_progress
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE
 from cubeflow.sinks.storage import shared_root
+from cubeflow.sinks.tables import current_version, point_to
 from cubeflow.sources.feed import captured_stream
 from cubeflow.sources.tables import table_path
 from cubeflow.streaming.committed import CommittedTables
-from cubeflow.streaming.feed_run import KEY, cube_table, start_feed_run
+from cubeflow.streaming.feed_run import KEY, create_tables, cube_table, start_feed_run
 from cubeflow.streaming.window_counts import read_window_counts, start_window_counts, state_session
 
 #: The two cubes that are always kept, under names that no configured cube takes from them.
@@ -35,13 +38,28 @@ def capture_folder(spark: SparkSession, source_dir: str, job: str) -> str:
     return f"{shared_root(spark)}/cubeflow/{job}/{digest(f'{source_dir} {marks.first()}')}"
 
 
+def kept_cubes(spark: SparkSession, source_dir: str) -> list[CubeSpec]:
+    return [STREAM_PAYMENT, STREAM_LOCATION, *specs_in_force(spark, source_dir)]
+
+
 def run_capture(spark: SparkSession, source_dir: str) -> CommittedTables:
     """The tables of the streaming job after it has read the whole capture."""
-    tables = CommittedTables(capture_folder(spark, source_dir, "captured-feeds"))
+    root = capture_folder(spark, source_dir, "captured-feeds")
+    tables = CommittedTables(current_version(spark, root) or f"{root}/first")
     if tables.state(spark)["last"] < 0:
         messages = captured_stream(spark, table_path(source_dir, "feed_messages"))
-        specs = [STREAM_PAYMENT, STREAM_LOCATION, *specs_in_force(spark, source_dir)]
-        start_feed_run(messages, tables, specs, read_progress(spark, source_dir)).awaitTermination()
+        start_feed_run(messages, tables, kept_cubes(spark, source_dir), read_progress(spark, source_dir)).awaitTermination()
+    return tables
+
+
+def reset_capture(spark: SparkSession, source_dir: str) -> CommittedTables:
+    """Gives the streaming job new, empty tables and a new checkpoint; its next run rebuilds all of them.
+
+    The old ones leave use in one step. Their files stay until someone removes them."""
+    root = capture_folder(spark, source_dir, "captured-feeds")
+    tables = CommittedTables(f"{root}/{uuid.uuid4().hex}")
+    create_tables(spark, tables, kept_cubes(spark, source_dir))
+    point_to(spark, root, tables.root)
     return tables
 
 

@@ -1,4 +1,4 @@
-"""Table maintenance: creation of configured cube tables, and an explicit reset of cube and keyed tables."""
+"""Table maintenance: creation of configured cube tables, and an explicit reset of the streaming job's tables."""
 
 from __future__ import annotations
 
@@ -8,52 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from cubeflow.operators.cubes import CubeSpec
-from cubeflow.operators.upsert import latest_per_key
-from cubeflow.plans.archive import archive_partials, read_archive, valid_pickup_rows
 from cubeflow.plans.config import specs_in_force
-from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS
-from cubeflow.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from cubeflow.sinks.catalog import ensure_table, new_generation, publish_generation, reset_tables
-from cubeflow.sinks.storage import run_folder, shared_root
+from cubeflow.plans.full_run import kept_cubes, reset_capture, run_capture
+from cubeflow.schema import TRIP_SCHEMA
+from cubeflow.sinks.storage import shared_root
 from cubeflow.sinks.tables import path_exists
-
-TABLES = ("cubeflow_payment_cube", "cubeflow_location_cube", "cubeflow_trip_keyed")
-
-
-def _build_tables(spark: SparkSession, archive: DataFrame) -> dict[str, DataFrame]:
-    keyed = latest_per_key(
-        valid_pickup_rows(archive, TRIP_COLUMNS + ["batch_id"]),
-        key=["total_amount", PICKUP_TS],
-        order=["batch_id", "arrival_seq"],
-    )
-    return {
-        TABLES[0]: archive_partials(archive, PAYMENT_CUBE),
-        TABLES[1]: archive_partials(archive, LOCATION_CUBE),
-        TABLES[2]: keyed,
-    }
-
+from cubeflow.streaming.feed_run import cube_table
 
 def cube_tables_reset(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the cube and keyed tables from the archive, then reset them.
-
-    Returns one row per table: its name, the generation before and after the
-    reset, and its row counts before and after.
-    """
-    root = run_folder(spark, "cube_tables")
-    built = _build_tables(spark, read_archive(spark, source_dir))
-    gen = new_generation(spark, root)
-    before = {}
-    for name, df in built.items():
-        df.write.parquet(f"{gen}/{name}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        ensure_table(spark, name, f"{gen}/{name}", df.schema)
-        before[name] = spark.table(name).count()
-    publish_generation(spark, root, gen)
-    new_gen = reset_tables(spark, root, {n: df.schema for n, df in built.items()})
-    rows = [(n, gen, new_gen, before[n], spark.table(n).count()) for n in built]
-    return spark.createDataFrame(
-        rows, "table_name string, old_generation string, new_generation string, rows_before long, rows_after long"
-    )
+    """Empties the tables that the streaming job fills, before a rebuild, and drops its checkpoint.
+
+    Returns the rows of each table before and after, and the checkpoint that the next run uses."""
+    old = run_capture(spark, source_dir)
+    new = reset_capture(spark, source_dir)
+    names = ["archive", "rejects", "keyed_trips", *[cube_table(spec) for spec in kept_cubes(spark, source_dir)]]
+    rows = [(name, old.read(spark, name).count(), new.read(spark, name).count(), new.checkpoint) for name in names]
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, checkpoint string")
 
 
 def cube_table_schema(spec: CubeSpec) -> T.StructType:

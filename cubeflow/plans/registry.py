@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cubeflow.plans import archive, config, demand, events, feed, full_run, history, landing, maintenance, refresh, routing, selection, sketches, stream, trips
+from cubeflow.plans import archive, config, demand, events, feed, full_run, history, landing, maintenance, refresh, routing, selection, sketches, stream, trips, withdrawal
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -57,6 +57,9 @@ def jobs() -> dict[str, Job]:
         "progress_log_check": feed.progress_log_check,
         "stream_resume_plan": feed.stream_resume_plan,
         "batch_freshness": feed.batch_freshness,
+        "shared_ride_potential": trips.shared_ride_potential,
+        "zone_demand_alerts": trips.zone_demand_alerts,
+        "vendor_withdrawal": withdrawal.vendor_withdrawal,
         "cube_nightly_refresh": refresh.cube_nightly_refresh,
         "cube_query_routed": routing.cube_query_routed,
         "cube_sketch_measures": sketches.cube_sketch_measures,
@@ -81,6 +84,7 @@ def jobs() -> dict[str, Job]:
         "payment_cube_compacted": stream.payment_cube_compacted,
         "location_cube_compacted": stream.location_cube_compacted,
         "landing_files_to_trips": landing.landing_files_to_trips,
+        "landing_files_to_feed": landing.landing_files_to_feed,
         "landing_rejects": landing.landing_rejects,
         "landing_file_summary": landing.landing_file_summary,
         "landing_payment_cube_replace": landing.landing_payment_cube_replace,

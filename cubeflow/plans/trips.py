@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cubeflow.functions.money import cents
-from cubeflow.functions.timeparse import MICROS, floor_to, parse_instant, utc_date
+from cubeflow.functions.timeparse import MICROS, floor_to, parse_instant, utc_date, utc_hour
 from cubeflow.operators.records import computed_once
-from cubeflow.plans.archive import QUANTILE_ACCURACY, read_archive, valid_pickup_rows
+from cubeflow.plans.archive import QUANTILE_ACCURACY, built_once, read_archive, valid_pickup_rows
 from cubeflow.presets import PICKUP_TS
+from cubeflow.schema import TRIP_COLUMNS
 from cubeflow.sources.tables import read_table
 
 FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge"]
@@ -122,3 +123,64 @@ def trip_fare_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         + F.col("by_t") * (F.col("minutes") - F.col("mean_minutes"))
     )
     return scored.select("arrival_seq", "ratecodeid", "fare_amount", expected.alias("expected_fare"))
+
+
+def trips_once(archive: DataFrame) -> DataFrame:
+    """Trips with a valid ``pickup``; one that was archived again after a restart counts once."""
+    trips = archive.select(*TRIP_COLUMNS).distinct()
+    return computed_once(trips, pickup=parse_instant("tpep_pickup_datetime")).where("pickup is not null")
+
+
+#: How far apart two parties may set off and still share a cab, in microseconds.
+SHARED_WITHIN = 300 * 1_000_000
+
+
+def shared_rides(trips: DataFrame) -> DataFrame:
+    """Per route, its trips and the most pairs that can share a cab, each trip in one pair at most.
+
+    Where each trip follows the one before closely enough, neighbours can pair up: half of
+    such a chain. Trips in one slot of time always belong to one chain, so tasks count them
+    by slot first, and only slots, not trips, are put in order for each route."""
+    route = ["pulocationid", "dolocationid"]
+    time = F.unix_micros("pickup")
+    slots = trips.groupBy(*route, (time - F.pmod(time, F.lit(SHARED_WITHIN))).alias("slot")).agg(
+        F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last")
+    )
+    in_order = Window.partitionBy(*route).orderBy("slot")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > SHARED_WITHIN, F.lit(True))
+    chains = slots.withColumn("starts", apart.cast("long")).withColumn("chain", F.sum("starts").over(in_order))
+    chains = chains.groupBy(*route, "chain").agg(F.sum("n").alias("n"))
+    return chains.groupBy(*route).agg(F.sum("n").alias("trips"), F.sum(F.floor(F.col("n") / 2)).cast("long").alias("shared_rides"))
+
+
+def shared_ride_potential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per route, how many rides small parties could have shared because they set off within five minutes."""
+    return shared_rides(trips_once(read_archive(spark, source_dir).where(F.col("passenger_count").isin(1, 2))))
+
+
+def unusual_hours(hours: DataFrame) -> DataFrame:
+    """Hours whose ``trips`` are far from the zone's median for that hour of day, from counts by
+    ``hour_start`` and ``pulocationid``. Hours without a count had no trips.
+
+    A zone has one row for each hour of day, with an entry for each day: no row is made for
+    the many hours in which nothing happened, unless that is unusual."""
+    day = utc_date("hour_start")
+    days = hours.agg(F.collect_set(day)).scalar()
+    busy = F.array_sort(F.collect_list(F.struct("trips", day.alias("day"))))
+    usual = hours.groupBy("pulocationid", utc_hour("hour_start").alias("hour")).agg(busy.alias("busy")).withColumn("days", days)
+    idle = F.size("days") - F.size("busy")
+    # The idle days come first in order of trips.
+    at = lambda place: F.when(place < idle, 0).otherwise(F.get("busy", (place - idle).cast("int"))["trips"])
+    middle = (at(F.floor((F.size("days") - 1) / 2)) + at(F.floor(F.size("days") / 2))) / 2
+    usual = computed_once(usual, usual_trips=middle)
+    far = lambda trips: F.pow(trips - F.col("usual_trips"), 2) > 9 * F.when(F.col("usual_trips") < 1, 1.0).otherwise(F.col("usual_trips"))
+    without = F.transform(F.array_except("days", F.col("busy.day")), lambda d: F.struct(F.lit(0).cast("long").alias("trips"), d.alias("day")))
+    entries = F.concat(F.filter("busy", lambda e: far(e["trips"])), F.when(far(F.lit(0)), without).otherwise(F.array().cast("array<struct<trips:bigint,day:date>>")))
+    start = F.timestamp_micros(F.unix_date("day") * F.lit(MICROS["day"]) + F.col("hour") * F.lit(MICROS["hour"]))
+    return usual.select("pulocationid", "hour", "usual_trips", F.inline(entries)).select(start.alias("hour_start"), "pulocationid", "trips", "usual_trips")
+
+
+def zone_demand_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours in which a zone had far more or far fewer pickups than usual at that time of day."""
+    count = lambda: trips_once(read_archive(spark, source_dir)).groupBy(floor_to("pickup", "hour").alias("hour_start"), "pulocationid").agg(F.count("*").alias("trips"))
+    return unusual_hours(built_once(spark, source_dir, "hourly_pickups", count))

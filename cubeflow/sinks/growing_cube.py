@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from cubeflow.functions.timeparse import utc_date
 from cubeflow.operators import cubes
-from cubeflow.operators.cubes import CELL_TIME, CubeSpec
+from cubeflow.operators.cubes import CELL_TIME, ROWS, CubeSpec
 from cubeflow.sinks import cube_store
 from cubeflow.sinks.cube_store import DATE_PARTITION
 from cubeflow.sinks.tables import current_version, point_to
@@ -84,13 +84,31 @@ class GrowingCube:
             log(new.drop(DATE_PARTITION), held).write.parquet(f"{folder}/log")
             state["logs"].append(f"{folder}/log")
         if days:
-            both = held.unionByName(new.select(*self.schema.names))
-            merged = cubes.merge_partials(both, self.spec, "accumulate")
-            # Sums of sums have a wider type than what is stored.
-            merged = merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
-            cube_store.write_cube(merged, f"{folder}/cells", self.spec)
+            cube_store.write_cube(self._merged(held.unionByName(new.select(*self.schema.names))), f"{folder}/cells", self.spec)
         return self._published(spark, state, folder, days, marker)
 
+    def reduced(self, old: DataFrame, marker) -> GrowingCube:
+        """The next version: partials of ``old`` rows, which the cube holds, taken off again.
+
+        Cells without rows leave the cube. ``old`` should be stored, as it is read twice."""
+        spark = old.sparkSession
+        folder = f"{self.root}/{uuid.uuid4().hex}"
+        state = json.loads(self.state)
+        days = self._days(old.select(utc_date(CELL_TIME).alias(DATE_PARTITION)))
+        if days:
+            minus = old.select(*cubes.cell_keys(self.spec), *[(-F.col(c)).alias(c) for c in self.spec.partial_columns()])
+            left = self._merged(self.read(spark, days).unionByName(minus)).where(F.col(ROWS) > 0)
+            cube_store.write_cube(left, f"{folder}/cells", self.spec)
+            state["days"] = {day: path for day, path in state["days"].items() if day not in days}
+            schema = T.StructType([*self.schema, T.StructField(DATE_PARTITION, T.DateType())])
+            days = self._days(cube_store.read_cube(spark, f"{folder}/cells", schema))
+        return self._published(spark, state, folder, days, marker)
+
+    def _merged(self, parts: DataFrame) -> DataFrame:
+        merged = cubes.merge_partials(parts, self.spec, "accumulate")
+        # Sums of sums have a wider type than what is stored.
+        return merged.select(*[F.col(f.name).cast(f.dataType) for f in self.schema])
+
     @staticmethod
     def _days(parts: DataFrame) -> list[str]:
         return [str(row[0]) for row in parts.select(DATE_PARTITION).distinct().collect()]

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from cubeflow.plans import archive, demand, maintenance
+from cubeflow.plans import archive, demand, full_run, maintenance
 from cubeflow.presets import LOCATION_CUBE
 from cubeflow.sinks import cube_store
 from cubeflow.sinks.storage import run_folder
@@ -50,14 +50,16 @@ def test_one_scan_for_both_cubes(spark, sf001):
     assert plan.count("FileScan parquet") == 1
 
 
-def test_reset_empties_tables_and_keeps_old_files(spark, sf001):
+def test_reset_empties_the_tables_of_the_stream_until_it_runs_again(spark, sf001):
+    before = full_run.run_capture(spark, sf001)
     rows = {r["table_name"]: r for r in maintenance.cube_tables_reset(spark, sf001).collect()}
-    assert set(rows) == set(maintenance.TABLES)
-    for r in rows.values():
-        assert r["rows_before"] > 0 and r["rows_after"] == 0
-        assert r["old_generation"] != r["new_generation"]
-        assert os.path.isdir(r["old_generation"].replace("file:", ""))
-        assert os.path.isdir(os.path.join(r["new_generation"].replace("file:", ""), "_checkpoint"))
+    assert {"archive", "rejects", "keyed_trips"} < set(rows) and any(name.startswith("cube_") for name in rows)
+    assert all(r["rows_after"] == 0 for r in rows.values()) and rows["archive"]["rows_before"] > 0
+    assert {r["checkpoint"] for r in rows.values()} != {before.checkpoint}
+    rebuilt = full_run.run_capture(spark, sf001)
+    assert rebuilt.root != before.root
+    for name in ("archive", "keyed_trips"):
+        assert rebuilt.read(spark, name).count() == rows[name]["rows_before"]
 
 
 def test_forecast_beats_yesterday_on_held_out_day(spark, sf01):
