@@ -1,13 +1,15 @@
 """WARC archives as a Spark data source, written and read with ``format("warc")``.
 
-A folder holds one ``.warc.gz`` file for each task that wrote to it, and a list of the
-files of finished jobs; others are not read. Reading plans a partition for each file,
-parses a record's headers first and steps over its payload unless a query wants it.
-Each record is compressed alone and says in its gzip header how long it is.
+Reading plans a partition for each file, parses a record's headers first and steps over
+its payload unless a query wants it. Any archive can be read, compressed or not. A folder
+written here holds one ``.warc.gz`` file for each task, and a list of the files of finished
+jobs; others are not read. Its records say in their gzip headers how long they are, so that
+unwanted payloads need not be unpacked. In other compressed archives they have to be.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import struct
@@ -15,9 +17,10 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
@@ -53,6 +56,7 @@ def _record(values: dict[str, object]) -> bytes:
 
 #: A gzip header with the extra field "sl", the compressed and plain sizes of the record.
 _MEMBER = struct.Struct("<4sIHH2sHII")
+_GZIP = b"\x1f\x8b"
 
 
 def _compressed(record: bytes) -> bytes:
@@ -73,7 +77,8 @@ class WarcWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         files, folder = FileSystem.from_uri(self.path)
-        files.create_dir(folder, recursive=True)
+        # From here on, only the files of finished jobs count.
+        files.create_dir(f"{folder}/{_LISTS}", recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
         with files.open_output_stream(f"{folder}/{name}", compression=None) as out:
             for batch in iterator:
@@ -115,12 +120,20 @@ class WarcReader(DataSourceReader):
                 yield item
 
     def partitions(self) -> list[InputPartition]:
-        files, folder = FileSystem.from_uri(self.path)
-        found = []
-        for entry in files.get_file_info(FileSelector(f"{folder}/{_LISTS}", allow_not_found=True)):
-            with files.open_input_stream(entry.path) as file:
-                found += [_File(f"{folder}/{name}") for name in json.loads(file.read())]
-        return found or [_File("")]
+        files, path = FileSystem.from_uri(self.path)
+        if files.get_file_info(path).type == FileType.File:
+            return [_File(path)]
+        if files.get_file_info(f"{path}/{_LISTS}").type == FileType.Directory:
+            found = []
+            for entry in files.get_file_info(FileSelector(f"{path}/{_LISTS}")):
+                with files.open_input_stream(entry.path) as file:
+                    found += [_File(f"{path}/{name}") for name in json.loads(file.read())]
+            return found or [_File("")]
+        inside = files.get_file_info(FileSelector(path, recursive=True))
+        found = [_File(entry.path) for entry in inside if entry.path.endswith((".warc", ".warc.gz"))]
+        if not found:
+            raise ValueError(f"no WARC archives in {self.path}")
+        return found
 
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -128,25 +141,26 @@ class WarcReader(DataSourceReader):
         files, _ = FileSystem.from_uri(self.path)
         rows, size = [], 0
         with files.open_input_file(partition.path) as raw, io.BufferedReader(raw, 1 << 16) as file:
-            while member := file.read(_MEMBER.size):
-                end = file.tell() + _MEMBER.unpack(member)[6] - _MEMBER.size
-                unpacker, text = zlib.decompressobj(-zlib.MAX_WBITS), b""
-                # The record's own headers and the page's HTTP headers each end with an empty line.
-                while text.count(b"\r\n\r\n") < 2 and file.tell() < end - 8:
-                    text += unpacker.decompress(file.read(min(1024, end - 8 - file.tell())))
-                start = io.BytesIO(text)
-                start.readline()
-                head = _headers(start)
+            for head, block in _records(file):
                 values = {c: head.get(name.lower()) for c, name in HEADERS.items()}
-                if all(values[c] in allowed for c, allowed in self.wanted.items()):
-                    start.readline()
-                    length = values["payload_bytes"] = int(_headers(start)["content-length"])
-                    if "payload" in self.columns and values["record_type"] != "revisit":
-                        rest = unpacker.decompress(file.read(end - 8 - file.tell()))
-                        values["payload"] = (text[start.tell() :] + rest)[:length]
+                if not all(values[c] in allowed for c, allowed in self.wanted.items()):
+                    continue
+                length, http = int(head["content-length"]), {}
+                if head.get("content-type", "").startswith("application/http"):
+                    length -= len(block.readline(length))
+                    http, used = _headers(block, length)
+                    length -= used
+                if values["record_type"] == "revisit":
+                    stated = http.get("content-length", "")
+                    values["payload_bytes"] = int(stated) if stated.isdecimal() else None
+                else:
+                    values["payload_bytes"] = length
+                    if "payload" in self.columns:
+                        values["payload"] = block.read(length)
                         size += length
-                    rows.append([values.get(c) for c in self.columns])
-                file.seek(end)
+                        if len(values["payload"]) < length:
+                            raise EOFError(f"{partition.path} ends inside a record")
+                rows.append([values.get(c) for c in self.columns])
                 if size > BATCH_BYTES or len(rows) == 10_000:
                     yield self._batch(rows)
                     rows, size = [], 0
@@ -158,17 +172,68 @@ class WarcReader(DataSourceReader):
         return pa.RecordBatch.from_arrays([pa.array(v, kinds.get(c, pa.string())) for c, v in zip(self.columns, zip(*rows))], self.columns)
 
 
-def _headers(file: io.BytesIO) -> dict[str, str]:
-    """The lines up to the next empty one, by lower-case name."""
-    found = {}
-    while line := file.readline().rstrip(b"\r\n"):
+class _Inflated(io.RawIOBase):
+    """The text of one compressed record, unpacked as far as someone reads it."""
+
+    def __init__(self, file: BinaryIO, end: int) -> None:
+        self.file, self.end, self.unpacker = file, end, zlib.decompressobj(-zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        text = b""
+        while not text and not self.unpacker.eof:
+            packed = self.unpacker.unconsumed_tail or self.file.read(min(max(1024, len(buffer) // 4), self.end - self.file.tell()))
+            text = self.unpacker.decompress(packed, len(buffer))
+            if not packed and not text and not self.unpacker.eof:
+                raise EOFError("the archive ends inside a record")
+        buffer[: len(text)] = text
+        return len(text)
+
+
+def _records(file: BinaryIO) -> Iterator[tuple[dict[str, str], BinaryIO]]:
+    """The headers of each record, and a stream that stands at the start of its block.
+
+    Whatever is not read of a block is stepped over."""
+    while lead := file.read(_MEMBER.size):
+        sizes = _MEMBER.unpack(lead) if len(lead) == _MEMBER.size else [b""]
+        if sizes[0] != _GZIP + b"\x08\x04" or sizes[3:6] != (12, b"sl", 8):
+            break
+        end = file.tell() - _MEMBER.size + sizes[6]
+        text = io.BufferedReader(_Inflated(file, end - 8), 2048)
+        text.readline()
+        yield _headers(text)[0], text
+        file.seek(end)
+    file.seek(-len(lead), io.SEEK_CUR)
+    text = gzip.GzipFile(fileobj=file) if lead.startswith(_GZIP) else file
+    while line := text.readline():
+        if line.startswith(b"WARC/"):
+            head, _ = _headers(text)
+            end = text.tell() + int(head["content-length"])
+            yield head, text
+            text.seek(end)
+        elif line.strip():
+            raise ValueError(f"not the start of a WARC record: {line[:80]!r}")
+
+
+def _headers(file: BinaryIO, room: int = 1 << 30) -> tuple[dict[str, str], int]:
+    """The lines up to the next empty one, by lower-case name, and how many of the next ``room`` bytes they take."""
+    found, used = {}, 0
+    while line := file.readline(room - used):
+        used += len(line)
+        if not line.strip(b"\r\n"):
+            break
         name, _, value = line.decode("utf-8", "replace").partition(":")
         found[name.lower()] = value.strip()
-    return found
+    return found, used
 
 
 class WarcSource(DataSource):
-    """``schema`` may name fewer columns than :data:`SCHEMA`; without ``payload``, none is decoded."""
+    """``path`` is an archive or a folder of them; a folder without any is an error.
+
+    ``schema`` may name fewer columns than :data:`SCHEMA`; without ``payload``, none is decoded.
+    The payload is the block of a record, without the HTTP headers of requests and responses."""
 
     @classmethod
     def name(cls) -> str:
@@ -197,6 +262,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, id_
     with the smallest id is stored (a null id comes last; of equal ids, one), and the others refer to it.
 
     Record ids are ``urn:page:`` with the page's id, empty for null. A null page is an empty payload.
+    A table without rows gives an archive without records. Further columns are not archived.
     """
     use_warc(pages.sparkSession)
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
