@@ -23,9 +23,9 @@ from cubeflow.llm.near import mark_near_duplicates
 from cubeflow.llm.packing import pack_documents
 from cubeflow.llm.personal_data import find_personal_data
 from cubeflow.llm.quality import judge_quality
-from cubeflow.llm.tables import computed_once, read_table
+from cubeflow.llm.tables import computed_once, read_table, stored
 from cubeflow.llm.token_store import read_tokens, write_tokens
-from cubeflow.llm.urls import NameModel, Rule, common_words, judge_urls
+from cubeflow.llm.urls import Rule, judge_urls, word_counts
 from cubeflow.llm.warc import archive_pages, use_warc
 from cubeflow.sinks.storage import run_folder
 
@@ -71,12 +71,12 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = run_folder(spark, "page-archive")
     archive_pages(read_table(spark, folder, "pages"), path)
     archive = spark.read.format("warc")
-    stored = archive.load(path).where("record_type = 'response'")
-    stored = stored.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}).drop("payload")
+    responses = archive.load(path).where("record_type = 'response'")
+    responses = responses.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}).drop("payload")
     revisits = archive.schema("record_type string, record_id string, refers_to string, target_uri string, payload_digest string, payload_bytes long").load(path)
     revisits = revisits.where("record_type = 'revisit'").withColumn("payload_digest", F.regexp_replace("payload_digest", "^sha256:", ""))
     page = lambda column: F.nullif(F.regexp_extract(column, "^<urn:page:(.*)>$", 1), F.lit("")).cast("long")
-    return stored.unionByName(revisits).select(
+    return responses.unionByName(revisits).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), F.col("target_uri").alias("url")
     )
 
@@ -101,8 +101,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the site of each page may be used."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    model = NameModel(corpus=common_words(read_table(spark, folder, "documents")))
-    return judge_urls(pages, URL_RULES, model=model).select("doc.page_id", "host", "path", "rule", "verdict")
+    words = stored(word_counts(read_table(spark, folder, "documents")), "word-counts")
+    return judge_urls(pages, URL_RULES, words=words).select("doc.page_id", "host", "path", "rule", "verdict")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

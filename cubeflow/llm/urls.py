@@ -7,10 +7,8 @@ the words found.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from math import log
 from typing import NamedTuple
 
@@ -66,6 +64,8 @@ environment news, climate research, ocean science, earth observatory, star chart
 """
 #: Inflected forms of a word count as one if they start with the same letters, so many at most.
 STEM = 5
+#: Words are no longer than a part of a host name can be.
+LONGEST_WORD = 63
 
 
 class Rule(NamedTuple):
@@ -80,63 +80,85 @@ def _names(text: str) -> list[list[str]]:
     return [name.split() for name in text.replace("\n", " ").split(",")]
 
 
-def common_words(docs: DataFrame, text_column: str = "text", limit: int = 20_000) -> dict[str, int]:
-    """How often the most frequent words of all texts occur: ``limit`` at most, so that every
-    task can hold them. Words with letters that host names lack are left out."""
-    words = docs.select(F.explode(F.split(F.lower(text_column), r"[^\p{L}]+")).alias("word")).where(F.col("word").rlike("^[a-z]{2,24}$"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n"))
-    return {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()}
+def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """How often each ``word`` of all texts occurs, as ``n``. Words that no host name can hold are left out."""
+    words = docs.select(F.explode(F.split(F.lower(text_column), r"[^\p{L}]+")).alias("word"))
+    return words.where(F.col("word").rlike(f"^[a-z]{{2,{LONGEST_WORD}}}$")).groupBy("word").agg(F.count("*").alias("n"))
 
 
 class NameModel:
-    """A unigram model of the words in ``corpus`` (with their counts) and in both kinds of
-    names, and the classes of naive Bayes, which only the names teach."""
+    """A unigram model of the words in both kinds of names and in a corpus of ``corpus_words``
+    words, and the classes of naive Bayes, which only the names teach.
 
-    def __init__(self, unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES, prior: float = 0.2, corpus: Mapping[str, int] | None = None) -> None:
-        listed = [Counter(w for name in _names(text) for w in name) for text in (unwanted, wanted)]
-        names = listed[0] + listed[1]
+    Counts of the corpus are given with each name: those of the words that it may hold."""
+
+    def __init__(self, unwanted: str = UNWANTED_NAMES, wanted: str = WANTED_NAMES, prior: float = 0.2, corpus_words: int = 0) -> None:
+        bad, good = (Counter(w for name in _names(text) for w in name) for text in (unwanted, wanted))
+        names = bad + good
         # Together, the names weigh at least a hundredth of the corpus: few texts speak of casinos.
-        weight = max(1.0, sum((corpus or {}).values()) / 100 / sum(names.values()))
-        words = Counter(corpus or {})
-        for word, n in names.items():
-            words[word] += n * weight
-        self.total = sum(words.values())
-        self.cost = {w: -log(n / self.total) for w, n in words.items()}
-        self.longest = max(map(len, words))
-        bad, good = (Counter(w[:STEM] for w in counts.elements()) for counts in listed)
+        weight = max(1.0, corpus_words / 100 / sum(names.values()))
+        self.listed = {word: n * weight for word, n in names.items()}
+        self.total = corpus_words + sum(self.listed.values())
+        bad, good = (Counter(w[:STEM] for w in counts.elements()) for counts in (bad, good))
         stems = bad | good
         seen = lambda counts, w: log((counts[w] + 0.5) / (sum(counts.values()) + 0.5 * len(stems)))
         self.evidence = {w: seen(bad, w) - seen(good, w) for w in stems}
         self.prior = log(prior / (1 - prior))
 
-    def split(self, name: str) -> list[str]:
-        """The likeliest words of ``name``. Letters outside known words cost more than any word."""
+    def split(self, name: str, corpus: Mapping[str, int] = {}) -> list[tuple[str, bool]]:
+        """The likeliest words of ``name``, and whether each is known. Letters outside known words cost more than any word."""
         letter = log(self.total) + 3
-        best: list[tuple[float, int]] = [(0.0, 0)]
+        best: list[tuple[float, int, bool]] = [(0.0, 0, False)]
         for end in range(1, len(name) + 1):
-            options = [(best[end - 1][0] + letter, end - 1)]
-            for start in range(max(0, end - self.longest), end):
-                if (cost := self.cost.get(name[start:end])) is not None:
-                    options.append((best[start][0] + cost, start))
+            options = [(best[end - 1][0] + letter, end - 1, False)]
+            for start in range(max(0, end - LONGEST_WORD), end):
+                word = name[start:end]
+                if n := corpus.get(word, 0) + self.listed.get(word, 0):
+                    options.append((best[start][0] - log(n / self.total), start, True))
             best.append(min(options))
         words, end = [], len(name)
         while end:
-            start = best[end][1]
-            words.append(name[start:end])
+            _, start, known = best[end]
+            words.append((name[start:end], known))
             end = start
         return words[::-1]
 
-    def score(self, host: str, path: str) -> float:
-        """Log odds that the site is unwanted. A part counts if known words make up most of it;
-        words of the corpus that no listed name has speak for neither side. A path says less
-        about a site than its name, so its words weigh half."""
-        total = self.prior
-        for text, weight in ((host, 1.0), (path.lower(), 0.5)):
-            for part in re.findall("[a-z]+", text):
-                known = [w for w in self.split(part) if w in self.cost]
-                if 10 * sum(map(len, known)) >= 8 * len(part):
-                    total += weight * sum(self.evidence.get(w[:STEM], 0.0) for w in known)
-        return total
+    def score(self, part: str, corpus: Mapping[str, int] = {}) -> float:
+        """How much a part of a name speaks for an unwanted site, as log odds. It counts if known
+        words make up most of it; words that no listed name has speak for neither side."""
+        known = [word for word, listed in self.split(part, corpus) if listed]
+        return sum(self.evidence.get(w[:STEM], 0.0) for w in known) if 10 * sum(map(len, known)) >= 8 * len(part) else 0.0
+
+
+def score_parts(parts: DataFrame, words: DataFrame, model: NameModel) -> DataFrame:
+    """The ``score`` of each different ``part``. Each gets a dictionary of its own: the words of the corpus that it holds."""
+    parts = parts.select("part").distinct()
+    places = parts.select("part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("start"))
+    longest = F.least(F.lit(LONGEST_WORD), F.length("part") - F.col("start") + 1)
+    pieces = places.select("part", "start", F.explode(F.sequence(F.lit(1), longest)).alias("length"))
+    pieces = pieces.where("length > 1").select("part", F.substring("part", F.col("start"), F.col("length")).alias("word"))
+    held = pieces.join(words, "word").groupBy("part").agg(F.collect_set(F.struct("word", "n")).alias("held"))
+
+    @F.pandas_udf("double")
+    def score(part: pd.Series, word: pd.Series, n: pd.Series) -> pd.Series:
+        none: list = []
+        return pd.Series([model.score(p, dict(zip(none if w is None else w, none if m is None else m))) for p, w, m in zip(part, word, n)], dtype="float64")
+
+    return parts.join(held, "part", "left").select("part", score("part", "held.word", "held.n").alias("score"))
+
+
+def score_names(names: DataFrame, words: DataFrame, model: NameModel) -> DataFrame:
+    """Log odds that a site is unwanted, for each different ``host`` and ``path`` with any letters.
+
+    A path says less about a site than its name, so it weighs half. Scores are summed in
+    millionths: the order of rows cannot change a verdict."""
+    letters = lambda text: F.regexp_extract_all(text, F.lit("[a-z]+"), F.lit(0))
+    weighed = lambda parts, weight: F.transform(parts, lambda p: F.struct(p.alias("part"), F.lit(weight).alias("weight")))
+    path = letters(F.regexp_replace(F.lower("path"), "[0-9]+", ""))
+    parts = names.select("host", "path").distinct().select("host", "path", F.inline(F.concat(weighed(letters(F.col("host")), 1.0), weighed(path, 0.5))))
+    scored = parts.join(score_parts(parts, words, model), "part")
+    total = F.sum(F.round(F.col("score") * F.col("weight") * 1_000_000).cast("long")) / 1_000_000
+    return scored.groupBy("host", "path").agg((total + model.prior).alias("unwanted"))
 
 
 def _by_rules(rules: Sequence[Rule]) -> tuple[Column, Column]:
@@ -149,22 +171,21 @@ def _by_rules(rules: Sequence[Rule]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url", model: NameModel | None = None) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_column: str = "url", words: DataFrame | None = None) -> DataFrame:
     """Every row of ``pages`` (as struct ``doc``) with ``host``, ``path``, the ``rule`` that decides
     (or null) and the ``verdict``, "allow" or "block".
 
-    A null URL, or one without ``://``, has an empty host and path, and is allowed.
+    ``words`` has counts from :func:`word_counts`; it is read several times, so it should be
+    stored. A null URL, or one without ``://``, has an empty host and path, and is allowed.
+    Of rules of equal length that fit, the last one decides. Repeated rows each get a verdict.
     """
-    model = model or NameModel()
-
-    @F.pandas_udf("double")
-    def unwanted(host: pd.Series, path: pd.Series) -> pd.Series:
-        score = lru_cache(100_000)(model.score)
-        return pd.Series([score(h, re.sub(r"\d+", "", p)) for h, p in zip(host, path)], dtype="float64")
-
+    words = pages.sparkSession.createDataFrame([], "word string, n long") if words is None else words
+    model = NameModel(corpus_words=words.agg(F.sum("n")).first()[0] or 0)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     part = lambda group: F.coalesce(F.regexp_extract(url_column, r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
     frame, doc = set_aside(pages, host=F.translate(part(1), upper, lower), path=part(2))
     rule, verdict = _by_rules(rules)
-    method = F.when(unwanted("host", "path") > 0, "block").otherwise("allow")
-    return frame.select(doc, "host", "path", rule.alias("rule"), F.coalesce(verdict, method).alias("verdict"))
+    frame = frame.withColumns({"rule": rule, "decided": verdict})
+    names = score_names(frame.where("decided is null"), words, model)
+    method = F.when(F.col("unwanted") > 0, "block").otherwise("allow")
+    return frame.join(names, ["host", "path"], "left").select(doc, "host", "path", "rule", F.coalesce("decided", method).alias("verdict"))

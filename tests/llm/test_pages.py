@@ -1,8 +1,16 @@
+import gzip
 import hashlib
+import itertools
+import math
+import random
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
 
 from cubeflow.llm.html_examples import LABELLED_PAGES
 from cubeflow.llm.html_text import blocks_of, extract_text, features, is_main, train_tree
-from cubeflow.llm.urls import UNWANTED_NAMES, WANTED_NAMES, NameModel, Rule, common_words, judge_urls
+from cubeflow.llm.urls import UNWANTED_NAMES, WANTED_NAMES, NameModel, Rule, judge_urls, score_names, word_counts
 from cubeflow.llm.warc import archive_pages, use_warc
 from cubeflow.sinks.storage import run_folder
 
@@ -50,7 +58,7 @@ def test_urls_by_rule_and_by_words(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "a.org", "/x/")]
     urls = ["http://A.org/x/1?q#f", "http://b.a.org/y", "https://casinowin.com", "http://citylibrary.net/p#://x", None, "no scheme", "x://h?p=/"]
     rows = [(i, u, None, "") for i, u in enumerate(urls)]
-    found = [tuple(r)[1:] for r in judge_urls(spark.createDataFrame(rows, SCHEMA).coalesce(1), rules).collect()]
+    found = [tuple(r)[1:] for r in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).orderBy("doc.page_id").collect()]
     assert found == [
         ("a.org", "/x/1", "a.org/x/", "block"),
         ("b.a.org", "/y", "org/", "allow"),
@@ -64,8 +72,20 @@ def test_urls_by_rule_and_by_words(spark):
 
 def test_names_are_split_into_words():
     model = NameModel()
-    assert model.split("cheappillsonline") == ["cheap", "pills", "online"]
-    assert model.score("dailynews.com", "/") < 0 < model.score("freecasinobonus.com", "/") and model.score("qzxvk.com", "/ads1") < 0
+    assert [word for word, _ in model.split("cheappillsonline")] == ["cheap", "pills", "online"]
+    assert model.score("dailynews") < 0 < model.score("freecasinobonus") and model.score("qzxvk") == 0
+
+
+def test_splits_equal_trying_every_split():
+    rng = random.Random(1)
+    for _ in range(200):
+        name = "".join(rng.choice("ab") for _ in range(rng.randrange(1, 9)))
+        corpus = {"".join(rng.choice("ab") for _ in range(rng.randrange(2, 5))): rng.randrange(1, 99) for _ in range(6)}
+        model = NameModel("xx", "yy", corpus_words=sum(corpus.values()))
+        cost = lambda word: -math.log(corpus[word] / model.total) if word in corpus else len(word) * (math.log(model.total) + 3)
+        cuts = [c for n in range(len(name)) for c in itertools.combinations(range(1, len(name)), n)]
+        best = min(sum(cost(name[i:j]) for i, j in zip((0, *c), (*c, len(name)))) for c in cuts)
+        assert math.isclose(sum(cost(word) for word, _ in model.split(name, corpus)), best)
 
 
 def test_names_that_are_not_listed(spark):
@@ -75,11 +95,21 @@ def test_names_that_are_not_listed(spark):
     listed = {"".join(name.split()) for name in (UNWANTED_NAMES + "," + WANTED_NAMES).split(",")}
     assert not listed & {n.replace("-", "") for n in unwanted + wanted}
     text = "The gamblers left the den. World station teachers, walks and meals: gardeners, farmers market, planet sites caf\u00e9 essex"
-    corpus = common_words(spark.createDataFrame([(text,), (None,), ("the",)], "text string"))
-    assert corpus["the"] == 3 and "caf" not in corpus and len(common_words(spark.createDataFrame([(text,)], "text string"), limit=4)) == 4
-    model = NameModel(corpus=corpus)
-    right = [model.score(f"{n}.com", "/") > 0 for n in unwanted] + [model.score(f"{n}.com", "/") < 0 for n in wanted]
-    assert sum(right) >= 0.85 * len(right), [n for n, r in zip(unwanted + wanted, right) if not r]
+    words = word_counts(spark.createDataFrame([(text,), (None,), ("the",)], "text string"))
+    counts = {r.word: r.n for r in words.collect()}
+    assert counts["the"] == 3 and "caf" not in counts
+    names = spark.createDataFrame([(f"{n}.com", "/1") for n in unwanted + wanted], "host string, path string")
+    scores = {r.host[:-4]: r.unwanted for r in score_names(names, words, NameModel(corpus_words=sum(counts.values()))).collect()}
+    wrong = [n for n in unwanted if scores[n] <= 0] + [n for n in wanted if scores[n] >= 0]
+    assert len(wrong) <= 0.15 * len(scores), wrong
+
+
+def test_urls_of_odd_tables(spark):
+    assert judge_urls(spark.createDataFrame([], SCHEMA), []).count() == 0
+    # A column with the name of a result, a repeated row and a very long part.
+    rows = [("http://casinowin.com/" + "win" * 5000, "x"), ("http://casinowin.com/", "x"), ("http://casinowin.com/", "x")]
+    found = judge_urls(spark.createDataFrame(rows, "url string, host string"), []).collect()
+    assert [r.verdict for r in found] == ["block"] * 3 and {r.doc.host for r in found} == {"x"}
 
 
 def test_archive_round_trip(spark):
@@ -100,3 +130,36 @@ def test_archive_round_trip(spark):
     use_warc(spark)
     archive_pages(spark.createDataFrame([], SCHEMA), empty := run_folder(spark, "test-archive"))
     assert spark.read.format("warc").load(empty).count() == 0
+
+
+def record(kind, block, *more):
+    """A record as other programs write it."""
+    return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", *more, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_programs(spark):
+    http = "Content-Type: application/http; msgtype=response"
+    page = b"<p>WARC/1.0\r\n\r\n" * 9000
+    records = [
+        record("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        record("response", b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\n" + page, "WARC-Target-URI: http://a/", http),
+        record("response", b"HTTP/1.1 204 No Content", http),
+        record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http),
+        record("metadata", b""),
+    ]
+    use_warc(spark)
+    folder = tempfile.mkdtemp(prefix="cubeflow-archives-")
+    with pytest.raises(Exception, match="no WARC archives"):
+        spark.read.format("warc").load(folder).count()
+    for name, data in {"plain.warc": b"".join(records), "whole.warc.gz": gzip.compress(b"".join(records)), "each.warc.gz": b"".join(map(gzip.compress, records))}.items():
+        with open(f"{folder}/{name}", "wb") as file:
+            file.write(data)
+        found = [(r.record_type, r.payload_bytes, r.payload) for r in spark.read.format("warc").load(f"{folder}/{name}").collect()]
+        assert found == [("warcinfo", 13, b"software: x\r\n"), ("request", 0, b""), ("response", len(page), page), ("response", 0, b""), ("revisit", None, None), ("metadata", 0, b"")]
+    pages = spark.read.format("warc").load(folder).where(F.col("target_uri") == "http://a/")
+    assert [r.payload for r in pages.collect()] == [page] * 3
+    with open(f"{folder}/plain.warc", "r+b") as file:
+        file.truncate(5000)
+    with pytest.raises(Exception, match="ends inside a record"):
+        spark.read.format("warc").load(f"{folder}/plain.warc").collect()
