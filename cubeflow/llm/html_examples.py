@@ -3,6 +3,8 @@
 Blocks inside an element with the attribute ``data-main`` belong to it.
 """
 
+import random
+
 LABELLED_PAGES = [
     """<body><header><a href=/>The Gazette</a></header><nav><ul><li><a href=/1>Home</a><li><a href=/2>World news</a><li>
     <a href=/3>Sport</a></ul></nav><article><h1 data-main>Bridge opens</h1><p data-main>The new bridge over the river opened on Monday
@@ -37,3 +39,72 @@ LABELLED_PAGES = [
     the morning, shade at noon, and water that is not too far away.<p data-main>Start in spring.</main><div class=comments-area><article
     class=comment-body><p>We have had two hives in our garden for years and never been stung.</article></div></div>""",
 ]
+
+
+def made_up_pages(count: int = 400, seed: int = 1) -> list[str]:
+    """Pages of many layouts. Half of them have no names of classes that tell a frame from the
+    article, and a third no article element. Only how many words and links stand where
+    matters to the classifier, so the words themselves say nothing."""
+    rng = random.Random(seed)
+    text = lambda low, high: " ".join(["word"] * rng.randint(low, high))
+    link = lambda low, high: f"<a href=/x>{text(low, high)}</a>"
+    maybe = lambda chance, part: part if rng.random() < chance else ""
+
+    def page() -> str:
+        if rng.random() < 0.1:
+            return f"<body data-main>{text(2, 60)}" + "".join(f"<p>{text(1, 60)}</p>" for _ in range(rng.randint(0, 4)))
+        telling = rng.random() < 0.5
+        # Some pages have no paragraphs, only more elements that divide them.
+        p = rng.choice(["p", "p", "p", "div"])
+        name = lambda *names: f' class="{rng.choice(names)}"' if telling else ""
+
+        def links(*names: str) -> str:
+            items = [link(1, 6) for _ in range(rng.randint(2, 9))]
+            shape = rng.randrange(4)
+            if shape == 0:
+                return f"<nav>{' '.join(items)}</nav>"
+            if shape == 1:
+                return f"<div{name(*names)}>{' | '.join(items)}</div>"
+            return f"<div{name(*names)}><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul></div>"
+
+        def block() -> str:
+            kind = rng.random()
+            if kind < 0.55:
+                return f"<{p} data-main>{text(12, 70)} {maybe(0.3, link(1, 4))} {text(1, 20)}</{p}>"
+            if kind < 0.7:
+                return f"<{(e := rng.choice([p, 'div']))} data-main>{text(1, 11)}</{e}>"
+            if kind < 0.8:
+                return f"<h2 data-main>{text(1, 7)}</h2>"
+            if kind < 0.9:
+                return "<ul>" + "".join(f"<li data-main>{text(1, 14)}</li>" for _ in range(rng.randint(2, 5))) + "</ul>"
+            if kind < 0.93:
+                return f"<p data-main>{link(2, 9)}</p>"
+            if kind < 0.95:
+                return f"<blockquote data-main>{text(5, 40)}</blockquote>"
+            if kind < 0.97:
+                return f"<aside><p>{text(3, 40)}</p></aside>"
+            return f"<div{name('ad', 'google-ads', 'share')}>{maybe(0.5, text(1, 4))} {link(3, 12)}</div>"
+
+        body = f"<h1 data-main>{text(2, 9)}</h1>" + "".join(block() for _ in range(rng.randint(2, 10)))
+        wrapper = rng.choice(["article", "main", "div"])
+        offer = f"<div{name('newsletter', 'promo')}>{text(4, 25)} {link(1, 4)}</div>"
+        comment = lambda: f"<{p}>{text(3, 50)}</{p}>"
+        comments = f'<section class="{rng.choice(["comments", "user-comments", "replies"])}"><h3>{text(1, 3)}</h3>{comment()}{comment()}</section>'
+        notice = f"<{(tag := rng.choice(['div', 'footer']))}{name('footer', 'site-footer')}>{text(3, 14)} {maybe(0.5, link(1, 3))}</{tag}>"
+        return "".join(
+            [
+                "<body>",
+                maybe(0.3, f"<div{name('cookie-notice', 'consent')}>{text(6, 25)} {link(1, 3)}</div>"),
+                maybe(0.6, f"<div{name('header', 'masthead')}>{link(1, 4)}</div>"),
+                links("menu", "navbar"),
+                f"<{wrapper}>{body}{maybe(0.2, comments)}</{wrapper}>",
+                maybe(0.2, f"<aside><h3>{text(1, 4)}</h3><p>{text(5, 50)}</p></aside>"),
+                maybe(0.5, links("related", "recommended")),
+                maybe(0.4, offer),
+                maybe(0.4, comments),
+                maybe(0.9, notice),
+                "</body>",
+            ]
+        )
+
+    return [page() for _ in range(count)]

@@ -1,15 +1,18 @@
 """The main text of web pages.
 
-A page becomes a flat list of text blocks. A decision tree, trained on a few labelled
-pages, judges each block by its own and its neighbours' word counts and link
-densities, and by what kind of element it stands in.
+A page becomes a flat list of text blocks. A decision tree, trained on labelled pages of
+many layouts, judges each block by its own and its neighbours' word counts and link
+densities, and by what kind of element it stands in. Names of classes are one hint among
+others: many pages have none that tell.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -17,7 +20,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cubeflow.llm.html_examples import LABELLED_PAGES
+from cubeflow.llm.html_examples import LABELLED_PAGES, made_up_pages
 from cubeflow.llm.tables import with_doc
 
 #: Elements whose content is never text of the page.
@@ -33,7 +36,14 @@ FRAME_WORDS = set(
     sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 #: What such names are combined with. "site-footer" is a footer, but "has-sidebar" is a page with one.
-FRAME_PARTS = set("area bar block body bottom box button buttons container form inner links list main notice page posts primary secondary section site thread top wrapper".split())
+FRAME_PARTS = set(
+    """area article bar block body bottom box button buttons container content form google inner left link links list main notice page post posts
+    primary right secondary section site slot story text thread top unit user wrapper""".split()
+)
+#: Names that mean a heading inside an article, not the head of the page.
+HEADING_WORDS = {"banner", "header", "masthead"}
+#: What a block's own element says about it: 0 for elements that only divide the page.
+KINDS = dict.fromkeys(("p", "blockquote", "pre"), 1) | dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), 2) | dict.fromkeys(("li", "td", "th", "dt", "dd", "figcaption", "caption"), 3)
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where another one of their kind, or their parent, starts or ends.
@@ -42,32 +52,60 @@ _WORDS = re.compile(r"[a-z]+")
 _UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 
 
-def names_frame(names: str) -> bool:
+def names_frame(names: str, in_article: bool = False) -> bool:
     """Whether one of the names, divided by white space, is that of a frame as a whole."""
-    return any((words := set(_WORDS.findall(name))) & FRAME_WORDS and words <= FRAME_WORDS | FRAME_PARTS for name in names.lower().split())
+    telling = FRAME_WORDS - HEADING_WORDS if in_article else FRAME_WORDS
+    return any((words := set(_WORDS.findall(name))) & telling and words <= FRAME_WORDS | FRAME_PARTS for name in names.lower().split())
+
+
+class Block(NamedTuple):
+    text: str
+    words: int
+    link_words: int
+    #: Inside an element that frames a page's text, and inside one that is named like that.
+    frame: bool
+    named: bool
+    article: bool
+    kind: int
+    label: bool
+
+
+class Element(NamedTuple):
+    tag: str = ""
+    hidden: bool = False
+    frame: bool = False
+    named: bool = False
+    article: bool = False
+    label: bool = False
 
 
 class BlockParser(HTMLParser):
-    """Collects ``blocks``: text, words, words in links, inside a frame, inside an article, labelled."""
+    """Collects the ``blocks`` of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.blocks: list[Block] = []
+        self.open = [Element()]
+        #: How many elements of each kind are open, so that a stray end tag need not search them all.
+        self.depth: Counter[str] = Counter()
         self.text: list[str] = []
         self.link_words = self.links = 0
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, _, frame, article, label = self.open[-1]
-            self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), frame, article, label))
+            inside = self.open[-1]
+            links = min(self.link_words, len(words))
+            self.blocks.append(Block(" ".join(words), len(words), links, inside.frame, inside.named, inside.article, KINDS.get(inside.tag, 0), inside.label))
         self.text, self.link_words = [], 0
 
+    def close_last(self) -> None:
+        self.depth[self.open.pop().tag] -= 1
+
     def end_head(self) -> None:
         """Pages may leave out the end tag of their head."""
-        if self.open[-1][0] == "head":
-            self.open.pop()
+        if self.open[-1].tag == "head":
+            self.close_last()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
@@ -81,20 +119,19 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         self.links = 0
-        if tag in CLOSED_BY_NEXT and self.open[-1][0] == tag:
-            self.open.pop()
-        elif self.open[-1][0] == "p":
-            self.open.pop()
-        _, hidden, frame, article, label = self.open[-1]
-        names = dict(attrs)
-        named = names_frame(" ".join(names.get(k) or "" for k in ("class", "id", "role")))
-        if tag == "main" or tag == "article" and not any(x[0] in ("article", "aside", "footer", "nav") for x in self.open):
+        if tag in CLOSED_BY_NEXT and self.open[-1].tag == tag or self.open[-1].tag == "p":
+            self.close_last()
+        outer, names = self.open[-1], dict(attrs)
+        named = names_frame(" ".join(names.get(k) or "" for k in ("class", "id", "role")), outer.article)
+        if tag == "main" or tag == "article" and not any(self.depth[t] for t in ("article", "aside", "footer", "nav")):
             # What it stands in was a wrapper of the page; but comments can be articles too.
-            frame = tag == "article" and named
+            frame, named = False, tag == "article" and named
         else:
-            frame = frame or tag in FRAME or tag == "header" and not article or tag not in ("body", "html", "article") and named
-        article = article or tag in ("article", "main")
-        self.open.append((tag, hidden or tag in HIDDEN, frame, article, label or "data-main" in names))
+            frame = outer.frame or tag in FRAME or tag == "header" and not outer.article
+            named = outer.named or tag not in ("body", "html", "article") and named
+        article = outer.article or tag in ("article", "main")
+        self.open.append(Element(tag, outer.hidden or tag in HIDDEN, frame, named, article, outer.label or "data-main" in names))
+        self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -102,21 +139,22 @@ class BlockParser(HTMLParser):
         if tag in INLINE or tag in VOID:
             return
         self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
+        while self.depth[tag] > 0:
+            last = self.open[-1].tag
+            self.close_last()
+            if last == tag:
                 break
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.end_head()
-        if not self.open[-1][1]:
+        if not self.open[-1].hidden:
             self.text.append(data)
             if self.links:
                 self.link_words += len(data.split())
 
 
-def blocks_of(html: str) -> list[tuple[str, int, int, bool, bool, bool]]:
+def blocks_of(html: str) -> list[Block]:
     parser = BlockParser()
     parser.feed(_UNFINISHED_TAG.sub("", html))
     parser.close()
@@ -124,22 +162,27 @@ def blocks_of(html: str) -> list[tuple[str, int, int, bool, bool, bool]]:
     return parser.blocks
 
 
-def features(blocks: Sequence[tuple[str, int, int, bool, bool, bool]]) -> list[list[float]]:
-    """For each block: words and link density of itself, the one before and the one after, frame, article."""
-    density = [(0.0, 0.0), *((float(words), links / words) for _, words, links, *_ in blocks), (0.0, 0.0)]
-    return [[*density[i + 1], *density[i], *density[i + 2], float(b[3]), float(b[4])] for i, b in enumerate(blocks)]
+def features(blocks: Sequence[Block]) -> list[list[float]]:
+    """For each block: words and link density of the one before, itself and the one after; whether it
+    stands in a frame, in something named like one, in an article, or outside of the page's article; its kind."""
+    density = [(0.0, 0.0), *((float(b.words), b.link_words / b.words) for b in blocks), (0.0, 0.0)]
+    has_article = any(b.article for b in blocks)
+    return [
+        [*density[i], *density[i + 1], *density[i + 2], float(b.frame), float(b.named), float(b.article), float(has_article and not b.article), float(b.kind)]
+        for i, b in enumerate(blocks)
+    ]
 
 
 Tree = float | tuple[int, float, "Tree", "Tree"]
 
 
-def train_tree(spark: SparkSession, pages: Sequence[str] = LABELLED_PAGES, depth: int = 4) -> Tree:
+def train_tree(spark: SparkSession, pages: Sequence[str] | None = None, depth: int = 8) -> Tree:
     """A tree that tells blocks of the article (1) from others (0), as nested tuples of feature,
     threshold, and the trees for values up to the threshold and above it."""
     rows = []
-    for page in pages:
+    for page in [*LABELLED_PAGES, *made_up_pages()] if pages is None else pages:
         blocks = blocks_of(page)
-        rows += [(float(b[5]), Vectors.dense(f)) for b, f in zip(blocks, features(blocks))]
+        rows += [(float(b.label), Vectors.dense(f)) for b, f in zip(blocks, features(blocks))]
     table = spark.createDataFrame(rows, ["label", "features"]).coalesce(1)
     model = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=2, seed=1).fit(table)
 
@@ -164,6 +207,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", tree: Tree | None
     order, one a line, white space in a block as one space.
 
     Null, empty or unreadable pages, and pages without an article, give an empty text.
+    Repeated rows are read one by one and each give their text.
     """
     tree = train_tree(pages.sparkSession) if tree is None else tree
 
@@ -172,7 +216,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", tree: Tree | None
             texts = []
             for html in batch.column("html"):
                 blocks = blocks_of(html.as_py() or "")
-                texts.append("\n".join(b[0] for b, f in zip(blocks, features(blocks)) if is_main(tree, f)))
+                texts.append("\n".join(b.text for b, f in zip(blocks, features(blocks)) if is_main(tree, f)))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
 
     return pages.select(F.struct("*").alias("doc"), F.col(html_column).alias("html")).mapInArrow(run, with_doc(pages, "text string"))

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cubeflow.llm.html_examples import LABELLED_PAGES
+from cubeflow.llm.html_examples import LABELLED_PAGES, made_up_pages
 from cubeflow.llm.html_text import blocks_of, extract_text, features, is_main, train_tree
 from cubeflow.llm.urls import UNWANTED_NAMES, WANTED_NAMES, NameModel, Rule, judge_urls, score_names, word_counts
 from cubeflow.llm.warc import archive_pages, use_warc
@@ -45,13 +45,36 @@ def test_wrappers_and_open_heads_do_not_hide_articles(spark):
     assert {r.doc.page_id: r.text for r in found} == dict(enumerate([full, full, text, full, full, text, full]))
 
 
-def test_tree_is_right_on_pages_it_has_not_seen(spark):
-    right = total = 0
-    for i, page in enumerate(LABELLED_PAGES):
-        tree, blocks = train_tree(spark, LABELLED_PAGES[:i] + LABELLED_PAGES[i + 1 :]), blocks_of(page)
-        right += sum(is_main(tree, f) == b[5] for b, f in zip(blocks, features(blocks)))
-        total += len(blocks)
-    assert right >= 0.9 * total
+def share_right(tree, pages):
+    judged = [is_main(tree, f) == b.label for page in pages for blocks in [blocks_of(page)] for b, f in zip(blocks, features(blocks))]
+    return sum(judged) / len(judged)
+
+
+def splits(tree):
+    return {tree[0]} | splits(tree[2]) | splits(tree[3]) if isinstance(tree, tuple) else set()
+
+
+def test_tree_is_right_on_layouts_it_has_not_seen(spark):
+    tree = train_tree(spark, made_up_pages())
+    assert share_right(tree, LABELLED_PAGES) >= 0.9
+    assert share_right(tree, made_up_pages(200, seed=2)) >= 0.95
+    # Words and links of the neighbours count, not only names and elements.
+    assert splits(tree) & {0, 1, 4, 5} and splits(tree) & {2, 3}
+
+
+def test_frames_and_headings_by_name(spark):
+    text = "The ferry crosses the bay twice a day, and in summer it also calls at the island."
+    for name in ("user-comments", "post-comments", "google-ads", "ad-slot-1"):
+        page = f"<body><article><h1>Ferry</h1><p>{text}</p><div class={name}><p>{text}</p></div></article></body>"
+        assert [b.named for b in blocks_of(page)] == [False, False, True]
+    page = f'<body><article><h1>Ferry</h1><div class="section-header">Background</div><p>{text}</p><p><a href=/t>Times of all ferries</a></p><p>{text}</p></article></body>'
+    found = extract_text(spark.createDataFrame([(1, "u", page, "")] * 2, SCHEMA)).collect()
+    assert [r.text for r in found] == [f"Ferry\nBackground\n{text}\nTimes of all ferries\n{text}"] * 2
+
+
+def test_long_broken_pages_take_time_in_step_with_their_length(spark):
+    page = "<div>" * 50_000 + "</table>" * 50_000 + "<p>" + "word " * 200_000
+    assert len(blocks_of(page)) == 1
 
 
 def test_urls_by_rule_and_by_words(spark):
