@@ -16,11 +16,11 @@ import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cubeflow.functions.money import cents, mean
+from cubeflow.functions.money import CENTS, cents, mean
 from cubeflow.functions.timeparse import parse_instant, utc_date, utc_hour
 from cubeflow.operators import cubes
 from cubeflow.operators.cubes import CELL_TIME, ROWS, CubeSpec, Measure
@@ -46,15 +46,28 @@ def dedupe(archive: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return archive.select(*(columns or archive.columns)).distinct()
 
 
-def valid_pickup_rows(archive: DataFrame, columns: list[str]) -> DataFrame:
+#: So many trips of one task keep its tables of rows and cells to a few hundred MB.
+TRIPS_PER_TASK = 250_000
+
+
+def tasks_for(archive: DataFrame) -> int:
+    """How many tasks trips are dealt to; counting stored ones reads only the ends of their files."""
+    return max(archive.count() // TRIPS_PER_TASK, archive.sparkSession.sparkContext.defaultParallelism)
+
+
+def valid_pickup_rows(archive: DataFrame, columns: list[str], tasks: int = 0) -> DataFrame:
     """Deduplicated rows whose pickup string names a valid instant, with that
-    instant as ``pickup_ts`` and only ``columns`` besides."""
+    instant as ``pickup_ts`` and only ``columns`` besides.
+
+    With ``tasks``, the trips of an instant meet in one of so many tasks, and
+    cells of exact times need no further shuffle."""
     cols = [c for c in dict.fromkeys(columns) if c not in ("arrival_seq", PICKUP_TS)]
     rows = computed_once(
         archive.select("arrival_seq", "tpep_pickup_datetime", *[c for c in cols if c != "tpep_pickup_datetime"]),
         **{PICKUP_TS: parse_instant("tpep_pickup_datetime")},
     ).select("arrival_seq", PICKUP_TS, *cols)
-    return rows.where(F.col(PICKUP_TS).isNotNull()).distinct()
+    rows = rows.where(F.col(PICKUP_TS).isNotNull())
+    return (rows.repartition(tasks, PICKUP_TS) if tasks else rows).distinct()
 
 
 def spec_columns(spec: CubeSpec) -> list[str]:
@@ -262,32 +275,40 @@ def daily_location_cells(partials: DataFrame) -> DataFrame:
 
 
 def both_cubes_one_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payment and location cells from one read of the archive, as grouping
-    sets of one aggregate tagged by ``grouping_id``."""
+    """Payment and location cells from one read of the archive: each trip counts
+    for a cell of either cube, and one shuffle by pickup time serves both."""
+    archive = read_archive(spark, source_dir)
     rows = valid_pickup_rows(
-        read_archive(spark, source_dir),
+        archive,
         ["payment_type", "pulocationid", "ratecodeid", "total_amount", "passenger_count", "trip_distance"],
+        tasks_for(archive),
     )
-    keys = [PICKUP_TS, "payment_type", "pulocationid", "ratecodeid"]
-    agg = rows.groupingSets(
-        [[PICKUP_TS, "payment_type", "ratecodeid"], [PICKUP_TS, "pulocationid", "ratecodeid"]], *keys
-    ).agg(
-        F.grouping_id().alias("_gid"),
+
+    def cell(cube: str, **own: str) -> Column:
+        kinds = {"payment_type": "int", "pulocationid": "int", "passenger_count": "long", "trip_distance": CENTS}
+        values = {"trip_distance": cents("trip_distance")}
+        return F.struct(
+            F.lit(cube).alias("cube"),
+            *[(values.get(c, F.col(c)) if c in own.values() else F.lit(None)).cast(kind).alias(f"_{c}") for c, kind in kinds.items()],
+        )
+
+    both = F.array(cell("payment", dim="payment_type", measure="passenger_count"), cell("location", dim="pulocationid", measure="trip_distance"))
+    cells = rows.select(PICKUP_TS, "ratecodeid", "total_amount", F.inline(both))
+    agg = cells.groupBy("cube", PICKUP_TS, "_payment_type", "_pulocationid", "ratecodeid").agg(
         F.sum(cents("total_amount")).alias("_total"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("passenger_count").cast("long")).alias("_passengers"),
-        F.sum(cents("trip_distance")).alias("_distance"),
+        F.count("total_amount").alias("_n"),
+        F.sum("_passenger_count").alias("_passengers"),
+        F.sum("_trip_distance").alias("_distance"),
     )
-    is_payment = F.col("payment_type").isNotNull() & (F.col("_gid") == 2)
     return agg.select(
-        F.when(is_payment, F.lit("payment")).otherwise(F.lit("location")).alias("cube"),
+        "cube",
         F.col(PICKUP_TS).alias("tpep_pickup_datetime"),
-        "payment_type",
-        "pulocationid",
+        F.col("_payment_type").alias("payment_type"),
+        F.col("_pulocationid").alias("pulocationid"),
         "ratecodeid",
         mean(F.col("_total"), F.col("_n")).alias("avg_total_amount"),
-        F.when(is_payment, F.col("_passengers")).alias("sum_passenger_count"),
-        F.when(~is_payment, F.col("_distance").cast("double")).alias("sum_trip_distance"),
+        F.col("_passengers").alias("sum_passenger_count"),
+        F.col("_distance").cast("double").alias("sum_trip_distance"),
     )
 
 
