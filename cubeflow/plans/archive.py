@@ -74,14 +74,16 @@ def spec_columns(spec: CubeSpec) -> list[str]:
     return list(spec.dims) + [m.column for m in spec.measures if m.column]
 
 
-def archive_partials(archive: DataFrame, spec: CubeSpec) -> DataFrame:
-    """Cube partials over the whole archive (cumulative: every batch counts)."""
-    return cubes.partials(valid_pickup_rows(archive, spec_columns(spec)), spec)
+def archive_partials(archive: DataFrame, spec: CubeSpec, tasks: int = 0) -> DataFrame:
+    """Cube partials over the whole archive (cumulative: every batch counts).
+
+    ``tasks`` is for cubes of exact times, see :func:`valid_pickup_rows`."""
+    return cubes.partials(valid_pickup_rows(archive, spec_columns(spec), 0 if spec.time_grain else tasks), spec)
 
 
 def store_archive_cube(spark: SparkSession, archive: DataFrame, spec: CubeSpec, job: str) -> str:
     path = run_folder(spark, job)
-    cube_store.write_cube(archive_partials(archive, spec), path, spec)
+    cube_store.write_cube(archive_partials(archive, spec, tasks_for(archive)), path, spec)
     return path
 
 
@@ -130,7 +132,7 @@ def current_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> Growin
     cube = GrowingCube.current(spark, root, spec, schema)
     if cube.marker and not path_exists(spark, archive):
         return cube
-    files = files_under(spark, archive)
+    files, tasks = files_under(spark, archive), 0
     if cube.marker:
         known = spark.read.parquet(cube.marker)
         if known.join(files, known.columns, "left_anti").isEmpty():
@@ -140,11 +142,13 @@ def current_cube(spark: SparkSession, source_dir: str, spec: CubeSpec) -> Growin
             trips = unseen_trips(spark, archive, added)
         else:
             cube, trips = GrowingCube(root, spec, schema), read_archive(spark, source_dir)
+            tasks = tasks_for(trips)
     else:
         trips = read_archive(spark, source_dir)
+        tasks = tasks_for(trips)
     listed = f"{root}/files-{uuid.uuid4().hex}"
     files.write.parquet(listed)
-    return cube.refreshed(archive_partials(trips, spec), listed)
+    return cube.refreshed(archive_partials(trips, spec, tasks), listed)
 
 
 def built_once(spark: SparkSession, source_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from cubeflow.plans import archive
+from cubeflow.presets import PAYMENT_CUBE
 
 
 def shuffles(frame) -> list[str]:
@@ -12,3 +13,8 @@ def shuffles(frame) -> list[str]:
 
 def test_both_cubes_share_one_shuffle(spark, sf001):
     assert len(shuffles(archive.both_cubes_one_scan(spark, sf001))) == 1
+
+
+def test_cells_of_exact_times_need_one_shuffle(spark, sf001):
+    rows = archive.read_archive(spark, sf001)
+    assert len(shuffles(archive.archive_partials(rows, PAYMENT_CUBE, archive.tasks_for(rows)))) == 1
