@@ -16,6 +16,7 @@ from cubeflow.functions.timeparse import utc_date
 from cubeflow.operators import cubes
 from cubeflow.operators.batches import BROADCAST_LOG_ROWS, logged_batches
 from cubeflow.operators.cubes import CELL_TIME
+from cubeflow.plans.archive import tasks_for
 from cubeflow.plans.feed import read_progress
 from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT, keys_by_batch, rows_by_batch, run_capture, stream_window_counts_live
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE, PICKUP_TS
@@ -152,23 +153,24 @@ def watermarked_payment_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative payment cube that drops rows more than an hour behind the
     event time seen in earlier batches.
 
-    All rows of a cell share its pickup instant, so the watermark test can
-    run on per-(cell, batch) partials: the feed is parsed once, and the
-    per-batch maxima come from the partials too.
+    Late trips are left out before anything is grouped.  The others are dealt
+    out by pickup instant, so that one shuffle serves both the partials of each
+    batch and their merge.
     """
     spec = PAYMENT_CUBE
-    parts = cubes.partials(streamed_trips(spark, source_dir), spec, "batch_id")
-    per_batch = parts.groupBy("batch_id").agg(F.max(F.unix_micros(CELL_TIME)).alias("_max_us"))
+    trips = streamed_trips(spark, source_dir)
+    per_batch = trips.groupBy("batch_id").agg(F.max(F.unix_micros(PICKUP_TS)).alias("_max_us"))
     # One row per batch (at most the log's rows plus one): broadcast when the
     # log is within bounds, else the join shuffles and AQE splits a batch
-    # that holds many cells.
+    # that holds many trips.
     marks = watermark_per_batch(per_batch)
     if read_progress(spark, source_dir).count() + 1 <= BROADCAST_LOG_ROWS:
         marks = F.broadcast(marks)
-    kept = parts.join(marks, "batch_id").where(
-        F.col("watermark_us").isNull() | (F.unix_micros(CELL_TIME) >= F.col("watermark_us"))
+    kept = trips.join(marks, "batch_id").where(
+        F.col("watermark_us").isNull() | (F.unix_micros(PICKUP_TS) >= F.col("watermark_us"))
     )
-    return cubes.finalize(cubes.merge_partials(kept, spec, "accumulate"), spec, keep_rows="trips")
+    parts = cubes.partials(kept.repartition(tasks_for(trips), PICKUP_TS), spec, "batch_id")
+    return cubes.finalize(cubes.merge_partials(parts, spec, "accumulate"), spec, keep_rows="trips")
 
 
 def payment_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:

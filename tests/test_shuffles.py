@@ -2,7 +2,7 @@
 
 import re
 
-from cubeflow.plans import archive
+from cubeflow.plans import archive, stream
 from cubeflow.presets import PAYMENT_CUBE
 
 
@@ -11,6 +11,11 @@ def shuffles(frame) -> list[str]:
     return re.findall(r"(?<!Broadcast)Exchange (\w+\(.*)", plan)
 
 
+def test_watermarked_cube_moves_trips_once(spark, sf001):
+    by_cell = [s for s in shuffles(stream.watermarked_payment_cube(spark, sf001)) if "pickup_ts" in s or "cell_time" in s]
+    assert len(by_cell) == 1
+
+
 def test_both_cubes_share_one_shuffle(spark, sf001):
     assert len(shuffles(archive.both_cubes_one_scan(spark, sf001))) == 1
 
