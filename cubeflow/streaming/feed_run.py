@@ -6,6 +6,8 @@ Cubes hold partials for each cell and batch, so both merge modes can be read fro
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cubeflow.functions.timeparse import parse_instant
 from cubeflow.operators import cubes
 from cubeflow.operators.batches import assign_batches
-from cubeflow.operators.cubes import CubeSpec
+from cubeflow.operators.cubes import CELL_TIME, CubeSpec
 from cubeflow.operators.records import distinct_records, parse_feed, rejected_lines, valid_trips
 from cubeflow.operators.upsert import latest_per_key
 from cubeflow.presets import PICKUP_TS
@@ -38,11 +40,28 @@ def parsed_rows(records: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def by_pickup(spec: CubeSpec) -> CubeSpec:
+    """The cube over the pickup time that the archive holds as an instant, where it would parse the text again."""
+    return dataclasses.replace(spec, time_column=PICKUP_TS) if spec.time_column == "tpep_pickup_datetime" else spec
+
+
 def derived_rows(trips: DataFrame, specs: list[CubeSpec]) -> dict[str, DataFrame]:
     """What it writes to the tables that come from the trips it has archived."""
     rest = [c for c in trips.columns if c not in (*KEY, "batch_id")]
     keyed = latest_per_key(trips, [*KEY, "batch_id"], ARRIVAL, rest)
-    return {"keyed_trips": keyed} | {cube_table(spec): cubes.partials(trips, spec, "batch_id") for spec in specs}
+    return {"keyed_trips": keyed} | {
+        cube_table(spec): cubes.partials(trips, by_pickup(spec), "batch_id").where(F.col(CELL_TIME).isNotNull()) for spec in specs
+    }
+
+
+def same_cells(specs: list[CubeSpec]) -> dict[str, str]:
+    """Tables of cubes that hold the same partials as the table of an earlier cube, and that table."""
+    first, same = {}, {}
+    for spec in specs:
+        cells = (by_pickup(spec).time_column, spec.time_grain, spec.dims, spec.measures)
+        if first.setdefault(cells, cube_table(spec)) != cube_table(spec):
+            same[cube_table(spec)] = first[cells]
+    return same
 
 
 def new_records(records: DataFrame, tables: CommittedTables, read: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
@@ -66,8 +85,9 @@ def write_micro_batch(messages: DataFrame, number: int, tables: CommittedTables,
     state = tables.state(spark)
     if number <= state["last"]:
         return
-    records = distinct_records(messages)
-    records, offsets = new_records(records, tables, state["offsets"])
+    # Copies of a record do not change the offsets; they leave once, after the look at those.
+    records, offsets = new_records(messages, tables, state["offsets"])
+    records = distinct_records(records)
     records = assign_batches(records, log) if log is not None else records.withColumn("batch_id", F.lit(number).cast("long"))
     lines = parse_feed(records).persist()
     try:
@@ -75,7 +95,9 @@ def write_micro_batch(messages: DataFrame, number: int, tables: CommittedTables,
             tables.write(rows, name, number)
     finally:
         lines.unpersist()
-    tables.write_all(derived_rows(tables.part(spark, "archive", number), specs), number)
+    rows, same = derived_rows(tables.part(spark, "archive", number), specs), same_cells(specs)
+    tables.write_all({name: frame for name, frame in rows.items() if name not in same}, number)
+    tables.write_all({name: tables.part(spark, other, number) for name, other in same.items()}, number)
     tables.commit(spark, number, offsets)
 
 

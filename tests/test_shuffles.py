@@ -1,9 +1,13 @@
 """How often and how evenly jobs move their rows: what decides whether they keep up with larger tables."""
 
+import dataclasses
 import re
 
+from cubeflow.operators.upsert import latest_per_key
 from cubeflow.plans import archive, stream
-from cubeflow.presets import PAYMENT_CUBE
+from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT
+from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE
+from cubeflow.streaming.feed_run import cube_table, same_cells
 
 
 def shuffles(frame) -> list[str]:
@@ -16,6 +20,20 @@ def test_watermarked_cube_moves_trips_once(spark, sf001):
     assert len(by_cell) == 1
 
 
+def test_equal_cubes_are_built_once():
+    text_time = {"time_column": "tpep_pickup_datetime", "merge": "accumulate"}
+    daily = dataclasses.replace(LOCATION_CUBE, name="daily", time_grain="day", **text_time)
+    same = same_cells([STREAM_PAYMENT, STREAM_LOCATION, dataclasses.replace(PAYMENT_CUBE, **text_time), daily])
+    assert same == {cube_table(PAYMENT_CUBE): cube_table(STREAM_PAYMENT)}
+
+
+def test_latest_rows_travel_without_a_second_copy_of_their_order(spark):
+    rows = spark.createDataFrame([(1, 5, "old"), (1, 7, "new"), (2, 3, None)], "key int, at int, note string")
+    latest = latest_per_key(rows, ["key"], ["at"])
+    assert sorted(map(tuple, latest.collect())) == [(1, 7, "new"), (2, 3, None)]
+    assert "max_by" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_both_cubes_share_one_shuffle(spark, sf001):
     assert len(shuffles(archive.both_cubes_one_scan(spark, sf001))) == 1
 
