@@ -182,7 +182,7 @@ def payment_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "payment_cube_compaction")
     batches = f"{root}/batches"
     parts = cubes.partials(streamed_trips(spark, source_dir), PAYMENT_CUBE, "batch_id")
-    cube_store.write_cube_batch(parts, batches, PAYMENT_CUBE)
+    cube_store.write_cube_batch(parts, batches, PAYMENT_CUBE, by_day=False)
     version = cube_store.compact_cube(spark, batches, PAYMENT_CUBE, "replace", f"{root}/compacted")
     return cubes.finalize(cube_store.read_cube(spark, version), PAYMENT_CUBE)
 

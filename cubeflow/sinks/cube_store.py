@@ -17,21 +17,24 @@ from cubeflow.operators.cubes import CELL_TIME, CubeSpec
 from cubeflow.sinks.tables import write_batch_partition
 
 DATE_PARTITION = "cell_date"
+#: So many partials merge in one task within a few hundred MB.
+PARTIALS_PER_SLICE = 250_000
 
 
 def _laid_out(parts: DataFrame, spec: CubeSpec) -> DataFrame:
     return parts.withColumn(DATE_PARTITION, utc_date(CELL_TIME))
 
 
-def write_cube(parts: DataFrame, path: str, spec: CubeSpec) -> str:
+def write_cube(parts: DataFrame, path: str, spec: CubeSpec, in_slices: bool = False) -> str:
     """Write a whole cube (e.g. a backfill) as a new table at ``path``.
 
     Range partitioning on (date, time) gives each task a contiguous slice of
     time, so each date folder gets few files however skewed a dimension is.
+    Parts that lie ``in_slices`` of time already are not moved again.
     """
     laid = _laid_out(parts, spec)
     (
-        laid.repartitionByRange(DATE_PARTITION, CELL_TIME)
+        (laid if in_slices else laid.repartitionByRange(DATE_PARTITION, CELL_TIME))
         .sortWithinPartitions(DATE_PARTITION, *spec.cluster_order())
         .write.mode("errorifexists")
         .partitionBy(DATE_PARTITION)
@@ -40,10 +43,17 @@ def write_cube(parts: DataFrame, path: str, spec: CubeSpec) -> str:
     return path
 
 
-def write_cube_batch(parts: DataFrame, path: str, spec: CubeSpec) -> None:
+def write_cube_batch(parts: DataFrame, path: str, spec: CubeSpec, by_day: bool = True) -> None:
     """Write one micro-batch's cell partials (with ``batch_id``) into the cube
     table; a retried batch overwrites its own partitions only.  Rows of one
-    folder meet in one task, so each folder gets one file."""
+    folder meet in one task, so each folder gets one file.
+
+    Without ``by_day`` a batch has one folder for all its days: far fewer files
+    when many batches are written at once and only read as a whole.  A batch
+    much larger than others is then spread over several tasks and files."""
+    if not by_day:
+        write_batch_partition(parts.hint("rebalance", F.col("batch_id")), path, ["batch_id"])
+        return
     laid = _laid_out(parts, spec).repartition(DATE_PARTITION, "batch_id").sortWithinPartitions(DATE_PARTITION, *spec.cluster_order())
     write_batch_partition(laid, path, [DATE_PARTITION, "batch_id"])
 
@@ -71,10 +81,14 @@ def compact_cube(spark: SparkSession, path: str, spec: CubeSpec, mode: str, tabl
     slow down with every folder they list.  Compaction merges them with the
     cube's own merge rule and keeps, per cell, the id of the newest batch it
     includes, so partials of later batches still merge correctly with it.
+    Partials are dealt out by slices of time before they are merged, so that
+    one shuffle serves both the merge and the layout of the new version.
     The new version is published only once complete.
     """
     from cubeflow.operators import cubes
     from cubeflow.sinks.tables import publish_version
 
-    compacted = cubes.merge_partials(read_cube(spark, path), spec, mode, keep_batch=True)
-    return publish_version(spark, lambda p: write_cube(compacted, p, spec), table_root)
+    parts = read_cube(spark, path)
+    slices = parts.repartitionByRange(max(parts.count() // PARTIALS_PER_SLICE, spark.sparkContext.defaultParallelism), CELL_TIME)
+    compacted = cubes.merge_partials(slices, spec, mode, keep_batch=True)
+    return publish_version(spark, lambda p: write_cube(compacted, p, spec, in_slices=True), table_root)

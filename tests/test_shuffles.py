@@ -1,12 +1,15 @@
 """How often and how evenly jobs move their rows: what decides whether they keep up with larger tables."""
 
 import dataclasses
+import datetime
 import re
 
+from cubeflow.operators import cubes
 from cubeflow.operators.upsert import latest_per_key
 from cubeflow.plans import archive, stream
 from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE
+from cubeflow.sinks import cube_store
 from cubeflow.streaming.feed_run import cube_table, same_cells
 
 
@@ -34,6 +37,20 @@ def test_latest_rows_travel_without_a_second_copy_of_their_order(spark):
     assert "max_by" not in latest._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_batches_are_written_without_a_folder_for_each_day(spark, tmp_path):
+    days = [datetime.datetime(2025, 3, day, 12) for day in range(1, 11)]
+    rows = [(at, 1, 1, 10.0, 2, batch) for at in days for batch in (0, 1)]
+    frame = spark.createDataFrame(rows, "pickup_ts timestamp, payment_type int, ratecodeid int, total_amount double, passenger_count int, batch_id long")
+    batches = str(tmp_path / "batches")
+    cube_store.write_cube_batch(cubes.partials(frame, PAYMENT_CUBE, "batch_id"), batches, PAYMENT_CUBE, by_day=False)
+    assert sorted(p.name for p in (tmp_path / "batches").glob("*=*")) == ["batch_id=0", "batch_id=1"]
+    assert not list((tmp_path / "batches").glob("*/*=*"))
+    for mode, passengers in (("replace", 2), ("accumulate", 4)):
+        version = cube_store.compact_cube(spark, batches, PAYMENT_CUBE, mode, str(tmp_path / mode))
+        cells = cubes.finalize(cube_store.read_cube(spark, version), PAYMENT_CUBE)
+        assert {r["sum_passenger_count"] for r in cells.collect()} == {passengers} and cells.count() == len(days)
+
+
 def test_both_cubes_share_one_shuffle(spark, sf001):
     assert len(shuffles(archive.both_cubes_one_scan(spark, sf001))) == 1
 
