@@ -197,6 +197,6 @@ def location_cube_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "location_cube_compaction")
     batches = f"{root}/batches"
     parts = cubes.partials(streamed_trips(spark, source_dir), LOCATION_CUBE, "batch_id")
-    cube_store.write_cube_batch(parts, batches, LOCATION_CUBE)
+    cube_store.write_cube_batch(parts, batches, LOCATION_CUBE, by_day=False)
     version = cube_store.compact_cube(spark, batches, LOCATION_CUBE, "accumulate", f"{root}/compacted")
     return cubes.finalize(cube_store.read_cube(spark, version), LOCATION_CUBE)
