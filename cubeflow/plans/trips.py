@@ -116,7 +116,8 @@ def trip_fare_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every trip's fare beside the usual one for its distance, duration and rate code."""
     trips = _travelled(read_archive(spark, source_dir), "ratecodeid", "trip_distance", "fare_amount")
     trips = trips.where("fare_amount > 0").withColumn("minutes", F.col("seconds") / 60)
-    scored = trips.join(usual_fares(trips), F.col("ratecodeid").eqNullSafe(F.col("code")))
+    # A tariff has few rate codes: their planes go to the trips, or all trips of the usual code would meet in one task.
+    scored = trips.join(F.broadcast(usual_fares(trips)), F.col("ratecodeid").eqNullSafe(F.col("code")))
     expected = (
         F.col("mean_fare_amount")
         + F.col("by_x") * (F.col("trip_distance") - F.col("mean_trip_distance"))

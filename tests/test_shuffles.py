@@ -6,7 +6,7 @@ import re
 
 from cubeflow.operators import cubes
 from cubeflow.operators.upsert import latest_per_key
-from cubeflow.plans import archive, stream
+from cubeflow.plans import archive, stream, trips
 from cubeflow.plans.full_run import STREAM_LOCATION, STREAM_PAYMENT
 from cubeflow.presets import LOCATION_CUBE, PAYMENT_CUBE
 from cubeflow.sinks import cube_store
@@ -55,6 +55,16 @@ def test_both_cubes_share_one_shuffle(spark, sf001):
     assert len(shuffles(archive.both_cubes_one_scan(spark, sf001))) == 1
 
 
+def test_fares_are_scored_where_the_trips_are(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the archive were large
+    try:
+        plan = trips.trip_fare_scores(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_cells_of_exact_times_need_one_shuffle(spark, sf001):
     rows = archive.read_archive(spark, sf001)
     assert len(shuffles(archive.archive_partials(rows, PAYMENT_CUBE, archive.tasks_for(rows)))) == 1
