@@ -36,16 +36,15 @@ class Merges:
         at = np.searchsorted(self.codes[:-1], code)
         return np.where(self.codes[at] == code, self.ranks[at], NEVER)
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as little-endian unsigned 32-bit integers.
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one word after another, and how many each has.
 
-        Words hold characters up to U+00FF, none is empty. In each round every word merges
-        its pair of lowest rank; of pairs that overlap, the first."""
+        Words hold UTF-8 of characters up to U+00FF, none is empty. In each round every word
+        merges its pair of lowest rank; of pairs that overlap, the first."""
         if not words:
-            return []
-        data = [word.encode() for word in words]
-        length = np.array([len(d) for d in data])
-        letters = np.frombuffer(b"".join(data), np.uint8)
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        length = np.array([len(word) for word in words])
+        letters = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum(length) - 1
         symbol, word = self.inner[letters], np.repeat(np.arange(len(words)), length)
         symbol[ends] = self.last[letters[ends]]
@@ -79,6 +78,4 @@ class Merges:
             rank[changed] = self._ranks(symbol[changed], symbol[changed + 1])
         owner, ids = (np.concatenate(part) for part in zip(*finished))
         order = np.argsort(owner, kind="stable")
-        stops = np.cumsum(np.bincount(owner, minlength=len(words))) * 4
-        encoded = ids[order].astype("<u4").tobytes()
-        return [encoded[a:b] for a, b in zip(np.append(0, stops[:-1]).tolist(), stops.tolist())]
+        return ids[order].astype(np.uint32), np.bincount(owner, minlength=len(words))

@@ -54,6 +54,16 @@ def test_ids_of_texts_of_any_characters(name):
         assert ids == np.array(whole, "<u4").tobytes(), repr(text)
 
 
+def test_known_letters_are_not_merged_again(monkeypatch):
+    encoder, merged = Encoder(file("word_bpe_49k.json")), []
+    first = list(encoder.encode(["stone, \u00e9t\u00e9."]))
+    merge = encoder.merges.encode
+    monkeypatch.setattr(encoder.merges, "encode", lambda words: merged.extend(words) or merge(words))
+    # Other marks around them, none, or capitals make no new words.
+    again = list(encoder.encode(["Stone, \u00c9t\u00e9.", "stone \u00e9t\u00e9", "(\u00e9t\u00e9) STONE!"]))
+    assert merged == [] and again[0] == first[0]
+
+
 def test_rans_round_trip_and_checkpoints():
     rng = np.random.default_rng(1)
     ids = (rng.zipf(1.3, 400_000) % 50_000).astype(np.uint32)
