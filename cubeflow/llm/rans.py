@@ -36,26 +36,31 @@ class Frequencies:
             shares[np.argmax(shares)] += total - shares.sum()
         self.shares = shares.astype(np.uint64)
         self.starts = np.concatenate([[0], np.cumsum(shares)[:-1]]).astype(np.uint64) if len(ids) else self.shares
+        # Where each id stands in the table, for ids up to the largest.
+        self.place = np.zeros(int(self.ids[-1]) + 1 if len(ids) else 0, np.uint32)
+        self.place[self.ids] = np.arange(len(ids))
         self.symbol_at = np.repeat(np.arange(len(ids), dtype=np.uint32), shares)
 
 
 def encode(ids: np.ndarray, table: Frequencies) -> bytes:
     """A block: head, checkpoints, words; the head holds a checksum of all that follows it."""
-    symbols = np.searchsorted(table.ids, ids)
+    symbols = table.place[ids]
+    shares, starts = table.shares[symbols], table.starts[symbols]
+    limits, rest = shares << np.uint64(63 - SCALE_BITS), np.uint64(1 << SCALE_BITS) - shares
     steps = -(-len(ids) // LANES)
     states = np.full(LANES, _LOW)
     words: list[np.ndarray] = []
     emitted, checkpoints = 0, []
     for step in range(steps - 1, -1, -1):
-        part = symbols[step * LANES : (step + 1) * LANES]
-        share, state = table.shares[part], states[: len(part)]
-        full = state >= (share << np.uint64(63 - SCALE_BITS))
+        part = slice(step * LANES, min((step + 1) * LANES, len(ids)))
+        state = states[: part.stop - part.start]
+        full = state >= limits[part]
         if full.any():
-            words.append((state[full] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+            words.append(state[full].astype(np.uint32))
             emitted += len(words[-1])
             state = np.where(full, state >> _WORD, state)
-        high = state // share
-        states[: len(part)] = (high << _SCALE) + (state - high * share) + table.starts[part]
+        # The quotient by the share moves up by the scale; the remainder stays.
+        states[: len(state)] = state + state // shares[part] * rest[part] + starts[part]
         if step % CHECKPOINT_STEPS == 0:
             checkpoints.append(struct.pack("<I", emitted) + states.astype("<u8").tobytes())
     body = b"".join(reversed(checkpoints)) + np.concatenate([*words[::-1], np.empty(0, np.uint32)]).astype("<u4").tobytes()
